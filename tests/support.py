@@ -33,12 +33,12 @@ def _norm(value, json_cols: bool = False):
         if math.isnan(value):
             return "nan"
         return round(value, 6)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((str(k), _norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     if isinstance(value, str) and json_cols:
         try:
             return json.dumps(json.loads(value), sort_keys=True)
