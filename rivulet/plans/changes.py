@@ -18,7 +18,10 @@ from rivulet.session import work_dir
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import runner
 
-RECORD_ORDER = F.struct("ts", "kafka_partition", "kafka_offset")
+
+def record_order():
+    """Arrival order of change records."""
+    return F.struct("ts", "kafka_partition", "kafka_offset")
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,10 +40,10 @@ def compact_changes(records: DataFrame, size_s: int = 15) -> DataFrame:
     groups = ["user_id", "window_start"]
     envelope = keyed.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.struct("rec_key", "topic", "kafka_partition", "kafka_offset", "data"), RECORD_ORDER).alias("_last"),
+        F.max_by(F.struct("rec_key", "topic", "kafka_partition", "kafka_offset", "data"), record_order()).alias("_last"),
     )
-    merged = shallow_merge(keyed, groups, RECORD_ORDER)
-    coupons = merged_coupons(keyed, groups, RECORD_ORDER)
+    merged = shallow_merge(keyed, groups, record_order())
+    coupons = merged_coupons(keyed, groups, record_order())
     joined = envelope.join(merged, groups, "left").join(coupons, groups, "left")
     data = F.when(F.col("_n") == 1, F.col("_last.data")).otherwise(merged_json(F.col("merged"), F.col("coupons")))
     return joined.select(
@@ -65,7 +68,7 @@ def user_profile_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Shallow merge of all payloads of each user over the whole stream, with the record count."""
     records = _records(spark, folder).withColumn("user_id", user_id_of("data"))
     counts = records.groupBy("user_id").agg(F.count(F.lit(1)).alias("records"))
-    merged = shallow_merge(records, ["user_id"], RECORD_ORDER)
+    merged = shallow_merge(records, ["user_id"], record_order())
     return counts.join(merged, "user_id").select("user_id", "records", F.to_json("merged").alias("profile"))
 
 
@@ -81,8 +84,6 @@ def dedupe_coupons(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL
 
-USER_ID_SQL = "coalesce(TRY_CAST(json_extract(CASE WHEN json_valid(data) THEN data END, '$.user_id') ->> '$' AS BIGINT), 0)"
-
 DEDUPE_COUPONS_SQL = (
     "WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, "
     "CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN from_json(json_extract(data, '$.coupons'), "

@@ -11,6 +11,8 @@ doubles: the result does not depend on the order of addition.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,34 +178,53 @@ def window_collect_orders(spark: SparkSession, folder: str, size_s: int = 10) ->
     )
 
 
+def channel_summary(window: pa.Table) -> pa.Table:
+    """A user window function: one row per sales channel with orders, units and money, largest first."""
+    cents = pc.round(pc.multiply(pc.fill_null(window["money"], 0.0), 100.0))
+    parts = pa.table(
+        {
+            "channel": pc.fill_null(window["channel"], "unknown"),
+            "quantity": pc.cast(pc.fill_null(window["quantity"], 0), pa.int64()),
+            "cents": cents,
+        }
+    )
+    per = parts.group_by("channel").aggregate([("quantity", "count"), ("quantity", "sum"), ("cents", "sum")])
+    per = per.sort_by([("cents_sum", "descending"), ("channel", "ascending")])
+    n = per.num_rows
+    return pa.table(
+        {
+            "uid": pa.array([window["uid"][0].as_py()] * n, pa.string()),
+            "window_start": pa.array([window["window_start"][0].as_py()] * n, pa.timestamp("us", tz="UTC")),
+            "channel": per["channel"],
+            "orders": per["quantity_count"],
+            "units": per["quantity_sum"],
+            "money": pc.divide(per["cents_sum"], 100.0),
+        }
+    )
+
+
+def apply_per_window(df: DataFrame, keys, fn, schema: str) -> DataFrame:
+    """Run ``fn`` once per key and window over that group's rows as an Arrow table.
+
+    Rows are hash-partitioned by the group explicitly, so the groups spread
+    over ``spark.sql.shuffle.partitions`` tasks even when adaptive execution
+    would merge a small shuffle into one task.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys).groupBy(*keys).applyInArrow(fn, schema)
+
+
 def window_apply_user_function(spark: SparkSession, folder: str, size_s: int = 10) -> DataFrame:
     """A user function over all orders of a user and 10 s arrival window, emitting any number of rows.
 
-    The function here summarises the window per sales channel: one row per
-    channel with its order count, units and money, largest money first.
-    Each call sees one user's orders of one window.
+    The function here, :func:`channel_summary`, summarises the window per
+    sales channel. Each call sees one user's orders of one window.
     """
     orders = _orders(spark, folder).withColumn("window_start", window_start("arrived_at", size_s))
-
-    def per_window(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.assign(channel=pdf["channel"].fillna("unknown"), cents=(pdf["money"] * 100).round())
-        out = pdf.groupby("channel", dropna=False).agg(
-            orders=("seq", "size"), units=("quantity", "sum"), cents=("cents", "sum")
-        ).reset_index()
-        out = out.sort_values(["cents", "channel"], ascending=[False, True])
-        return pd.DataFrame(
-            {
-                "uid": pdf["uid"].iloc[0],
-                "window_start": pdf["window_start"].iloc[0],
-                "channel": out["channel"],
-                "orders": out["orders"].astype("int64"),
-                "units": out["units"].astype("int64"),
-                "money": out["cents"] / 100.0,
-            }
-        )
-
-    return orders.groupBy("uid", "window_start").applyInPandas(
-        per_window, "uid string, window_start timestamp, channel string, orders long, units long, money double"
+    orders = orders.select("uid", "window_start", "channel", "quantity", "money")
+    return apply_per_window(
+        orders, ["uid", "window_start"], channel_summary,
+        "uid string, window_start timestamp, channel string, orders long, units long, money double",
     )
 
 
