@@ -49,18 +49,23 @@ def first_per_id(coupons: Column) -> Column:
     return F.filter(coupons, lambda c, i: c["coupon_id"].isNull() | (F.array_position(ids, c["coupon_id"]) == i + 1))
 
 
+def _by_key(a: Column, b: Column) -> Column:
+    return F.when(a["_key"] < b["_key"], -1).when(a["_key"] > b["_key"], 1).otherwise(0)
+
+
 def shallow_merge(records: DataFrame, groups: Sequence[str], order: Column, data_col: str = "data") -> DataFrame:
     """Per group, the merged payload as ``map<string, variant>`` in column ``merged``.
 
     Groups whose payloads all add nothing get an empty map.
     """
     groups = list(groups)
-    entries = records.select(*groups, order.alias("_ord"), F.explode(payload_map(data_col)).alias("_key", "_val"))
+    # explode_outer keeps a group whose payloads add nothing as one row with a null key.
+    entries = records.select(*groups, order.alias("_ord"), F.explode_outer(payload_map(data_col)).alias("_key", "_val"))
     last = entries.groupBy(*groups, "_key").agg(F.max_by("_val", "_ord").alias("_val"))
-    merged = last.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("_key", "_val"))).alias("merged"))
-    present = records.select(*groups).distinct()
-    filled = present.join(merged, groups, "left")
-    return filled.withColumn("merged", F.coalesce("merged", F.create_map().cast("map<string,variant>")))
+    entry = F.when(F.col("_key").isNotNull(), F.struct("_key", "_val"))
+    # Keys in sorted order, so the merged JSON text is the same on every run.
+    merged = last.groupBy(*groups).agg(F.map_from_entries(F.array_sort(F.collect_list(entry), _by_key)).alias("merged"))
+    return merged.withColumn("merged", F.coalesce("merged", F.create_map().cast("map<string,variant>")))
 
 
 def merged_coupons(records: DataFrame, groups: Sequence[str], order: Column, data_col: str = "data") -> DataFrame:
