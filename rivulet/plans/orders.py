@@ -10,6 +10,7 @@ doubles: the result does not depend on the order of addition.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +32,7 @@ from rivulet.operators.time_windows import (
     with_watermark,
     with_watermark_before,
 )
+from rivulet.operators.user import apply_per_group
 from rivulet.session import work_dir
 from rivulet.sinks.messages import publish_json
 from rivulet.sources.tables import read_table, table_path
@@ -179,41 +181,34 @@ def window_collect_orders(spark: SparkSession, folder: str, size_s: int = 10) ->
 
 
 def channel_summary(window: pa.Table) -> pa.Table:
-    """A user window function: one row per sales channel with orders, units and money, largest first."""
-    cents = pc.round(pc.multiply(pc.fill_null(window["money"], 0.0), 100.0))
-    parts = pa.table(
-        {
-            "channel": pc.fill_null(window["channel"], "unknown"),
-            "quantity": pc.cast(pc.fill_null(window["quantity"], 0), pa.int64()),
-            "cents": cents,
-        }
-    )
-    per = parts.group_by("channel").aggregate([("quantity", "count"), ("quantity", "sum"), ("cents", "sum")])
-    per = per.sort_by([("cents_sum", "descending"), ("channel", "ascending")])
-    n = per.num_rows
+    """A user window function: one row per sales channel with orders, units and money, largest first.
+
+    Money is summed in whole cents, so totals are exact. Windows are usually
+    a handful of rows, so the work is done with numpy rather than Arrow's
+    hash aggregation, whose fixed cost per call is far larger.
+    """
+    channels = pc.fill_null(window["channel"], "unknown").to_numpy(zero_copy_only=False)
+    names, slot = np.unique(channels, return_inverse=True)
+    quantity = pc.fill_null(window["quantity"], 0).to_numpy(zero_copy_only=False).astype(np.float64)
+    cents = np.round(pc.fill_null(window["money"], 0.0).to_numpy(zero_copy_only=False) * 100.0)
+    orders = np.bincount(slot, minlength=len(names))
+    units = np.bincount(slot, weights=quantity, minlength=len(names))
+    money = np.bincount(slot, weights=cents, minlength=len(names))
+    # names are sorted, so a stable sort on money keeps ties in channel order
+    rank = np.argsort(-money, kind="stable")
+    n = len(names)
     return pa.table(
         {
             "uid": pa.array([window["uid"][0].as_py()] * n, pa.string()),
             "window_start": pa.array([window["window_start"][0].as_py()] * n, pa.timestamp("us", tz="UTC")),
-            "channel": per["channel"],
-            "orders": per["quantity_count"],
-            "units": per["quantity_sum"],
-            "money": pc.divide(per["cents_sum"], 100.0),
+            "channel": pa.array(names[rank], pa.string()),
+            "orders": pa.array(orders[rank], pa.int64()),
+            "units": pa.array(units[rank].astype(np.int64), pa.int64()),
+            "money": pa.array(money[rank] / 100.0, pa.float64()),
         }
     )
 
 
-def apply_per_window(df: DataFrame, keys, fn, schema: str) -> DataFrame:
-    """Run ``fn`` once per key and window over that group's rows as an Arrow table.
-
-    Rows are hash-partitioned by the group explicitly, so the groups spread
-    over ``spark.sql.shuffle.partitions`` tasks even when adaptive execution
-    would merge a small shuffle into one task.
-    """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, *keys).groupBy(*keys).applyInArrow(fn, schema)
-
-
 def window_apply_user_function(spark: SparkSession, folder: str, size_s: int = 10) -> DataFrame:
     """A user function over all orders of a user and 10 s arrival window, emitting any number of rows.
 
@@ -222,7 +217,7 @@ def window_apply_user_function(spark: SparkSession, folder: str, size_s: int = 1
     """
     orders = _orders(spark, folder).withColumn("window_start", window_start("arrived_at", size_s))
     orders = orders.select("uid", "window_start", "channel", "quantity", "money")
-    return apply_per_window(
+    return apply_per_group(
         orders, ["uid", "window_start"], channel_summary,
         "uid string, window_start timestamp, channel string, orders long, units long, money double",
     )

@@ -274,3 +274,34 @@ def test_unknown_column_is_an_analysis_error(spark):
     df = spark.createDataFrame([(1, 1)], "seq long, val int")
     with pytest.raises(AnalysisException):
         running(df, {"s": ("sum", "missing")}, ["seq"]).collect()
+
+
+def test_apply_per_group_sees_each_group_once_and_whole(spark):
+    import pyarrow as pa
+
+    from rivulet.operators.user import apply_per_group
+
+    rows = keyed_rows(500, seed=13)
+    df = spark.createDataFrame(rows, "seq long, key string, val int").withColumn("bucket", F.col("seq") % 3)
+
+    def summary(group: pa.Table) -> pa.Table:
+        # Groups whose key is 'b' and bucket 0 emit nothing; the rest one row.
+        key, bucket = group["key"][0].as_py(), group["bucket"][0].as_py()
+        if key == "b" and bucket == 0:
+            return pa.table({"key": pa.array([], pa.string()), "bucket": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "total": pa.array([], pa.int64())})
+        vals = [v for v in group["val"].to_pylist() if v is not None]
+        return pa.table({"key": [key], "bucket": [bucket], "n": [group.num_rows], "total": [sum(vals)]})
+
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = apply_per_group(df, ["key", "bucket"], summary, "key string, bucket long, n long, total long").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    want = {}
+    for seq, key, val in rows:
+        n, total = want.get((key, seq % 3), (0, 0))
+        want[(key, seq % 3)] = (n + 1, total + (val or 0))
+    want = {k: v for k, v in want.items() if k[0] != "b" or k[1] != 0}
+    assert len(got) == len(want)
+    assert {(r["key"], r["bucket"]): (r["n"], r["total"]) for r in got} == want
