@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import running
+from rivulet.operators.ordered import bucket_width, running
 
 MICROS = 1_000_000
 ONE_MS = 1_000
@@ -127,6 +127,8 @@ def sessions(
         return grouped.select(*keys, F.col("_w.start").alias("session_start"), F.col("_w.end").alias("session_end"), *specs)
     gap = int(gap_s * MICROS)
     timed = df.withColumn("_t", _micros(time_col))
+    # Both scans below order by _t: size their buckets once.
+    width = width or bucket_width(timed, "_t")
     prev = running(timed, {"_prev": ("max", "_t")}, ["_t"], keys, inclusive=False, width=width)
     starts = prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap)), F.col("_t"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import at_least, floor_div_real, int_div, remainder, round_half_up
 from rivulet.operators.count_windows import count_window, number_windows
-from rivulet.operators.ordered import BUCKET, running, row_number, with_bucket
+from rivulet.operators.ordered import BUCKET, bucket_width, running, row_number, with_bucket
 from rivulet.operators.routing import odd_even, route_tags
 from rivulet.operators.time_windows import slide, tumble
 from rivulet.operators.user import TaskFileRecorder, foreach_record, rich_map, running_reduce
@@ -91,13 +91,17 @@ def state_ttl_average(spark: SparkSession, folder: str, n: int = 3, ttl_s: float
     each run is cut into count windows of n.
     """
     rows = _values(spark, folder).filter(F.col("val").isNotNull()).withColumn("_t", F.unix_micros("arrived_at"))
-    prev = running(rows, {"_prev": ("max", F.struct("seq", "_t"))}, ORDER, ["key_id"], inclusive=False)
+    # Every scan below orders by seq (last_seq is a seq): size their buckets once, on the base rows.
+    width = bucket_width(rows, "seq")
+    prev = running(rows, {"_prev": ("max", F.struct("seq", "_t"))}, ORDER, ["key_id"], inclusive=False, width=width)
     starts = prev.withColumn(
         "_new", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev._t") >= F.lit(int(ttl_s * 1_000_000)))).cast("int")
     )
-    runs = running(starts, {"_run": ("sum", "_new")}, ORDER, ["key_id"])
-    full = count_window(runs, n, ORDER, [F.max("seq").alias("last_seq"), F.sum("val").alias("_sum")], ["key_id", "_run"])
-    numbered = row_number(full, ["last_seq"], ["key_id"], name="_emit")
+    runs = running(starts, {"_run": ("sum", "_new")}, ORDER, ["key_id"], width=width)
+    full = count_window(
+        runs, n, ORDER, [F.max("seq").alias("last_seq"), F.sum("val").alias("_sum")], ["key_id", "_run"], width=width
+    )
+    numbered = row_number(full, ["last_seq"], ["key_id"], name="_emit", width=width)
     return numbered.select(
         "key_id", (F.col("_emit") - 1).alias("emit_no"), "last_seq", int_div("_sum", n).alias("average")
     )
@@ -141,10 +145,11 @@ def state_split_on_marker(spark: SparkSession, folder: str, marker: int = 1) ->
     """
     rows = _values(spark, folder).filter(F.col("val").isNotNull())
     is_marker = (F.col("val") == F.lit(marker)).cast("int")
-    counted = running(rows.withColumn("_m", is_marker), {"segment_no": ("sum", "_m")}, ORDER, inclusive=False)
+    width = bucket_width(rows, "seq")
+    counted = running(rows.withColumn("_m", is_marker), {"segment_no": ("sum", "_m")}, ORDER, inclusive=False, width=width)
     counted = counted.withColumn("segment_no", F.coalesce("segment_no", F.lit(0)).cast("long"))
     markers = rows.filter(F.col("val") == F.lit(marker)).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    values = with_bucket(counted.filter((F.col("_m") == 0) & (F.col("segment_no") < F.lit(markers))), ORDER)
+    values = with_bucket(counted.filter((F.col("_m") == 0) & (F.col("segment_no") < F.lit(markers))), ORDER, width)
     pieces = values.groupBy("segment_no", BUCKET).agg(
         F.count(F.lit(1)).alias("_n"),
         F.array_join(

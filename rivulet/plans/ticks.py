@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.ordered import bucket_width
 from rivulet.operators.time_windows import (
     event_time,
     is_late,
@@ -86,7 +87,9 @@ def event_time_session_sum(spark: SparkSession, folder: str, gap_s: int = 5, del
     late = F.col("prior_watermark").isNotNull() & (
         F.unix_micros("event_time") + F.lit(gap_s * 1_000_000 - 1000) <= F.unix_micros("prior_watermark")
     )
-    out = sessions(timed.filter(~late), "event_time", gap_s, TOTAL, ["word"])
+    # Session buckets are sized on the table itself, not on the watermarked plan above.
+    width = bucket_width(_ticks(spark, folder).withColumn("event_time", event_time("event_ms")), "event_time")
+    out = sessions(timed.filter(~late), "event_time", gap_s, TOTAL, ["word"], width=width)
     return out.select("word", "session_start", "session_end", "total")
 
 
