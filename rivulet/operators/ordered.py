@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_b"
+GROUP = "_g"
 # Average number of rows per bucket when the width is derived from the data.
 TARGET_BUCKET_ROWS = 1 << 17
 
@@ -99,6 +100,11 @@ def running(
     row in ``order_by`` order, otherwise only the rows strictly before it.
     Keys compare null-safely, so a null key is a group of its own. Rows that
     tie on every ``order_by`` column are taken in an unspecified order.
+
+    Only partial aggregates and the small offset table are shuffled besides
+    one shuffle of the rows on (key, bucket). ``df`` is read twice (once
+    for the bucket totals, once for the rows), so a caller that chains scans
+    should materialize between them (:func:`rivulet.session.materialize`).
     """
     keys = list(keys)
     order_by = list(order_by)
@@ -109,32 +115,33 @@ def running(
         specs[name] = (kind, F.col(col) if isinstance(col, str) else col)
 
     based = with_bucket(df, order_by, width)
-    value_cols = {f"_v_{name}": col for name, (_, col) in specs.items()}
-    based = based.withColumns(value_cols)
+    # Keys as one struct: equal structs match with nulls equal, so the join
+    # below is a plain equi-join on (group, bucket), the same keys the final
+    # window partitions by, and the rows are shuffled once either way.
+    based = based.withColumn(GROUP, F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0))
+    based = based.withColumns({f"_v_{name}": col for name, (_, col) in specs.items()})
 
-    totals = based.groupBy(*keys, BUCKET).agg(
+    totals = based.groupBy(GROUP, BUCKET).agg(
         *[_local_agg(kind, F.col(f"_v_{name}")).alias(f"_t_{name}") for name, (kind, _) in specs.items()]
     )
-    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(GROUP).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix_kind = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
     offsets = totals.select(
-        *[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)],
+        F.col(GROUP).alias("_og"),
         F.col(BUCKET).alias("_ob"),
         *[prefix_kind[kind](F.col(f"_t_{name}")).over(before).alias(f"_o_{name}") for name, (kind, _) in specs.items()],
     )
-    cond = [based[BUCKET] == offsets["_ob"]] + [based[k].eqNullSafe(offsets[f"_k_{i}"]) for i, k in enumerate(keys)]
-    joined = based.join(offsets, cond, "left")
+    joined = based.join(offsets, (based[GROUP] == offsets["_og"]) & (based[BUCKET] == offsets["_ob"]), "left")
 
     frame_end = Window.currentRow if inclusive else -1
-    local = Window.partitionBy(*keys, BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
+    local = Window.partitionBy(GROUP, BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
     out = joined.withColumns(
         {
             name: _combine(kind, F.col(f"_o_{name}"), _local_agg(kind, F.col(f"_v_{name}")).over(local))
             for name, (kind, _) in specs.items()
         }
     )
-    helper = [BUCKET, "_ob", *[f"_k_{i}" for i in range(len(keys))]]
-    helper += [f"_v_{n}" for n in specs] + [f"_o_{n}" for n in specs]
+    helper = [BUCKET, GROUP, "_og", "_ob"] + [f"_{p}_{n}" for n in specs for p in ("v", "o")]
     return out.drop(*helper)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import bucket_width, running
+from rivulet.session import materialize
 
 MICROS = 1_000_000
 ONE_MS = 1_000
@@ -133,6 +134,8 @@ def sessions(
     starts = prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap)), F.col("_t"))
     )
+    # The second scan reads its input twice; start it from a written copy.
+    starts = materialize(starts)
     assigned = running(starts, {"_sess": ("max", "_start")}, ["_t"], keys, inclusive=True, width=width)
     grouped = assigned.groupBy(*keys, "_sess").agg(F.max("_t").alias("_last"), *[_agg(k, c).alias(n) for n, (k, c) in specs.items()])
     return grouped.select(

@@ -19,7 +19,7 @@ from rivulet.operators.ordered import BUCKET, bucket_width, running, row_number,
 from rivulet.operators.routing import odd_even, route_tags
 from rivulet.operators.time_windows import slide, tumble
 from rivulet.operators.user import TaskFileRecorder, foreach_record, rich_map, running_reduce
-from rivulet.session import work_dir
+from rivulet.session import materialize, work_dir
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import runner
 from rivulet.streaming.stateful import count_batches_stream
@@ -97,10 +97,13 @@ def state_ttl_average(spark: SparkSession, folder: str, n: int = 3, ttl_s: float
     starts = prev.withColumn(
         "_new", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev._t") >= F.lit(int(ttl_s * 1_000_000)))).cast("int")
     )
-    runs = running(starts, {"_run": ("sum", "_new")}, ORDER, ["key_id"], width=width)
+    # Each scan reads its input twice, so every step starts from a written copy of the one before.
+    runs = running(materialize(starts), {"_run": ("sum", "_new")}, ORDER, ["key_id"], width=width)
     full = count_window(
-        runs, n, ORDER, [F.max("seq").alias("last_seq"), F.sum("val").alias("_sum")], ["key_id", "_run"], width=width
+        materialize(runs), n, ORDER, [F.max("seq").alias("last_seq"), F.sum("val").alias("_sum")], ["key_id", "_run"],
+        width=width,
     )
+    full = materialize(full)
     numbered = row_number(full, ["last_seq"], ["key_id"], name="_emit", width=width)
     return numbered.select(
         "key_id", (F.col("_emit") - 1).alias("emit_no"), "last_seq", int_div("_sum", n).alias("average")

@@ -25,7 +25,7 @@ from rivulet.operators.time_windows import (
     tumble,
     with_watermark_before,
 )
-from rivulet.session import work_dir
+from rivulet.session import materialize, work_dir
 from rivulet.sinks.console import console_lines, print_lines
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.windows import event_window_counts_until_end
@@ -89,7 +89,8 @@ def event_time_session_sum(spark: SparkSession, folder: str, gap_s: int = 5, del
     )
     # Session buckets are sized on the table itself, not on the watermarked plan above.
     width = bucket_width(_ticks(spark, folder).withColumn("event_time", event_time("event_ms")), "event_time")
-    out = sessions(timed.filter(~late), "event_time", gap_s, TOTAL, ["word"], width=width)
+    # The watermark scan is read twice by the session scans; they start from a written copy.
+    out = sessions(materialize(timed.filter(~late)), "event_time", gap_s, TOTAL, ["word"], width=width)
     return out.select("word", "session_start", "session_end", "total")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,3 +43,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
             "jobs can keep their checkpoints and staged output there"
         )
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` under the checkpoint folder and continue from the written copy.
+
+    Cuts the lineage: later steps that read the result more than once, and
+    tasks re-run after an executor is lost, start from the written copy
+    instead of recomputing the whole plan before it. The folder comes from
+    ``spark.checkpoint.dir`` (or the context's checkpoint directory).
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
