@@ -180,33 +180,29 @@ def window_collect_orders(spark: SparkSession, folder: str, size_s: int = 10) ->
     )
 
 
-def channel_summary(window: pa.Table) -> pa.Table:
+def channel_summary(window: pa.Table) -> dict:
     """A user window function: one row per sales channel with orders, units and money, largest first.
 
     Money is summed in whole cents, so totals are exact. Windows are usually
     a handful of rows, so the work is done with numpy rather than Arrow's
     hash aggregation, whose fixed cost per call is far larger.
     """
-    channels = pc.fill_null(window["channel"], "unknown").to_numpy(zero_copy_only=False)
+    channels = window["channel"].to_numpy()
+    channels = np.where(np.equal(channels, None), "unknown", channels)
     names, slot = np.unique(channels, return_inverse=True)
-    quantity = pc.fill_null(window["quantity"], 0).to_numpy(zero_copy_only=False).astype(np.float64)
-    cents = np.round(pc.fill_null(window["money"], 0.0).to_numpy(zero_copy_only=False) * 100.0)
+    quantity = np.nan_to_num(window["quantity"].to_numpy().astype(np.float64))
+    cents = np.round(np.nan_to_num(window["money"].to_numpy().astype(np.float64)) * 100.0)
     orders = np.bincount(slot, minlength=len(names))
     units = np.bincount(slot, weights=quantity, minlength=len(names))
     money = np.bincount(slot, weights=cents, minlength=len(names))
     # names are sorted, so a stable sort on money keeps ties in channel order
     rank = np.argsort(-money, kind="stable")
-    n = len(names)
-    return pa.table(
-        {
-            "uid": pa.array([window["uid"][0].as_py()] * n, pa.string()),
-            "window_start": pa.array([window["window_start"][0].as_py()] * n, pa.timestamp("us", tz="UTC")),
-            "channel": pa.array(names[rank], pa.string()),
-            "orders": pa.array(orders[rank], pa.int64()),
-            "units": pa.array(units[rank].astype(np.int64), pa.int64()),
-            "money": pa.array(money[rank] / 100.0, pa.float64()),
-        }
-    )
+    return {
+        "channel": names[rank],
+        "orders": orders[rank].astype(np.int64),
+        "units": units[rank].astype(np.int64),
+        "money": money[rank] / 100.0,
+    }
 
 
 def window_apply_user_function(spark: SparkSession, folder: str, size_s: int = 10) -> DataFrame:
