@@ -311,10 +311,10 @@ def ip_location_sql_function(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_revenue_by_ip_window(spark: SparkSession, folder: str, size_s: int = 60, delay_s: float = 2.0) -> DataFrame:
     """Orders and revenue per address-derived province per 1-minute event-time window, late rows dropped."""
-    orders = _orders(spark, folder).withColumn("ip_num", ip_number("client_ip"))
+    # Lateness depends only on arrival and event time, so late rows are dropped before the address join.
+    kept = kept_rows(_orders(spark, folder), size_s, delay_s).withColumn("ip_num", ip_number("client_ip"))
     rules = read_table(spark, folder, "ip_rules")
-    enriched = range_lookup(orders, "ip_num", rules, {"ip_province": "province"})
-    kept = kept_rows(enriched, size_s, delay_s)
+    kept = range_lookup(kept, "ip_num", rules, {"ip_province": "province"})
     return kept.groupBy("ip_province", window_start("event_time", size_s).alias("window_start")).agg(
         F.count(F.lit(1)).alias("orders"), money_sum().alias("revenue")
     )
