@@ -74,7 +74,7 @@ def user_profile_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_coupons(spark: SparkSession, folder: str) -> DataFrame:
     """Per message with a non-empty coupons array: the array without repeated coupon ids."""
-    records = _records(spark, folder).dropDuplicates(["kafka_partition", "kafka_offset"])
+    records = _records(spark, folder).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
     with_coupons = records.select("kafka_partition", "kafka_offset", coupons_of("data").alias("_all"))
     with_coupons = with_coupons.filter(F.size("_all") > 0).withColumn("coupons", first_per_id(F.col("_all")))
     return with_coupons.select(
