@@ -82,7 +82,7 @@ def dedupe_coupons(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL of the results
 
 DEDUPE_COUPONS_SQL = (
     "WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, "

@@ -258,7 +258,7 @@ def custom_partition_sink(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("seq long, task_index int").csv(out)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL of the results
 
 RUNNING_SUM_BY_KEY_SQL = (
     "SELECT seq, key_id, val, CAST(sum(val) OVER (PARTITION BY key_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) "

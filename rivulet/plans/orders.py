@@ -320,7 +320,7 @@ def province_revenue_by_ip_window(spark: SparkSession, folder: str, size_s: int
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL of the results
 
 _MONEY_SUM = "CAST(sum(CAST(money AS DECIMAL(20,2))) AS DOUBLE)"
 

@@ -116,7 +116,7 @@ def console_sink(spark: SparkSession, folder: str, label: str | None = None) ->
     return lines
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL of the results
 
 
 def _bucket(seconds: int, col: str = "arrived_at") -> str:

@@ -9,7 +9,7 @@ line has none), words are case-sensitive, and the order of tokens is
 
 Each job is a function of ``(spark, folder)`` returning a DataFrame; the
 ``*_SQL`` constants state the same results in DuckDB SQL over the tables and
-serve as the reference the tests compare with.
+are what the tests compare the jobs with.
 """
 
 from __future__ import annotations
@@ -277,7 +277,7 @@ def resumable_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return runner.latest_per_key(spark, f"{base}/changes", ["word"])
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL of the results
 
 
 def _duck_split(col: str, sep: str = "' '") -> str:

@@ -1,4 +1,4 @@
-"""Each query of the library against its reference SQL, run by DuckDB over the same tables.
+"""Each query of the library against the SQL statement of its result, run by DuckDB over the same tables.
 
 Runs on the smallest scale and on the ``odd`` tables (nulls, repeated rows
 and repeated keys).
@@ -93,7 +93,7 @@ def connections(sf_small, odd_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
-def test_matches_reference_sql(spark, connections, scale, job, sql):
+def test_matches_sql(spark, connections, scale, job, sql):
     folder, con = connections[scale]
     assert_same(job(spark, folder), con, sql, ordered=job in ORDERED, json_cols=JSON_COLUMNS)
 
