@@ -26,7 +26,7 @@ from rivulet.operators.time_windows import slide
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import runner
-from rivulet.streaming.stateful import running_count_stream
+from rivulet.streaming.stateful import running_count_by_batch, running_count_stream
 
 TOKEN_ORDER = ["line_id", "pos"]
 
@@ -246,11 +246,8 @@ def streaming_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of lines to one running count per token, emitted as each token is counted."""
     base = work_dir(spark, "streaming_running_word_count")
     stream = tokens(stream_table(spark, folder, "text_lines"))
-    counted = running_count_stream(
-        stream, ["word"], TOKEN_ORDER, ["line_id", "pos", "word", "running_count"],
-        "line_id long, pos int, word string, running_count long",
-    )
-    return spark.read.parquet(runner.run_append(counted, f"{base}/out", f"{base}/checkpoint"))
+    out = running_count_by_batch(stream, ["word"], TOKEN_ORDER, ["line_id", "pos", "word", "running_count"], base)
+    return spark.read.parquet(out).select("line_id", "pos", "word", "running_count")
 
 
 def resumable_word_count_job(stream_lines: DataFrame, base: str, processing_time: str | None = None) -> None:

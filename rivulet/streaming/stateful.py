@@ -86,3 +86,63 @@ def count_batches_stream(
         "append",
         GroupStateTimeout.NoTimeout,
     )
+
+
+def running_count_by_batch(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    out_cols: Sequence[str],
+    base: str,
+    count_name: str = "running_count",
+    processing_time: str | None = None,
+) -> str:
+    """Running count per key over a stream, one row per input row, with no per-key Python.
+
+    Each micro-batch is numbered per key with the skew-safe ordered scan
+    (a hot key is spread over many tasks) and offset by the key's count
+    before the batch, read from the counts table that the previous batch
+    wrote. A batch writes its rows to ``base/out/_batch=<id>`` and the full
+    updated counts to ``base/state/_batch=<id>``, both with overwrite, so a
+    replayed batch rewrites the same folders and nothing is counted twice.
+    Progress lives in ``base/checkpoint``; restarting with the same ``base``
+    continues after the last committed batch. Returns the output folder.
+    """
+    from rivulet.operators.ordered import row_number
+    from rivulet.streaming import runner
+
+    keys, order_by, out_cols = list(keys), list(order_by), list(out_cols)
+    out_dir, state_dir = f"{base}/out", f"{base}/state"
+    key_types = ", ".join(f"`{k}` {stream.schema[k].dataType.simpleString()}" for k in keys)
+    state_schema = f"{key_types}, _seen bigint"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.persist()
+        try:
+            if batch_id == 0:
+                prior = spark.createDataFrame([], state_schema)
+            else:
+                prior = spark.read.schema(state_schema).parquet(f"{state_dir}/_batch={batch_id - 1}")
+            numbered = row_number(rows, order_by, keys, name="_k")
+            on = [numbered[k].eqNullSafe(prior[k]) for k in keys]
+            counted = numbered.join(prior, on, "left").withColumn(
+                count_name, F.coalesce(prior["_seen"], F.lit(0)) + numbered["_k"]
+            )
+            counted.select(*[numbered[c] if c in numbered.columns else F.col(c) for c in out_cols]).write.mode(
+                "overwrite"
+            ).parquet(f"{out_dir}/_batch={batch_id}")
+            added = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+            on = [added[k].eqNullSafe(prior[k]) for k in keys]
+            merged = added.join(prior, on, "full_outer").select(
+                *[F.coalesce(added[k], prior[k]).alias(k) for k in keys],
+                (F.coalesce(prior["_seen"], F.lit(0)) + F.coalesce(added["_n"], F.lit(0))).alias("_seen"),
+            )
+            merged.write.mode("overwrite").parquet(f"{state_dir}/_batch={batch_id}")
+        finally:
+            rows.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(per_batch)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    runner._finish(writer.start(), runner.DEFAULT_TIMEOUT_S, until_done=processing_time is not None)
+    return out_dir

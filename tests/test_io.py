@@ -114,3 +114,42 @@ def test_replayed_change_batch_does_not_duplicate(spark, scratch_dir):
     got = sorted((r["word"] or "", r["n"]) for r in latest_per_key(spark, out, ["word"]).collect())
     assert got == [("", 3), ("a", 2), ("b", 1)]
     assert spark.read.parquet(out).filter(F.col("word") == "a").count() == 2
+
+
+def test_batch_running_count_spans_batches_and_restarts(spark, scratch_dir):
+    import random
+    import time
+
+    from rivulet.sources.tables import stream_folder as folder_stream
+    from rivulet.streaming.stateful import running_count_by_batch
+
+    rng = random.Random(4)
+    inbox = os.path.join(scratch_dir, "tokens")
+    schema = "line_id long, pos int, word string"
+    everything = []
+
+    def land(part: int) -> None:
+        rows = [(part * 10 + i, p, rng.choice(["hot", "hot", "hot", "a", "b", ""])) for i in range(10) for p in range(3)]
+        everything.extend(rows)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(inbox, f"part={part}"))
+        time.sleep(1.1)
+
+    def run() -> list:
+        stream = folder_stream(spark, inbox + "/*", schema, max_files_per_trigger=1)
+        out = running_count_by_batch(stream, ["word"], ["line_id", "pos"], ["line_id", "pos", "word", "running_count"], os.path.join(scratch_dir, "job"))
+        return sorted(tuple(r) for r in spark.read.parquet(out).select("line_id", "pos", "word", "running_count").collect())
+
+    def brute() -> list:
+        seen, out = {}, []
+        for line_id, pos, word in sorted(everything):
+            seen[word] = seen.get(word, 0) + 1
+            out.append((line_id, pos, word, seen[word]))
+        return sorted(out)
+
+    for part in range(3):
+        land(part)
+    assert run() == brute()
+    land(3)
+    assert run() == brute()
+    batches = [d for d in os.listdir(os.path.join(scratch_dir, "job", "out")) if d.startswith("_batch=")]
+    assert len(batches) == 4
