@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from rivulet.operators.parse import parse_delimited
 from rivulet.plans.words import RUNNING_WORD_COUNT_SQL, TOKEN_ORDER, tokens
 from rivulet.session import work_dir
-from rivulet.sinks.files import CSV_OPTIONS, csv_stream, write_text_lines
+from rivulet.sinks.files import CSV_OPTIONS, claim_folder, write_text_lines
 from rivulet.sources.tables import read_table, stream_folder, stream_table
 from rivulet.streaming import runner
-from rivulet.streaming.stateful import running_count_stream
+from rivulet.streaming.stateful import running_count_by_batch
 
 ORDER_FIELDS = [("time_ms", "long"), ("uid", "string"), ("pid", "string"), ("money", "double")]
 
@@ -26,17 +26,19 @@ def text_file_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_running_count_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Every running word-count tuple appended as CSV per micro-batch into a new folder, read back."""
+    """Every running word-count tuple written as CSV per micro-batch into a new folder, read back.
+
+    The folder is claimed first (the job fails if it exists); each
+    micro-batch then lands in its own ``_batch=<id>`` subfolder, visible once
+    the batch is processed, and a replayed batch rewrites only its own files.
+    """
     base = work_dir(spark, "csv_running_count_sink")
-    counted = running_count_stream(
-        tokens(stream_table(spark, folder, "text_lines")), ["word"], TOKEN_ORDER, ["word", "running_count"],
-        "word string, running_count long",
+    stream = tokens(stream_table(spark, folder, "text_lines"))
+    claim_folder(stream.select("word", F.lit(0).cast("long").alias("running_count")), f"{base}/out")
+    out = running_count_by_batch(
+        stream, ["word"], TOKEN_ORDER, ["word", "running_count"], base, file_format="csv", options=CSV_OPTIONS
     )
-    query = csv_stream(counted, f"{base}/csv", f"{base}/checkpoint")
-    if not query.awaitTermination(runner.DEFAULT_TIMEOUT_S):
-        query.stop()
-        raise TimeoutError("CSV sink did not finish")
-    return spark.read.schema("word string, running_count long").options(**CSV_OPTIONS).csv(f"{base}/csv")
+    return spark.read.schema("word string, running_count long").options(**CSV_OPTIONS).csv(out).select("word", "running_count")
 
 
 def parse_order_lines(lines: DataFrame, mode: str = "quarantine") -> tuple[DataFrame, DataFrame | None]:

@@ -96,6 +96,8 @@ def running_count_by_batch(
     base: str,
     count_name: str = "running_count",
     processing_time: str | None = None,
+    file_format: str = "parquet",
+    options: dict | None = None,
 ) -> str:
     """Running count per key over a stream, one row per input row, with no per-key Python.
 
@@ -106,7 +108,8 @@ def running_count_by_batch(
     updated counts to ``base/state/_batch=<id>``, both with overwrite, so a
     replayed batch rewrites the same folders and nothing is counted twice.
     Progress lives in ``base/checkpoint``; restarting with the same ``base``
-    continues after the last committed batch. Returns the output folder.
+    continues after the last committed batch. Output rows are written in
+    ``file_format`` with ``options``. Returns the output folder.
     """
     from rivulet.operators.ordered import row_number
     from rivulet.streaming import runner
@@ -131,7 +134,7 @@ def running_count_by_batch(
             )
             counted.select(*[numbered[c] if c in numbered.columns else F.col(c) for c in out_cols]).write.mode(
                 "overwrite"
-            ).parquet(f"{out_dir}/_batch={batch_id}")
+            ).format(file_format).options(**(options or {})).save(f"{out_dir}/_batch={batch_id}")
             added = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
             on = [added[k].eqNullSafe(prior[k]) for k in keys]
             merged = added.join(prior, on, "full_outer").select(

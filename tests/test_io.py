@@ -153,3 +153,23 @@ def test_batch_running_count_spans_batches_and_restarts(spark, scratch_dir):
     assert run() == brute()
     batches = [d for d in os.listdir(os.path.join(scratch_dir, "job", "out")) if d.startswith("_batch=")]
     assert len(batches) == 4
+
+
+def test_state_store_running_count_matches_brute_force(spark, scratch_dir):
+    from rivulet.streaming import runner
+    from rivulet.streaming.stateful import running_count_stream
+
+    rows = [(i // 3, i % 3, w) for i, w in enumerate(["hot", "a", "hot", "", "hot", "b", "a", "hot", "hot"])]
+    inbox = os.path.join(scratch_dir, "tokens")
+    schema = "line_id long, pos int, word string"
+    spark.createDataFrame(rows, schema).write.parquet(inbox)
+    counted = running_count_stream(
+        stream_folder(spark, inbox, schema), ["word"], ["line_id", "pos"], ["line_id", "pos", "word", "running_count"],
+        "line_id long, pos int, word string, running_count long",
+    )
+    out = runner.run_append(counted, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"))
+    seen, want = {}, []
+    for line_id, pos, word in rows:
+        seen[word] = seen.get(word, 0) + 1
+        want.append((line_id, pos, word, seen[word]))
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == sorted(want)
