@@ -305,3 +305,24 @@ def test_apply_per_group_sees_each_group_once_and_whole(spark):
     want = {k: v for k, v in want.items() if k[0] != "b" or k[1] != 0}
     assert len(got) == len(want)
     assert {(r["key"], r["bucket"]): (r["n"], r["total"]) for r in got} == want
+
+
+@pytest.mark.parametrize(
+    "rules,ok",
+    [
+        ([(0, 9), (10, 10), (11, 20)], True),
+        ([(0, 100), (10, 20)], False),
+        ([(5, 5), (5, 9)], False),
+        ([(30, 40), (0, 29), (41, 41)], True),
+        ([(0, 10), (20, 30), (25, 26)], False),
+    ],
+)
+def test_rule_check_finds_every_overlap(spark, rules, ok):
+    from rivulet.operators.enrich import check_rules
+
+    df = spark.createDataFrame([(a, b, f"r{i}") for i, (a, b) in enumerate(rules)], "start_num long, end_num long, region string")
+    if ok:
+        check_rules(df)
+    else:
+        with pytest.raises(ValueError, match="overlap"):
+            check_rules(df)
