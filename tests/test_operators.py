@@ -172,8 +172,11 @@ def test_range_lookup_matches_brute_force(spark):
     probes += [rng.randint(0, 400_000) for _ in range(200)]
     rules_df = spark.createDataFrame(rules, "start_num long, end_num long, region string")
     df = spark.createDataFrame([(i, p) for i, p in enumerate(probes)], "id int, num long")
-    for cap in (0, 10_000):
-        got = {r["id"]: r["region"] for r in range_lookup(df, "num", rules_df, {"region": "region"}, broadcast_max_rows=cap).collect()}
+    # No broadcast, broadcast, and the as-of scan used for dense blocks.
+    for cap, dense in ((0, 16), (10_000, 16), (10_000, 0)):
+        looked_up = range_lookup(df, "num", rules_df, {"region": "region"}, broadcast_max_rows=cap, max_rules_per_block=dense)
+        assert looked_up.columns == ["id", "num", "region"]
+        got = {r["id"]: r["region"] for r in looked_up.collect()}
         assert len(got) == len(probes)
         for i, p in enumerate(probes):
             want = next((name for lo, hi, name in rules if p is not None and lo <= p <= hi), None)
