@@ -88,6 +88,13 @@ def count_batches_stream(
     )
 
 
+def _delete(spark, path: str) -> None:
+    """Remove a folder through Hadoop's file system, so shared storage works too."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def running_count_by_batch(
     stream: DataFrame,
     keys: Sequence[str],
@@ -107,7 +114,8 @@ def running_count_by_batch(
     wrote. A batch writes its rows to ``base/out/_batch=<id>`` and the full
     updated counts to ``base/state/_batch=<id>``, both with overwrite, so a
     replayed batch rewrites the same folders and nothing is counted twice.
-    Progress lives in ``base/checkpoint``; restarting with the same ``base``
+    Only the last two counts snapshots are kept (older ones written by this
+    run are removed). Progress lives in ``base/checkpoint``; restarting with the same ``base``
     continues after the last committed batch. Output rows are written in
     ``file_format`` with ``options``. Returns the output folder.
     """
@@ -116,6 +124,8 @@ def running_count_by_batch(
 
     keys, order_by, out_cols = list(keys), list(order_by), list(out_cols)
     out_dir, state_dir = f"{base}/out", f"{base}/state"
+    # Snapshots this run wrote; batch N needs only snapshot N - 1, so N - 2 is dropped.
+    written: set[int] = set()
     key_types = ", ".join(f"`{k}` {stream.schema[k].dataType.simpleString()}" for k in keys)
     state_schema = f"{key_types}, _seen bigint"
 
@@ -142,6 +152,10 @@ def running_count_by_batch(
                 (F.coalesce(prior["_seen"], F.lit(0)) + F.coalesce(added["_n"], F.lit(0))).alias("_seen"),
             )
             merged.write.mode("overwrite").parquet(f"{state_dir}/_batch={batch_id}")
+            written.add(batch_id)
+            if batch_id - 2 in written:
+                _delete(spark, f"{state_dir}/_batch={batch_id - 2}")
+                written.discard(batch_id - 2)
         finally:
             rows.unpersist()
 

@@ -153,6 +153,9 @@ def test_batch_running_count_spans_batches_and_restarts(spark, scratch_dir):
     assert run() == brute()
     batches = [d for d in os.listdir(os.path.join(scratch_dir, "job", "out")) if d.startswith("_batch=")]
     assert len(batches) == 4
+    # The first run wrote snapshots 0-2 and kept 1 and 2; the restart wrote 3.
+    snapshots = sorted(d for d in os.listdir(os.path.join(scratch_dir, "job", "state")) if d.startswith("_batch="))
+    assert snapshots == ["_batch=1", "_batch=2", "_batch=3"]
 
 
 def test_state_store_running_count_matches_brute_force(spark, scratch_dir):
