@@ -20,7 +20,7 @@ from pyspark.sql.functions import udtf
 
 from rivulet.functions.text import SPACE, WHITESPACE, explode_lower_words, explode_tokens, split_keep_inner
 from rivulet.operators.changelog import retract_changelog, upsert_changelog
-from rivulet.operators.ordered import global_rank, row_number
+from rivulet.operators.ordered import bucket_width, global_rank, row_number
 from rivulet.operators.routing import POISON_NULL_PREFIX, poison_reason, split_good_bad
 from rivulet.operators.time_windows import slide
 from rivulet.session import work_dir
@@ -42,8 +42,12 @@ def word_count(words: DataFrame) -> DataFrame:
 
 
 def numbered_tokens(lines: DataFrame) -> DataFrame:
-    """Tokens with ``k``, the occurrence number of their word in token order."""
-    return row_number(tokens(lines), TOKEN_ORDER, keys=["word"], name="k")
+    """Tokens with ``k``, the occurrence number of their word in token order.
+
+    Buckets are cut on line_id, so they are sized on the lines themselves
+    (one cheap pass) instead of on the tokenized lines.
+    """
+    return row_number(tokens(lines), TOKEN_ORDER, keys=["word"], name="k", width=bucket_width(lines, "line_id"))
 
 
 # ---------------------------------------------------------------- batch jobs
