@@ -26,7 +26,8 @@ BATCH_COL = "_batch"
 DEFAULT_TIMEOUT_S = 600
 
 
-def _finish(query: StreamingQuery, timeout_s: float, until_done: bool) -> StreamingQuery:
+def finish(query: StreamingQuery, timeout_s: float, until_done: bool) -> StreamingQuery:
+    """Wait for a started query: drain it (timed trigger) or let it end (available-now), then raise its error."""
     if until_done:
         query.processAllAvailable()
         query.stop()
@@ -70,7 +71,7 @@ def run_append(
 ) -> str:
     """Run an append-mode query over everything available; return the output folder."""
     query = start_append(stream, out_dir, checkpoint, file_format, processing_time, partition_by, options)
-    _finish(query, timeout_s, until_done=processing_time is not None)
+    finish(query, timeout_s, until_done=processing_time is not None)
     return out_dir
 
 
@@ -106,7 +107,7 @@ def run_changes(
 ) -> str:
     """Run an update-mode query over everything available; return the change folder."""
     query = start_changes(stream, out_dir, checkpoint, output_mode, processing_time)
-    _finish(query, timeout_s, until_done=processing_time is not None)
+    finish(query, timeout_s, until_done=processing_time is not None)
     return out_dir
 
 
