@@ -19,18 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
+from rivulet.llm.counters import summed_counters
 from rivulet.llm.storage import saved
-from rivulet.llm.words import SHINGLE_WORDS, shingle_sets
+from rivulet.llm.words import SHINGLE_WORDS, chunks, shingle_sets
 from rivulet.sources.tables import read_table
 
 PERCENT = 75
-#: Counters of the n-gram frequencies that set the global order, and the pieces in which they are added up.
-COUNTERS, SLICES = 1 << 18, 64
+#: Counters of the n-gram frequencies that set the global order.
+COUNTERS = 1 << 18
 #: Rarest n-grams that one task groups, and documents in one prefix tree.
 KEYS_PER_GROUP, TREE_SETS = 200_000, 64
 #: Comparisons that one task call holds.
@@ -58,37 +58,15 @@ def _profile(length: int):
     return run
 
 
-def _frequencies(length: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            held = []
-            for found in shingle_sets(batch["text"].tolist(), length):
-                held.append(_counter(found))
-            if held:
-                total += np.bincount(np.concatenate(held), minlength=COUNTERS)
-        if total.any():
-            part = TaskContext.get().partitionId() % 32
-            yield pd.DataFrame({"slice": range(SLICES), "part": part, "counts": [x.astype(np.int64).tobytes() for x in np.split(total, SLICES)]})
-
-    return run
-
-
-def _add_up(group: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(x, np.int64) for x in group["counts"])
-    return pd.DataFrame({"slice": [group["slice"].iloc[0]], "part": [0], "counts": [total.tobytes()]})
-
-
 def ngram_frequencies(docs: DataFrame, length: int = SHINGLE_WORDS) -> np.ndarray:
     """How many documents hold the n-grams of each of ``COUNTERS`` hash classes; a table of fixed size."""
-    form = "slice int, part int, counts binary"
-    counts = docs.select("text").mapInPandas(_frequencies(length), form)
-    for keys in (["slice", "part"], ["slice"]):
-        counts = counts.groupBy(*keys).applyInPandas(_add_up, form)
-    total = np.zeros((SLICES, COUNTERS // SLICES), np.int64)
-    for row in counts.collect():
-        total[row["slice"]] = np.frombuffer(row["counts"], np.int64)
-    return np.minimum(total.ravel(), 2**31 - 1).astype(np.int32)
+
+    def slots(batch: pd.DataFrame) -> Iterator[np.ndarray]:
+        texts = batch["text"].tolist()
+        for start, end in chunks(texts):
+            yield np.concatenate([_counter(found) for found in shingle_sets(texts[start:end], length)])
+
+    return np.minimum(summed_counters(docs.select("text"), COUNTERS, slots), 2**31 - 1).astype(np.int32)
 
 
 def in_order(found: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
