@@ -54,18 +54,21 @@ def chunks(texts: Sequence[str | None], size: int = CHUNK_BYTES) -> Iterator[tup
         yield start, len(texts)
 
 
-def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words start (one more entry than texts)."""
-    parts = [text.encode().lower() if text else b"" for text in texts]
-    data = np.frombuffer(b" " + b" ".join(parts) + b" ", np.uint8)
+def hash_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in ``data``, which starts and ends with a blank, and the place where each starts."""
     blank = _BLANK[data]
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     powers, inverses = _power_tables(len(data))
     sums = np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], dtype=np.uint64)
-    hashes = mix((sums[ends - 1] - sums[starts - 1]) * inverses[starts])
-    offsets = np.cumsum([1] + [len(part) + 1 for part in parts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mix((sums[ends - 1] - sums[starts - 1]) * inverses[starts]), starts
+
+
+def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words start (one more entry than texts)."""
+    parts = [text.encode().lower() if text else b"" for text in texts]
+    hashes, starts = hash_runs(np.frombuffer(b" " + b" ".join(parts) + b" ", np.uint8))
+    return hashes, np.searchsorted(starts, np.cumsum([1] + [len(part) + 1 for part in parts]))
 
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
