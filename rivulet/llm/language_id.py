@@ -97,30 +97,34 @@ class Model:
         return [self.names[i] if ok else UNKNOWN for i, ok in zip(best, known)], np.where(known, scores, 0.0)
 
 
-def _predict(model):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def language_of(text: Column, examples: DataFrame) -> Column:
+    """A column ``(lang_pred, score, ambiguous)`` for whole texts, learned from a sample of ``examples(doc_id, text, lang)``.
+
+    Texts that are null or have no letter are ``und`` with score 0, and so are all if there is nothing to learn from.
+    """
+    sample = sample_per_label(examples.select("doc_id", "text", "lang").where("text is not null"), "doc_id", "lang", SAMPLE)
+    sample = sample.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").toPandas().sort_values(["doc_id", "text"])
+    model = examples.sparkSession.sparkContext.broadcast(Model(sample["text"].tolist(), sample["lang"].tolist()))
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].tolist()
-            for start, end in chunks(texts):
-                names, scores = model.value.predict(texts[start:end])
-                yield batch.iloc[start:end].drop(columns="text").assign(lang_pred=names, score=scores, ambiguous=scores < CLEAR)
+            texts = batch.tolist()
+            found = [model.value.predict(texts[start:end]) for start, end in chunks(texts)]
+            scores = np.concatenate([np.zeros(0), *(scores for _, scores in found)])
+            yield pd.DataFrame({"lang_pred": [name for names, _ in found for name in names], "score": scores, "ambiguous": scores < CLEAR})
 
-    return run
+    return F.pandas_udf(run, "lang_pred string, score double, ambiguous boolean")(text)
 
 
 def identify_languages(docs: DataFrame, to_learn: Column) -> DataFrame:
     """``(doc_id, held_out, lang_pred, score, ambiguous)`` for every row of ``docs(doc_id, text, lang)``.
 
-    Learns from a sample of the rows for which ``to_learn`` holds and ``lang`` is known; only texts are
-    used to predict, each as a whole. Texts that are null or have no letter are ``und`` with score 0, and so
-    are all if there is nothing to learn from. Repeated rows are returned as they come; further columns are ignored.
+    Learns from rows for which ``to_learn`` holds and ``lang`` is known; only texts are used to predict.
+    Repeated rows are returned as they come; further columns are ignored. No rows give no rows.
     """
-    rows = docs.select("doc_id", "text", "lang", F.coalesce(to_learn, F.lit(False)).alias("learn"))
-    sample = sample_per_label(rows.where("learn and text is not null"), "doc_id", "lang", SAMPLE)
-    sample = sample.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").toPandas()
-    model = docs.sparkSession.sparkContext.broadcast(Model(sample["text"].tolist(), sample["lang"].tolist()))
-    form = "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean"
-    return rows.select("doc_id", (~F.col("learn")).alias("held_out"), "text").mapInPandas(_predict(model), form)
+    held_out = ~F.coalesce(to_learn, F.lit(False))
+    rows = docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), docs.where(to_learn)).alias("found"))
+    return rows.select("doc_id", "held_out", "found.*")
 
 
 def fold(key: str) -> Column:

@@ -132,31 +132,35 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self._raw(inputs) / self.temperature, -30, 30)).astype(np.float64))
 
 
-def _predict(model):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def quality_of(text: Column, docs: DataFrame, labels: DataFrame) -> Column:
+    """The probability that a whole text is good, learned from a sample of ``labels(doc_id, quality)`` of ``docs(doc_id, text)``.
+
+    Null and empty texts are scored as texts without words. Without labels all scores are 0.5.
+    """
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
+    # About 3000 rows of either label, so the join never moves the documents.
+    chosen = F.broadcast(sample_per_label(known, "doc_id", "quality", SAMPLE))
+    sample = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text")).join(chosen, "doc_id").toPandas()
+    sample = sample.sort_values(["doc_id", "text"])
+    model = docs.sparkSession.sparkContext.broadcast(Model(sample["text"].tolist(), sample["quality"].to_numpy(), sample["weight"].to_numpy(float)))
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            scores = model.value.predict(batch["text"].tolist())
-            yield batch.drop(columns="text").assign(score=scores, predicted=(scores >= GOOD).astype("int32"))
+            yield pd.Series(model.value.predict(batch.tolist()), dtype="float64")
 
-    return run
+    return F.pandas_udf(run, "double")(text)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, to_learn: Column) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs(doc_id, text)``.
 
-    Learns from a sample of the rows of ``labels(doc_id, quality)`` for which ``to_learn`` (an
-    expression of ``doc_id``) holds. ``score`` is the probability of label 1 and ``predicted`` is 1 from 0.7 up.
-    Null and empty texts are scored as texts without words. Without labels all scores are 0.5. Repeated rows
-    are returned as they come; null ids are held out; further columns are ignored.
+    Learns from the ``labels`` for which ``to_learn`` (an expression of ``doc_id``) holds. ``score`` is the
+    probability of label 1, and ``predicted`` is 1 from 0.7 up. Repeated rows are returned as they come; null ids
+    are held out; further columns are ignored. No rows give no rows.
     """
-    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where(to_learn).where("quality in (0, 1)")
-    # About 3000 rows of either label, so the join never moves the documents.
-    chosen = F.broadcast(sample_per_label(known, "doc_id", "quality", SAMPLE))
-    sample = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text")).join(chosen, "doc_id").toPandas()
-    sample = sample.sort_values(["doc_id", "text"])
-    model = docs.sparkSession.sparkContext.broadcast(Model(sample["text"].tolist(), sample["quality"].to_numpy(), sample["weight"].to_numpy(float)))
-    rows = docs.select("doc_id", F.coalesce(~to_learn, F.lit(True)).alias("held_out"), "text")
-    return rows.mapInPandas(_predict(model), "doc_id long, held_out boolean, score double, predicted int")
+    held_out = ~F.coalesce(to_learn, F.lit(False))
+    rows = docs.select("doc_id", held_out.alias("held_out"), quality_of(F.col("text"), docs, labels.where(to_learn)).alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
