@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.storage import saved
+from rivulet.llm.storage import limit_batches, saved
 from rivulet.llm.words import SHINGLE_WORDS, chunks, mix, shingle_sets, shingles
 from rivulet.sources.tables import read_table
 
@@ -128,6 +128,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     nothing, and rows with null ids are left out. Repeated rows give one result.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     form = "item_id long, n_shingles int, shingles array<long>, probes array<long>"
     index = items.select("item_id", "text").where("item_id is not null").mapInPandas(_index(length), form)
     index = saved(index.dropDuplicates(["item_id"]), "benchmark-index")

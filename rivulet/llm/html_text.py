@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.storage import saved
+from rivulet.llm.storage import limit_batches, saved
 from rivulet.llm.urls import url_parts
 from rivulet.sources.tables import read_table
 
@@ -146,6 +146,7 @@ def extract_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Dat
     empty text. Pages without a host count as one site. Repeated rows are returned as they come, and count as
     pages; further columns are ignored.
     """
+    limit_batches(pages.sparkSession)
     rows = pages.select("page_id", "url", url_parts(F.col("url"))[0].alias("host"), "html")
     counts = rows.select("host", "html").mapInPandas(_list_subtrees, "host string, subtree long").groupBy("host", "subtree").count()
     templates = counts.where(F.col("count") >= template_pages).groupBy("host").agg(F.collect_list("subtree").alias("template"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.samples import sample_per_label
+from rivulet.llm.storage import limit_batches
 from rivulet.llm.words import chunks
 from rivulet.sources.tables import read_table
 
@@ -102,6 +103,7 @@ def language_of(text: Column, examples: DataFrame) -> Column:
 
     Texts that are null or have no letter are ``und`` with score 0, and so are all if there is nothing to learn from.
     """
+    limit_batches(examples.sparkSession)
     sample = sample_per_label(examples.select("doc_id", "text", "lang").where("text is not null"), "doc_id", "lang", SAMPLE)
     sample = sample.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").toPandas().sort_values(["doc_id", "text"])
     model = examples.sparkSession.sparkContext.broadcast(Model(sample["text"].tolist(), sample["lang"].tolist()))

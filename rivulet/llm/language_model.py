@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.storage import limit_batches
 from rivulet.llm.words import chunks, mix, word_hashes
 from rivulet.sources.tables import read_table
 
@@ -198,6 +199,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     the words' own frequencies give, ``score`` what the automaton gives, both as log10.
     Without training texts all tokens are unknown. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce("train", F.lit(False)).alias("train"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, ranges = size // PART_BYTES + 1, size * order // (6 * RANGE_ENTRIES) + 1

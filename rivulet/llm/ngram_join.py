@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
 from rivulet.llm.counters import summed_counters
-from rivulet.llm.storage import saved
-from rivulet.llm.words import SHINGLE_WORDS, chunks, shingle_sets
+from rivulet.llm.storage import limit_batches, saved
+from rivulet.llm.words import SHINGLE_WORDS, chunks, mix, shingle_sets
 from rivulet.sources.tables import read_table
 
 PERCENT = 75
@@ -33,6 +33,8 @@ PERCENT = 75
 COUNTERS = 1 << 18
 #: Rarest n-grams that one task groups, and documents in one prefix tree.
 KEYS_PER_GROUP, TREE_SETS = 200_000, 64
+#: Slots of the filter for documents that are compared at all.
+SLOTS = 1 << 22
 #: Comparisons that one task call holds.
 PAIRS_PER_GROUP = 1000
 
@@ -78,66 +80,67 @@ def _first_of_runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
 
 
-def _stars(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
-    """The rows' order by key and node with repeats left out, and a row for each node of a key beside its centre."""
+_STAR = np.dtype([("key", "<i8"), ("centre", "<i8"), ("node", "<i8"), ("place", "<i4")])
+_STAR_FORM = "key long, centre long, node long, place int"
+_KEYS_FORM = "grp long, keys binary, owners binary, places binary, classes binary, stars binary"
+
+
+def _stars(keys: np.ndarray, nodes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the first node of each key is, and a row for every node of a shared key beside the first, its centre."""
     order = np.lexsort((nodes, keys))
     keys, nodes = keys[order], nodes[order]
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])
     order, keys, nodes = order[new], keys[new], nodes[new]
     starts = _first_of_runs(keys)
     lengths = np.diff(np.append(starts, len(keys)))
-    centres, shared = np.repeat(starts, lengths), np.repeat(lengths > 1, lengths)
-    pick = np.flatnonzero(shared)
-    found = pd.DataFrame({"key": keys[pick].view(np.int64), "centre": nodes[centres[pick]], "node": nodes[pick], "size": sizes[order][pick], "place": places[order][pick]})
+    shared = np.flatnonzero(np.repeat(lengths > 1, lengths))
+    found = np.empty(len(shared), _STAR)
+    found["key"], found["node"], found["place"] = keys[shared].view(np.int64), nodes[shared], places[order[shared]]
+    found["centre"] = nodes[np.repeat(starts, lengths)[shared]]
     return order[starts], found
 
 
 def _rare_keys(length: int, percent: int, frequencies, groups: int):
-    """Rarest n-grams of every document, first joined into stars within the task, then one row of them per group."""
+    """Rarest n-grams of every document for the tasks that own them, each once per batch; those shared within the batch are joined here.
 
-    def flush(held: list) -> Iterator[pd.DataFrame]:
-        keys, nodes, sizes, places = (np.concatenate(x) for x in zip(*held))
-        firsts, found = _stars(keys, nodes, sizes, places)
-        group = (keys[firsts] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+    An owner sees 32 bits of a key. A rare coincidence only adds a pair to compare.
+    """
+
+    def flush(held: list) -> pd.DataFrame:
+        owners = np.repeat(np.arange(len(held)), [len(keys) for keys, *_ in held])
+        keys = np.concatenate([keys for keys, *_ in held])
+        places = np.concatenate([np.arange(size - len(keys), size, dtype=np.int32) for keys, size, _ in held])
+        classes = np.array([name for *_, name in held], np.int64)
+        firsts, found = _stars(keys, classes[owners], places)
+        keys, owners, places = keys[firsts], owners[firsts], places[firsts]
+        group = (keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
         cuts = np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
-        columns = keys[firsts], nodes[firsts], sizes[firsts], places[firsts]
-        rows = [(g, *(c[a:b].tobytes() for c in columns), None) for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        yield pd.DataFrame(rows, columns=["grp", "keys", "nodes", "sizes", "places", "stars"])
-        for at in range(0, len(found), KEYS_PER_GROUP):
-            part = found.iloc[at : at + KEYS_PER_GROUP]
-            yield pd.DataFrame({"grp": [-1], "keys": [None], "nodes": [None], "sizes": [None], "places": [None], "stars": [_pack(part)]})
+        rows = []
+        for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if b > a:
+                known, local = np.unique(owners[a:b], return_inverse=True)
+                rows.append((number, keys[a:b].astype(np.uint32).tobytes(), local.astype(np.uint32).tobytes(), places[a:b].tobytes(), classes[known].tobytes(), None))
+        for at in range(0, len(found), KEYS_PER_GROUP // 10):
+            rows.append((at // 10 % groups, None, None, None, None, found[at : at + KEYS_PER_GROUP // 10].tobytes()))
+        return pd.DataFrame(rows, columns=["grp", "keys", "owners", "places", "classes", "stars"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order, held, count = frequencies.value, [], 0
         for batch in batches:
             for found in shingle_sets(batch["text"].tolist(), length):
-                size = len(found)
-                if not size:
-                    continue
-                rare = size - -(-size * percent // 100) + 1
-                keys = in_order(found, order)[size - rare :]
-                held.append((keys, np.full(rare, _class_of(found), np.int64), np.full(rare, size, np.int32), np.arange(size - rare, size, dtype=np.int32)))
-                count += rare
-            if count > 10 * KEYS_PER_GROUP:
-                yield from flush(held)
+                if size := len(found):
+                    rare = size - -(-size * percent // 100) + 1
+                    held.append((in_order(found, order)[size - rare :], size, _class_of(found)))
+                    count += rare
+            if count > 5 * KEYS_PER_GROUP:
+                yield flush(held)
                 held, count = [], 0
         if held:
-            yield from flush(held)
+            yield flush(held)
 
     return run
 
 
-_STAR = np.dtype([("key", "<i8"), ("centre", "<i8"), ("node", "<i8"), ("size", "<i4"), ("place", "<i4")])
-_STAR_FORM = "key long, centre long, node long, size int, place int"
-
-
-def _pack(found: pd.DataFrame) -> bytes:
-    rows = np.empty(len(found), _STAR)
-    for name in _STAR.names:
-        rows[name] = found[name]
-    return rows.tobytes()
-
-
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for packed in batch["stars"]:
@@ -145,9 +148,15 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _join_group(group: pd.DataFrame) -> pd.DataFrame:
-    read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in group[name]])
-    _, found = _stars(read("keys", np.uint64), read("nodes", np.int64), read("sizes", np.int32), read("places", np.int32))
-    return pd.DataFrame({"stars": [_pack(found)] if len(found) else []})
+    """Join the keys that one task owns; what was joined before passes through."""
+    stars, asked = group["stars"].dropna().tolist(), group.dropna(subset=["keys"])
+    if len(asked):
+        read = lambda name, kind: [np.frombuffer(x, kind) for x in asked[name]]
+        nodes = np.concatenate([classes[owners] for classes, owners in zip(read("classes", np.int64), read("owners", np.uint32))])
+        keys = np.concatenate(read("keys", np.uint32)).astype(np.uint64) | np.uint64(int(group["grp"].iloc[0]) << 32)
+        _, found = _stars(keys, nodes, np.concatenate(read("places", np.int32)))
+        stars += [found.tobytes()] if len(found) else []
+    return pd.DataFrame({"stars": stars})
 
 
 def tree_overlaps(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> dict[int, int]:
@@ -187,10 +196,22 @@ def tree_overlaps(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> di
     return result
 
 
-def _ordered_sets(length: int, frequencies):
+def _slots(ids: np.ndarray) -> np.ndarray:
+    return (mix(ids.astype(np.int64).view(np.uint64)) & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _taken_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"slot": np.unique(_slots(batch["doc_id"].to_numpy()))})
+
+
+def _ordered_sets(length: int, frequencies, needed):
+    """The ordered sets of the documents that are to be compared, and of the few that share a slot with them."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"].tolist(), length))
+            texts = batch["text"][needed.value[_slots(batch["doc_id"].to_numpy())]].tolist()
+            sets = list(shingle_sets(texts, length))
             yield pd.DataFrame({"node": [_class_of(x) for x in sets], "ngrams": [in_order(x, frequencies.value).tobytes() for x in sets]})
 
     return run
@@ -234,51 +255,52 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     null component. Further columns are ignored. No rows give no rows.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     docs = docs.select("doc_id", "text")
     known = docs.where("doc_id is not null")
     profile = saved(docs.mapInPandas(_profile(length), "doc_id long, class long, size int"), "ngram-profile")
     frequencies = spark.sparkContext.broadcast(ngram_frequencies(known, length))
     keys = profile.agg(F.sum(F.col("size") * (100 - percent) / 100 + 1)).first()[0] or 0
     groups = int(keys // KEYS_PER_GROUP) + 1
-
-    binary = "keys binary, nodes binary, sizes binary, places binary, stars binary"
-    rare = saved(known.select("text").mapInPandas(_rare_keys(length, percent, frequencies, groups), f"grp long, {binary}"), "ngram-keys")
-    joined = rare.where("grp >= 0").drop("stars").groupBy("grp").applyInPandas(_join_group, "stars binary")
-    within = rare.where("grp < 0").select("stars")
-    stars = saved(within.unionByName(joined).mapInPandas(_unpack, _STAR_FORM), "ngram-stars")
-
-    firsts = profile.where("size > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    compared = stars.select(F.col("node").alias("class")).distinct()
-    needed = saved(firsts.join(compared, "class").select("doc_id", F.col("class").alias("node")), "ngram-compared")
-    texts = known.join(needed, "doc_id").select("text")
-    sets = saved(texts.mapInPandas(_ordered_sets(length, frequencies), "node long, ngrams binary"), "ngram-sets")
-
-    similar = f"least(x.size, y.size) * 100 >= greatest(x.size, y.size) * {percent}"
-    sizes = stars.select("node", "size").distinct()
-    pairs = stars.where("centre <> node").select("centre", "node").distinct()
-    pairs = pairs.alias("p").join(sizes.alias("x"), F.expr("p.centre = x.node")).join(sizes.alias("y"), F.expr("p.node = y.node")).where(similar)
-    links = saved(_links(pairs.select(F.col("p.centre").alias("a"), F.col("p.node").alias("b")), sets, percent), "ngram-links")
+    rare = known.select("text").mapInPandas(_rare_keys(length, percent, frequencies, groups), _KEYS_FORM)
+    stars = saved(rare.groupBy("grp").applyInPandas(_join_group, "stars binary").mapInPandas(_unpack, _STAR_FORM), "ngram-stars")
+
+    classes = profile.where("size > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
+    pairs = saved(stars.where("centre <> node").groupBy("centre", "node").count(), "ngram-stars-pairs")
+    ends = pairs.select("node").unionByName(pairs.select(F.col("centre").alias("node"))).distinct()
+    compared = saved(ends.join(classes, F.col("node") == F.col("class")).select("node", "doc_id", "size"), "ngram-compared")
+    needed = np.zeros(SLOTS, bool)
+    needed[compared.select("doc_id").mapInPandas(_taken_slots, "slot int").distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    sets = known.mapInPandas(_ordered_sets(length, frequencies, spark.sparkContext.broadcast(needed)), "node long, ngrams binary")
+    sets = saved(sets, "ngram-sets")
+
+    # First each class against the centre with which it shares most.
+    best = pairs.groupBy("node").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))
+    links = saved(_links(best.select(F.col("centre").alias("a"), F.col("node").alias("b")), sets, percent), "ngram-links")
     roots = saved(connected_components(links), "ngram-roots")
 
-    # What shares a rare n-gram and is still apart: all pairs of different components, as no centre stands for them.
-    members = stars.select("key", "node", "size", "place").distinct().join(roots, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = saved(members.join(apart.select("key"), "key"), "ngram-apart")
+    # What shares a rare n-gram and is still apart: pairs of different components, as no centre stands for them.
+    root = lambda end: roots.select(F.col("node").alias(end), F.col("component").alias(f"{end}_root"))
+    apart = pairs.join(root("centre"), "centre", "left").join(root("node"), "node", "left")
+    apart = apart.where(F.coalesce("centre_root", "centre") != F.coalesce("node_root", "node")).select("centre", "node")
+    keys = stars.join(saved(apart, "ngram-apart"), ["centre", "node"], "left_semi").select("key").distinct()
+    members = stars.join(saved(keys, "ngram-open-keys"), "key", "left_semi").select("key", "node", "place").distinct()
+    members = members.join(compared.select("node", "size"), "node").join(roots, "node", "left")
+    members = saved(members.withColumn("component", F.coalesce("component", "node")), "ngram-members")
     # Their rarest common n-gram, at least, leaves room for enough common ones before it.
-    reach = f"{similar} and (1 + least(x.place, y.place)) * {100 + percent} >= (x.size + y.size) * {percent}"
-    rest = members.alias("x").join(members.alias("y"), F.expr(f"x.key = y.key and x.component < y.component and {reach}"))
+    reach = f"(1 + least(x.place, y.place)) * {100 + percent} >= (x.size + y.size) * {percent}"
+    similar = f"least(x.size, y.size) * 100 >= greatest(x.size, y.size) * {percent}"
+    rest = members.alias("x").join(members.alias("y"), F.expr(f"x.key = y.key and x.component < y.component and {similar} and {reach}"))
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = saved(_links(rest, sets, percent), "ngram-more-links")
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
 
-    classes = firsts.join(roots, F.col("class") == F.col("node"), "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))
-    names = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = classes.join(names, "component").select("class", "component_id")
-    return profile.join(named, "class", "left").select(
-        "doc_id", F.col("size").cast("long").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
-    )
+    named = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))
+    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    found = profile.join(named.join(names, "component").select("class", "component_id"), "class", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return found.select("doc_id", F.col("size").cast("long").alias("n_shingles"), component.alias("component_id"))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

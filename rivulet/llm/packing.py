@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rivulet.llm.storage import saved
+from rivulet.llm.storage import limit_batches, saved
 from rivulet.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -152,6 +152,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, size: int = S
     ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names; only the driver reads it.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     ranks = spark.sparkContext.broadcast(read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
     form = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, part int, nth long"
     pieces = docs.select("doc_id", "text").mapInPandas(_pieces(ranks, size, with_ids), form)

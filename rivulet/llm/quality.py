@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.language_id import fold
 from rivulet.llm.samples import sample_per_label
+from rivulet.llm.storage import limit_batches
 from rivulet.llm.words import chunks, hash_runs, word_hashes
 from rivulet.sources.tables import read_table
 
@@ -137,6 +138,7 @@ def quality_of(text: Column, docs: DataFrame, labels: DataFrame) -> Column:
 
     Null and empty texts are scored as texts without words. Without labels all scores are 0.5.
     """
+    limit_batches(docs.sparkSession)
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
     # About 3000 rows of either label, so the join never moves the documents.
     chosen = F.broadcast(sample_per_label(known, "doc_id", "quality", SAMPLE))

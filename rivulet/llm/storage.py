@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.session import work_dir
 
 
+#: Rows that a Python worker gets at once. Texts are long, so the default of 10,000 could take gigabytes.
+BATCH_ROWS = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have this session pass at most ``BATCH_ROWS`` rows at a time to Python."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(name)) > BATCH_ROWS or int(spark.conf.get(name)) <= 0:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def own_folder(spark: SparkSession, name: str) -> str:
     """A new folder in shared storage for this run, removed when the session's JVM ends."""
     folder = work_dir(spark, name)
