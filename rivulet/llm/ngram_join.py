@@ -234,7 +234,6 @@ def _compare(percent: int):
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar enough. A much-compared ``a`` has many blocks of about ``TREE_SETS`` others."""
-    pairs = saved(pairs, "ngram-pairs")
     groups = pairs.count() // PAIRS_PER_GROUP + 1
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).alias("blocks"))
     placed = pairs.join(blocks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "blocks").alias("block"))
@@ -266,35 +265,42 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     stars = saved(rare.groupBy("grp").applyInPandas(_join_group, "stars binary").mapInPandas(_unpack, _STAR_FORM), "ngram-stars")
 
     classes = profile.where("size > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
-    pairs = saved(stars.where("centre <> node").groupBy("centre", "node").count(), "ngram-stars-pairs")
-    ends = pairs.select("node").unionByName(pairs.select(F.col("centre").alias("node"))).distinct()
-    compared = saved(ends.join(classes, F.col("node") == F.col("class")).select("node", "doc_id", "size"), "ngram-compared")
-    needed = np.zeros(SLOTS, bool)
-    needed[compared.select("doc_id").mapInPandas(_taken_slots, "slot int").distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    sets = known.mapInPandas(_ordered_sets(length, frequencies, spark.sparkContext.broadcast(needed)), "node long, ngrams binary")
-    sets = saved(sets, "ngram-sets")
+    nodes = stars.groupBy("node").agg(F.count("*").alias("shared")).join(classes.withColumnRenamed("class", "node"), "node")
+    nodes = saved(nodes.select("node", "size", "shared", "doc_id"), "ngram-nodes")
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        needed = np.zeros(SLOTS, bool)
+        slots = nodes.join(ends, "node", "left_semi").select("doc_id").mapInPandas(_taken_slots, "slot int").distinct()
+        needed[slots.toPandas()["slot"].to_numpy(np.int64)] = True
+        run = _ordered_sets(length, frequencies, spark.sparkContext.broadcast(needed))
+        return saved(known.mapInPandas(run, "node long, ngrams binary"), "ngram-sets")
+
+    # Similar sets differ little in size, and whichever ends its rare n-grams first shares enough of them to make up
+    # for what is left; neither shares more than it shares with all documents.
+    both, most = "(x.size + y.size)", "greatest(x.size, y.size)"
+    similar = f"""least(x.size, y.size) * 100 >= {most} * {percent}
+        and ceil({both} * {percent} / {100 + percent}) - ceil({most} * {percent} / 100) < least(x.shared, y.shared)"""
 
     # First each class against the centre with which it shares most.
-    best = pairs.groupBy("node").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))
-    links = saved(_links(best.select(F.col("centre").alias("a"), F.col("node").alias("b")), sets, percent), "ngram-links")
+    pairs = stars.where("centre <> node").groupBy("centre", "node").count().alias("p")
+    pairs = pairs.join(nodes.alias("x"), F.expr("p.centre = x.node")).join(nodes.alias("y"), F.expr("p.node = y.node")).where(similar)
+    best = pairs.groupBy("p.node").agg(F.max_by("p.centre", F.struct("p.count", "p.centre")).alias("centre"))
+    best = saved(best.select(F.col("centre").alias("a"), F.col("node").alias("b")), "ngram-best-pairs")
+    links = saved(_links(best, sets_of(best), percent), "ngram-links")
     roots = saved(connected_components(links), "ngram-roots")
 
-    # What shares a rare n-gram and is still apart: pairs of different components, as no centre stands for them.
-    root = lambda end: roots.select(F.col("node").alias(end), F.col("component").alias(f"{end}_root"))
-    apart = pairs.join(root("centre"), "centre", "left").join(root("node"), "node", "left")
-    apart = apart.where(F.coalesce("centre_root", "centre") != F.coalesce("node_root", "node")).select("centre", "node")
-    keys = stars.join(saved(apart, "ngram-apart"), ["centre", "node"], "left_semi").select("key").distinct()
-    members = stars.join(saved(keys, "ngram-open-keys"), "key", "left_semi").select("key", "node", "place").distinct()
-    members = members.join(compared.select("node", "size"), "node").join(roots, "node", "left")
-    members = saved(members.withColumn("component", F.coalesce("component", "node")), "ngram-members")
-    # Their rarest common n-gram, at least, leaves room for enough common ones before it.
-    reach = f"(1 + least(x.place, y.place)) * {100 + percent} >= (x.size + y.size) * {percent}"
-    similar = f"least(x.size, y.size) * 100 >= greatest(x.size, y.size) * {percent}"
+    # Then what shares a rare n-gram and is still in different components, as no centre stands for it. The rarest
+    # n-gram that two sets have in common, at least, leaves room for enough common ones before it.
+    placed = nodes.join(roots, "node", "left").select("node", "size", "shared", F.coalesce("component", "node").alias("component"))
+    members = stars.select("key", "node", "place").join(placed, "node")
+    reach = f"(1 + least(x.place, y.place)) * {100 + percent} >= {both} * {percent}"
     rest = members.alias("x").join(members.alias("y"), F.expr(f"x.key = y.key and x.component < y.component and {similar} and {reach}"))
-    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    more = saved(_links(rest, sets, percent), "ngram-more-links")
-    if not more.isEmpty():
-        roots = connected_components(links.unionByName(more))
+    rest = saved(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "ngram-other-pairs")
+    if not rest.isEmpty():
+        more = saved(_links(rest, sets_of(rest), percent), "ngram-other-links")
+        if not more.isEmpty():
+            roots = connected_components(links.unionByName(more))
 
     named = classes.join(roots, F.col("class") == F.col("node"), "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
