@@ -36,7 +36,7 @@ KEYS_PER_GROUP, TREE_SETS = 200_000, 64
 #: Slots of the filter for documents that are compared at all.
 SLOTS = 1 << 22
 #: Comparisons that one task call holds.
-PAIRS_PER_GROUP = 1000
+PAIRS_PER_GROUP = 500
 
 
 def _class_of(found: np.ndarray) -> int:
@@ -132,7 +132,7 @@ def _rare_keys(length: int, percent: int, frequencies, groups: int):
                     rare = size - -(-size * percent // 100) + 1
                     held.append((in_order(found, order)[size - rare :], size, _class_of(found)))
                     count += rare
-            if count > 5 * KEYS_PER_GROUP:
+            if count > 2 * KEYS_PER_GROUP:
                 yield flush(held)
                 held, count = [], 0
         if held:
