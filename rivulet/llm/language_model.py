@@ -14,6 +14,7 @@ walks its texts through just the states and arcs that they can reach.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -82,19 +83,37 @@ def _ranges(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.searchsorted(owner, np.arange(ranges + 1, dtype=np.uint64))
 
 
+def _shortened(keys: np.ndarray, length: int) -> bytes:
+    """Keys as they travel to the owner of their range: 48 more bits for words, 32 for longer n-grams, where a rare mix-up does no harm."""
+    if length == 1:
+        return keys.view(np.uint16).reshape(-1, 4)[:, :3].tobytes()
+    return (keys >> _ONE).astype(np.uint32).tobytes()
+
+
+def _restored(keys: bytes, length: int) -> np.ndarray:
+    if length > 1:
+        return np.frombuffer(keys, np.uint32).astype(np.uint64)
+    low, middle, high = np.frombuffer(keys, np.uint16).reshape(-1, 3).astype(np.uint64).T
+    return low | middle << np.uint64(16) | high << np.uint64(32)
+
+
 def _vocabulary(ranges: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            (marks,), place, _ = _ngrams(batch["text"].tolist(), 1)
-            keys, counts = _counted(marks[place > 0], np.ones(np.count_nonzero(place), bool))
-            cuts = _ranges(keys, ranges)
-            yield pd.DataFrame([(r, keys[a:b].tobytes(), int(counts[a:b].sum())) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a], columns=["owner", "keys", "tokens"])
+        held: list[str | None] = []
+        for batch in chain(batches, [None]):
+            held += batch["text"].tolist() if batch is not None else []
+            if held and (batch is None or sum(map(len, filter(None, held))) > PART_BYTES):
+                (marks,), place, _ = _ngrams(held, 1)
+                keys, counts = _counted(marks[place > 0], np.ones(np.count_nonzero(place), bool))
+                cuts = _ranges(keys, ranges)
+                yield pd.DataFrame([(r, _shortened(keys[a:b], 1), int(counts[a:b].sum())) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a], columns=["owner", "keys", "tokens"])
+                held = []
 
     return run
 
 
 def _distinct(group: pd.DataFrame) -> pd.DataFrame:
-    keys = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in group["keys"]]))
+    keys = np.unique(np.concatenate([_restored(x, 1) for x in group["keys"]]))
     return pd.DataFrame({"words": [len(keys)], "tokens": [int(group["tokens"].sum())]})
 
 
@@ -109,43 +128,41 @@ def _ask(order: int, ranges: int):
             used = keys != 0
             keys, counts = _counted(keys[used], trained[used])
             cuts = _ranges(keys, ranges)
-            rows += [(r, group["part"].iloc[0], length, keys[a:b].tobytes(), counts[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+            rows += [(r, group["part"].iloc[0], length, _shortened(keys[a:b], length), counts[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
         return pd.DataFrame(rows, columns=["owner", "part", "length", "keys", "counts"])
 
     return run
 
 
 def _answer(group: pd.DataFrame) -> pd.DataFrame:
-    """Totals over all parts, sent back to each part for the n-grams it asked for. What is not sent is not in the automaton."""
+    """Totals over all parts, sent back to each part in the order in which it asked. Of what is no arc, the total is 0."""
     rows = []
     for length, asked in group.groupby("length"):
-        each = [np.frombuffer(x, np.uint64) for x in asked["keys"]]
+        each = [_restored(x, length) for x in asked["keys"]]
         keys = np.concatenate(each)
         order = np.argsort(keys, kind="stable")
         ordered = keys[order]
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         sums = np.add.reduceat(np.concatenate([np.frombuffer(x, np.uint32) for x in asked["counts"]])[order].astype(np.int64), starts)
+        if length > 1:
+            sums[sums < LEAST_COUNT] = 0
         totals = np.empty(len(keys), np.int64)
         totals[order] = np.repeat(sums, np.diff(np.append(starts, len(keys))))
-        for part, own, total in zip(asked["part"], each, np.split(totals, np.cumsum([len(x) for x in each])[:-1])):
-            kept = total >= (1 if length == 1 else LEAST_COUNT)
-            if kept.any():
-                rows.append((part, length, own[kept].tobytes(), total[kept].tobytes()))
-    return pd.DataFrame(rows, columns=["part", "length", "keys", "totals"])
+        for part, total in zip(asked["part"], np.split(totals, np.cumsum([len(x) for x in each])[:-1])):
+            rows.append((part, length, group["owner"].iloc[0], total.tobytes()))
+    return pd.DataFrame(rows, columns=["part", "length", "owner", "totals"])
 
 
 class Automaton:
-    """States, arcs and failure arcs for the n-grams whose counts are given; all lookups are by n-gram hash."""
+    """States, arcs and failure arcs for the n-grams of a part, from the totals it was given; all lookups are by n-gram hash."""
 
-    def __init__(self, answers: pd.DataFrame, order: int, tokens: int, words: int, trust: float = TRUST):
+    def __init__(self, found: list[np.ndarray], answers: pd.DataFrame, tokens: int, words: int, trust: float = TRUST):
         self.trust, self.floor = trust, tokens + ADDED * (words + 1)
         self.counts = []
-        for length in range(1, order + 1):
-            own = answers[answers["length"] == length]
-            keys = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x, np.uint64) for x in own["keys"])])
+        for length, ngrams in enumerate(found, 1):
+            own = answers[answers["length"] == length].sort_values("owner")
             totals = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for x in own["totals"])])
-            by_key = np.argsort(keys)
-            self.counts.append((keys[by_key], totals[by_key]))
+            self.counts.append((np.unique(ngrams[ngrams != 0] & ~_ONE), totals))
 
     def count(self, ngrams: np.ndarray, length: int) -> np.ndarray:
         keys, totals = self.counts[length - 1]
@@ -179,8 +196,8 @@ class Automaton:
 
 def _score(order: int, tokens: int, words: int):
     def run(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        automaton = Automaton(answers, order, tokens, words)
         found, place, starts = _ngrams(group["text"].tolist(), order)
+        automaton = Automaton(found, answers, tokens, words)
         weights, own = automaton.walk(found, place)
         real = place > 0
         add = lambda values: np.add.reduceat(np.where(real, values, 0), starts)
@@ -209,7 +226,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     dealt = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
     asked = dealt.groupBy("part").applyInPandas(_ask(order, ranges), "owner long, part long, length int, keys binary, counts binary")
-    answers = asked.groupBy("owner").applyInPandas(_answer, "part long, length int, keys binary, totals binary")
+    answers = asked.groupBy("owner").applyInPandas(_answer, "part long, length int, owner long, totals binary")
     form = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     scored = dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(_score(order, tokens, words), form)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
