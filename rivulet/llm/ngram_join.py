@@ -282,12 +282,17 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     similar = f"""least(x.size, y.size) * 100 >= {most} * {percent}
         and ceil({both} * {percent} / {100 + percent}) - ceil({most} * {percent} / 100) < least(x.shared, y.shared)"""
 
-    # First each class against the centre with which it shares most.
+    # First each class against the centre with which it shares most, then against its other centres that this leaves apart.
     pairs = stars.where("centre <> node").groupBy("centre", "node").count().alias("p")
     pairs = pairs.join(nodes.alias("x"), F.expr("p.centre = x.node")).join(nodes.alias("y"), F.expr("p.node = y.node")).where(similar)
-    best = pairs.groupBy("p.node").agg(F.max_by("p.centre", F.struct("p.count", "p.centre")).alias("centre"))
-    best = saved(best.select(F.col("centre").alias("a"), F.col("node").alias("b")), "ngram-best-pairs")
-    links = saved(_links(best, sets_of(best), percent), "ngram-links")
+    pairs = saved(pairs.select(F.col("p.centre").alias("a"), F.col("p.node").alias("b"), "count"), "ngram-pairs")
+    sets = sets_of(pairs)
+    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
+    links = saved(_links(best, sets, percent), "ngram-links")
+    roots = saved(connected_components(links), "ngram-roots")
+    root = lambda end: roots.select(F.col("node").alias(end), F.col("component").alias(f"{end}_root"))
+    apart = pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where("coalesce(a_root, a) <> coalesce(b_root, b)")
+    links = saved(links.unionByName(_links(saved(apart.select("a", "b"), "ngram-apart"), sets, percent)), "ngram-links")
     roots = saved(connected_components(links), "ngram-roots")
 
     # Then what shares a rare n-gram and is still in different components, as no centre stands for it. The rarest

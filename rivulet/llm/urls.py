@@ -115,7 +115,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     limit = -np.inf
     if all(counts.any() for counts in per_step.values()):
         shares = {verdict: np.cumsum(counts) / counts.sum() for verdict, counts in per_step.items()}
-        limit = (int(np.argmax(shares["block"] - shares["allow"])) + 1) / (STEPS - 1) * 2 * RANGE - RANGE
+        apart = shares["block"] - shares["allow"]
+        best = np.flatnonzero(apart == apart.max())  # the middle of the steps that part them equally well
+        limit = (int(best[len(best) // 2]) + 1) / (STEPS - 1) * 2 * RANGE - RANGE
     modelled = F.when(F.col("difference") >= float(limit), "allow").otherwise("block")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("says", modelled).alias("verdict"), "difference")
 
