@@ -49,15 +49,17 @@ def _order_number(df: DataFrame, name: str) -> Column:
 def bucket_width(df: DataFrame, order_col: str, target_rows: int = TARGET_BUCKET_ROWS) -> int:
     """Width of the first order column that holds about ``target_rows`` rows.
 
+    The width follows the middle 98% of the rows, so a few values far off, such
+    as times from a wrong clock, don't stretch it until all others share a bucket.
     One aggregate over a single pruned column; only a single row of
     statistics reaches the driver.
     """
     num = _order_number(df, order_col)
-    row = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi"), F.count(num).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    row = df.agg(F.percentile_approx(num, [0.01, 0.99], 10_000).alias("ends"), F.count(num).alias("n")).first()
+    if row is None or row["n"] == 0 or row["ends"] is None:
         return 1
-    span = row["hi"] - row["lo"] + 1
-    buckets = max(1, math.ceil(row["n"] / target_rows))
+    span = row["ends"][1] - row["ends"][0] + 1
+    buckets = max(1, math.ceil(0.98 * row["n"] / target_rows))
     return max(1, math.ceil(span / buckets))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.functions import udtf
 from rivulet.functions.text import SPACE, WHITESPACE, explode_lower_words, explode_tokens, split_keep_inner
 from rivulet.operators.changelog import retract_changelog, upsert_changelog
 from rivulet.operators.ordered import bucket_width, global_rank, row_number
-from rivulet.operators.routing import POISON_NULL_PREFIX, poison_reason, split_good_bad
+from rivulet.operators.routing import POISON_NULL_PREFIX, fail_on, poison_reason
 from rivulet.operators.time_windows import slide
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table, stream_table
@@ -178,32 +178,27 @@ def upsert_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def validate_poison_lines(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
     """Bad lines (null, ``null`` prefix, equal to ``error``) with their reason.
 
-    In strict mode the returned frame raises an error naming the rule as soon
-    as a bad line is evaluated; in quarantine mode it lists the bad lines.
+    In strict mode any bad line fails the job before it returns. In quarantine mode good and bad
+    lines are written to tables of their own, and the bad ones are returned.
     """
-    lines = read_table(spark, folder, "text_lines")
-    good, bad = split_good_bad(lines, poison_reason("line"), mode)
-    if mode == "strict":
-        return good.select("line_id", "line", F.lit(None).cast("string").alias("reason")).filter(F.lit(False))
-    return bad.select("line_id", "line", "reason")
+    _, quarantine = validate_lines_job(read_table(spark, folder, "text_lines"), work_dir(spark, "checked-lines"), mode)
+    return quarantine.select("line_id", "line", "reason")
 
 
-def validate_lines_job(spark: SparkSession, folder: str, out_dir: str, mode: str = "quarantine") -> tuple[DataFrame, DataFrame]:
-    """Write good lines to ``out_dir/main`` and bad ones to ``out_dir/quarantine`` in one pass."""
-    lines = read_table(spark, folder, "text_lines")
-    tagged = lines.withColumn("reason", poison_reason("line"))
+def validate_lines_job(lines: DataFrame, out_dir: str, mode: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Write good lines to ``out_dir/output=main`` and bad ones to ``out_dir/output=quarantine`` in one pass; return both.
+
+    Either may be empty. In strict mode a bad line fails the write with the rule that it breaks.
+    """
+    reason = poison_reason("line")
     if mode == "strict":
-        tagged = tagged.withColumn(
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("poison line rule: "), F.col("reason")))).otherwise(
-                F.col("reason")
-            ),
-        )
-    tagged = tagged.withColumn("output", F.when(F.col("reason").isNull(), "main").otherwise("quarantine"))
+        lines = lines.filter(fail_on(reason, "poison line"))
+    elif mode != "quarantine":
+        raise ValueError("mode must be 'strict' or 'quarantine'")
+    tagged = lines.withColumn("reason", reason).withColumn("output", F.when(F.col("reason").isNull(), "main").otherwise("quarantine"))
     tagged.write.mode("errorifexists").partitionBy("output").parquet(out_dir)
-    main = spark.read.parquet(f"{out_dir}/output=main").drop("reason")
-    quarantine = spark.read.parquet(f"{out_dir}/output=quarantine") if mode == "quarantine" else None
-    return main, quarantine
+    written = lines.sparkSession.read.schema(tagged.schema).parquet(out_dir)
+    return written.where("output = 'main'").drop("reason", "output"), written.where("output = 'quarantine'").drop("output")
 
 
 # --------------------------------------------------------------- stream jobs

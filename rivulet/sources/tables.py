@@ -1,8 +1,8 @@
 """Parquet tables of a data folder, read as a bounded table or as a stream.
 
-Each table is one Parquet file ``<folder>/<name>.parquet``. A stream over it
-uses Spark's file source with the table's declared schema and a glob filter
-on the file name; the file source records which files it has delivered in
+Each table is ``<folder>/<name>.parquet``, one Parquet file or a folder of part
+files. A stream over it uses Spark's file source with the table's declared schema;
+the file source records which files it has delivered in
 the checkpoint, so a restarted query does not deliver them again.
 """
 
@@ -23,10 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded, replayable read of one table's files with the table's declared schema."""
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern, the path matches a single file as well as a folder of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, file_format: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:

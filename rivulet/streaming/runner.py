@@ -23,18 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "_batch"
-DEFAULT_TIMEOUT_S = 600
 
 
-def finish(query: StreamingQuery, timeout_s: float, until_done: bool) -> StreamingQuery:
-    """Wait for a started query: drain it (timed trigger) or let it end (available-now), then raise its error."""
+def finish(query: StreamingQuery, timeout_s: float | None = None, until_done: bool = False) -> StreamingQuery:
+    """Wait for a started query: drain it (timed trigger) or let it end (available-now), then raise its error.
+
+    A query may take as long as it needs unless ``timeout_s`` is given.
+    """
     if until_done:
         query.processAllAvailable()
         query.stop()
-    else:
-        if not query.awaitTermination(timeout_s):
-            query.stop()
-            raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
+    elif timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
     return query
@@ -66,7 +69,7 @@ def run_append(
     file_format: str = "parquet",
     processing_time: str | None = None,
     partition_by: Sequence[str] = (),
-    timeout_s: float = DEFAULT_TIMEOUT_S,
+    timeout_s: float | None = None,
     options: dict | None = None,
 ) -> str:
     """Run an append-mode query over everything available; return the output folder."""
@@ -103,7 +106,7 @@ def run_changes(
     checkpoint: str,
     output_mode: str = "update",
     processing_time: str | None = None,
-    timeout_s: float = DEFAULT_TIMEOUT_S,
+    timeout_s: float | None = None,
 ) -> str:
     """Run an update-mode query over everything available; return the change folder."""
     query = start_changes(stream, out_dir, checkpoint, output_mode, processing_time)

@@ -161,5 +161,5 @@ def running_count_by_batch(
 
     writer = stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(per_batch)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    runner.finish(writer.start(), runner.DEFAULT_TIMEOUT_S, until_done=processing_time is not None)
+    runner.finish(writer.start(), until_done=processing_time is not None)
     return out_dir

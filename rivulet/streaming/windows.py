@@ -41,7 +41,7 @@ def event_window_counts_until_end(
     delay_s: float,
     keys: Sequence[str],
     base: str,
-    timeout_s: float = runner.DEFAULT_TIMEOUT_S,
+    timeout_s: float | None = None,
 ) -> DataFrame:
     """Rows per key and tumbling event-time window, run by Spark's streaming engine to the end of input."""
     keys = list(keys)
