@@ -290,10 +290,14 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
     links = saved(_links(best, sets, percent), "ngram-links")
     roots = saved(connected_components(links), "ngram-roots")
-    root = lambda end: roots.select(F.col("node").alias(end), F.col("component").alias(f"{end}_root"))
-    apart = pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where("coalesce(a_root, a) <> coalesce(b_root, b)")
-    links = saved(links.unionByName(_links(saved(apart.select("a", "b"), "ngram-apart"), sets, percent)), "ngram-links")
-    roots = saved(connected_components(links), "ngram-roots")
+    for one_each in (True, False):  # between two components one comparison mostly settles it
+        root = lambda end: roots.select(F.col("node").alias(end), F.col("component").alias(f"{end}_root"))
+        apart = pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
+        apart = apart.withColumns({"p": F.coalesce("a_root", "a"), "q": F.coalesce("b_root", "b")}).where("p <> q")
+        if one_each:
+            apart = apart.groupBy(F.least("p", "q"), F.greatest("p", "q")).agg(F.max_by(F.struct("a", "b"), F.struct("count", "a", "b")).alias("pair")).select("pair.*")
+        links = saved(links.unionByName(_links(saved(apart.select("a", "b"), "ngram-apart"), sets, percent)), "ngram-links")
+        roots = saved(connected_components(links), "ngram-roots")
 
     # Then what shares a rare n-gram and is still in different components, as no centre stands for it. The rarest
     # n-gram that two sets have in common, at least, leaves room for enough common ones before it.
