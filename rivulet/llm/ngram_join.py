@@ -10,7 +10,8 @@ it can't reach the similarity.
 The job keeps every link that matters to the components without writing all
 pairs of a group of copies. Equal sets are one class. Within the classes that
 share an n-gram, each is first compared with one centre; only classes that
-are still in different components are compared with each other.
+are still in different components are compared with each other. Small bitmaps
+of the sets tell beforehand which pairs can't be similar, so most sets never move.
 """
 
 from __future__ import annotations
@@ -47,6 +48,20 @@ def _class_of(found: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(odd ^ (odd >> np.uint64(29))) ^ np.add.reduce(found * (found | np.uint64(1)))) >> 1
 
 
+def bitmap_of(found: np.ndarray) -> bytes:
+    """A set's n-grams as marks in two to four slots for each."""
+    marks = np.zeros(64 << max(0, (len(found) - 1) >> 5).bit_length(), bool)
+    marks[(found & np.uint64(len(marks) - 1)).astype(np.int64)] = True
+    return np.packbits(marks).tobytes()
+
+
+def most_shared(a: bytes, a_size: int, b: bytes, b_size: int) -> int:
+    """The size that the intersection of two sets can't exceed: each mark that only one has is an n-gram that the other lacks."""
+    slots = min(len(a), len(b)) // 8
+    x, y = (np.bitwise_or.reduce(np.frombuffer(marks, np.uint64).reshape(-1, slots)) for marks in (a, b))
+    return min(a_size - int(np.bitwise_count(x & ~y).sum()), b_size - int(np.bitwise_count(y & ~x).sum()))
+
+
 def _counter(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(46)).astype(np.int64)
 
@@ -55,11 +70,19 @@ def _profile(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"].tolist(), length))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "class": [_class_of(x) for x in sets], "size": [len(x) for x in sets]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "class": [_class_of(x) for x in sets], "size": [len(x) for x in sets], "bitmap": [bitmap_of(x) for x in sets]})
 
     return run
 
 
+def _may_be_similar(percent: int):
+    def run(a: pd.Series, a_size: pd.Series, b: pd.Series, b_size: pd.Series) -> pd.Series:
+        most = np.array([most_shared(*pair) for pair in zip(a, a_size, b, b_size)], np.int64)
+        return pd.Series(most * (100 + percent) >= percent * (a_size + b_size).to_numpy(np.int64))
+
+    return F.pandas_udf(run, "boolean")
+
+
 def ngram_frequencies(docs: DataFrame, length: int = SHINGLE_WORDS) -> np.ndarray:
     """How many documents hold the n-grams of each of ``COUNTERS`` hash classes; a table of fixed size."""
 
@@ -257,16 +280,16 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     limit_batches(spark)
     docs = docs.select("doc_id", "text")
     known = docs.where("doc_id is not null")
-    profile = saved(docs.mapInPandas(_profile(length), "doc_id long, class long, size int"), "ngram-profile")
+    profile = saved(docs.mapInPandas(_profile(length), "doc_id long, class long, size int, bitmap binary"), "ngram-profile")
     frequencies = spark.sparkContext.broadcast(ngram_frequencies(known, length))
     keys = profile.agg(F.sum(F.col("size") * (100 - percent) / 100 + 1)).first()[0] or 0
     groups = int(keys // KEYS_PER_GROUP) + 1
     rare = known.select("text").mapInPandas(_rare_keys(length, percent, frequencies, groups), _KEYS_FORM)
     stars = saved(rare.groupBy("grp").applyInPandas(_join_group, "stars binary").mapInPandas(_unpack, _STAR_FORM), "ngram-stars")
 
-    classes = profile.where("size > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
+    classes = profile.where("size > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap"))
     nodes = stars.groupBy("node").agg(F.count("*").alias("shared")).join(classes.withColumnRenamed("class", "node"), "node")
-    nodes = saved(nodes.select("node", "size", "shared", "doc_id"), "ngram-nodes")
+    nodes = saved(nodes.select("node", "size", "shared", "doc_id", "bitmap"), "ngram-nodes")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -276,6 +299,11 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
         run = _ordered_sets(length, frequencies, spark.sparkContext.broadcast(needed))
         return saved(known.mapInPandas(run, "node long, ngrams binary"), "ngram-sets")
 
+    def plausible(pairs: DataFrame) -> DataFrame:
+        end = lambda name: nodes.select(F.col("node").alias(name), F.col("bitmap").alias(f"{name}_bitmap"), F.col("size").alias(f"{name}_size"))
+        fits = _may_be_similar(percent)("a_bitmap", "a_size", "b_bitmap", "b_size")
+        return pairs.join(end("a"), "a").join(end("b"), "b").where(fits).select(pairs.columns)
+
     # Similar sets differ little in size, and whichever ends its rare n-grams first shares enough of them to make up
     # for what is left; neither shares more than it shares with all documents.
     both, most = "(x.size + y.size)", "greatest(x.size, y.size)"
@@ -285,7 +313,7 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     # First each class against the centre with which it shares most, then against its other centres that this leaves apart.
     pairs = stars.where("centre <> node").groupBy("centre", "node").count().alias("p")
     pairs = pairs.join(nodes.alias("x"), F.expr("p.centre = x.node")).join(nodes.alias("y"), F.expr("p.node = y.node")).where(similar)
-    pairs = saved(pairs.select(F.col("p.centre").alias("a"), F.col("p.node").alias("b"), "count"), "ngram-pairs")
+    pairs = saved(plausible(pairs.select(F.col("p.centre").alias("a"), F.col("p.node").alias("b"), "count")), "ngram-pairs")
     sets = sets_of(pairs)
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
     links = saved(_links(best, sets, percent), "ngram-links")
@@ -305,7 +333,7 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     members = stars.select("key", "node", "place").join(placed, "node")
     reach = f"(1 + least(x.place, y.place)) * {100 + percent} >= {both} * {percent}"
     rest = members.alias("x").join(members.alias("y"), F.expr(f"x.key = y.key and x.component < y.component and {similar} and {reach}"))
-    rest = saved(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "ngram-other-pairs")
+    rest = saved(plausible(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()), "ngram-other-pairs")
     if not rest.isEmpty():
         more = saved(_links(rest, sets_of(rest), percent), "ngram-other-links")
         if not more.isEmpty():

@@ -72,6 +72,18 @@ def test_tree_overlaps_equal_set_intersections():
         assert ngram_join.tree_overlaps(probe, sets, 75) == expected
 
 
+def test_bitmaps_never_hide_a_shared_ngram():
+    made = np.random.default_rng(5)
+    pool = made.integers(0, 2**63, 3000, dtype=np.uint64)
+    for size in (1, 32, 33, 400, 2000):
+        for other in (1, 40, 500, 2900):
+            a, b = made.choice(pool, size, replace=False), made.choice(pool, other, replace=False)
+            most = ngram_join.most_shared(ngram_join.bitmap_of(a), size, ngram_join.bitmap_of(b), other)
+            assert len(np.intersect1d(a, b)) <= most <= min(size, other)
+    apart = [ngram_join.bitmap_of(x) for x in (pool[:400], pool[400:800])]
+    assert ngram_join.most_shared(apart[0], 400, apart[1], 400) < 300
+
+
 def test_contained_items_equal_brute_force(spark):
     items = [(i, " ".join(words(1000 + i, 12 + 3 * i))) for i in range(12)] + [(50, None), (51, "too short"), (None, "a b c d e f")]
     docs = [(i, " ".join(words(i, 700) + (items[i % 12][1].upper().split() if i % 3 else items[i % 12][1].split()[:8]) + words(i + 500, 700))) for i in range(40)]
