@@ -135,8 +135,9 @@ def sessions(
         "_start", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap)), F.col("_t"))
     )
     # The second scan reads its input twice; start it from a written copy.
-    starts = materialize(starts)
-    assigned = running(starts, {"_sess": ("max", "_start")}, ["_t"], keys, inclusive=True, width=width)
+    # Of rows with equal times the one that starts a session comes first, so the others join it.
+    starts = materialize(starts.withColumn("_joins", F.col("_start").isNull()))
+    assigned = running(starts, {"_sess": ("max", "_start")}, ["_t", "_joins"], keys, inclusive=True, width=width)
     grouped = assigned.groupBy(*keys, "_sess").agg(F.max("_t").alias("_last"), *[_agg(k, c).alias(n) for n, (k, c) in specs.items()])
     return grouped.select(
         *keys,
