@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.streaming import runner
@@ -42,8 +42,12 @@ def event_window_counts_until_end(
     keys: Sequence[str],
     base: str,
     timeout_s: float | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """Rows per key and tumbling event-time window, run by Spark's streaming engine to the end of input."""
+    """Rows per key and tumbling event-time window, run by Spark's streaming engine to the end of input.
+
+    With ``keep``, a condition on ``rows``, only windows that meet it are written as they close.
+    """
     keys = list(keys)
     control_dir = f"{base}/control"
     marked_schema = stream.withColumn(END_MARKER, F.lit(False)).schema
@@ -57,6 +61,7 @@ def event_window_counts_until_end(
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(*keys, END_MARKER, F.col("_w.start").alias("window_start"), "rows")
     )
+    counts = counts if keep is None else counts.where(keep)
     out, checkpoint = f"{base}/out", f"{base}/checkpoint"
     runner.run_append(counts, out, checkpoint, timeout_s=timeout_s)
     # Two markers: the first moves the watermark, the next batch emits the windows it closed.

@@ -1,11 +1,13 @@
-"""Tables of several files, strict validation, far-off times and large numbers, on rows built here."""
+"""Tables of several files, strict validation, far-off times, tied rows, dense rules and large numbers, on rows built here."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators.enrich import range_lookup
 from rivulet.operators.ordered import BUCKET, with_bucket
+from rivulet.operators.time_windows import sessions
 from rivulet.operators.user import running_reduce
-from rivulet.plans import words
+from rivulet.plans import messages, words
 from rivulet.sources.tables import read_table
 
 
@@ -44,3 +46,23 @@ def test_reduce_by_function_keeps_all_digits(spark, monkeypatch):
     rows = spark.range(100).select(F.col("id").alias("seq"), F.lit(1).alias("key"), F.when(F.col("id") == 0, 2**53).otherwise(1).cast("long").alias("val"))
     found = running_reduce(rows, "val", lambda a, b: a + b, ["seq"], ["key"]).collect()
     assert {row["seq"]: row["reduced"] for row in found} == {i: 2**53 + i for i in range(100)}
+
+
+def test_rows_tied_at_a_session_start_stay_together(spark):
+    rows = spark.range(4000).select(F.timestamp_seconds((F.col("id") % 40) * 100).alias("at"), F.lit(1).alias("n")).repartition(7)
+    found = sessions(rows, "at", 10, {"total": ("sum", "n")}).collect()
+    assert sorted(row["total"] for row in found) == [100] * 40
+
+
+def test_dense_small_rule_table_is_broadcast(spark):
+    rules = spark.range(60).selectExpr("id * 1000 as start_num", "id * 1000 + 499 as end_num", "id as region")
+    asked = spark.range(0, 60_000, 250).withColumnRenamed("id", "num")
+    found = range_lookup(asked, "num", rules, {"region": "region"})
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in found.collect()} == {(n, n // 1000 if n % 1000 < 500 else None) for n in range(0, 60_000, 250)}
+
+
+def test_topic_source_needs_its_settings(spark, sf_small):
+    for missing in ({"topics": ()}, {"brokers": ""}, {"group_id": ""}):
+        with pytest.raises(ValueError, match="topic source needs"):
+            messages.topic_lines_source(spark, sf_small, **missing)
