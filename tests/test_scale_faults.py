@@ -8,7 +8,8 @@ from rivulet.operators.ordered import BUCKET, with_bucket
 from rivulet.operators.time_windows import sessions
 from rivulet.operators.user import running_reduce
 from rivulet.plans import messages, words
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, stream_table
+from rivulet.streaming import runner
 
 
 @pytest.fixture()
@@ -66,3 +67,38 @@ def test_topic_source_needs_its_settings(spark, sf_small):
     for missing in ({"topics": ()}, {"brokers": ""}, {"group_id": ""}):
         with pytest.raises(ValueError, match="topic source needs"):
             messages.topic_lines_source(spark, sf_small, **missing)
+
+
+def _word_counts(spark, base):
+    return runner.latest_per_key(spark, f"{base}/changes", ["word"])
+
+
+RESTARTED = {
+    "text_lines": ("line_id % 2 = 0", words.resumable_word_count_job, _word_counts, words.resumable_word_count),
+    "bus_messages": ("ts < timestamp '2026-03-02 12:00:00'", messages.users_cdc_upsert_job, messages.users_cdc_table, messages.users_cdc_upsert),
+}
+
+
+@pytest.mark.parametrize("table", RESTARTED)
+def test_restarted_job_equals_one_run(spark, sf_small, scratch_dir, monkeypatch, table):
+    """The job breaks off after it wrote its first batch, starts again, and starts once more when further rows have come."""
+    first, job, result, one_run = RESTARTED[table]
+    rows, base = read_table(spark, sf_small, table), f"{scratch_dir}/job"
+    early = F.coalesce(F.expr(first), F.lit(True))
+    rows.where(early).write.parquet(f"{scratch_dir}/{table}.parquet")
+
+    def write_and_break(*args):
+        write(*args)
+        raise RuntimeError("lost after the write")
+
+    write = runner.write_batch_changes
+    monkeypatch.setattr(runner, "write_batch_changes", write_and_break)
+    with pytest.raises(Exception, match="lost after the write"):
+        job(stream_table(spark, scratch_dir, table), base)
+    monkeypatch.setattr(runner, "write_batch_changes", write)
+    job(stream_table(spark, scratch_dir, table), base)
+    before = sorted(result(spark, base).collect(), key=str)
+    rows.where(~early).write.mode("append").parquet(f"{scratch_dir}/{table}.parquet")
+    job(stream_table(spark, scratch_dir, table), base)
+    after = sorted(result(spark, base).collect(), key=str)
+    assert before != after and after == sorted(one_run(spark, sf_small).collect(), key=str)
