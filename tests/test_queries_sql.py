@@ -98,6 +98,13 @@ def test_matches_sql(spark, connections, scale, job, sql):
     assert_same(job(spark, folder), con, sql, ordered=job in ORDERED, json_cols=JSON_COLUMNS)
 
 
+def test_counter_table_holds_every_value_once(spark, connections):
+    folder, con = connections["sf0.001"]
+    stored = messages.counter_total_exactly_once(spark, folder)
+    assert stored.where("insert_time is null").isEmpty()
+    assert_same(stored.select("value"), con, messages.COUNTER_VALUES_SQL)
+
+
 def test_every_table_is_read_from_the_folder(spark, sf_small, sf_mid):
     # The same job over two scales must see different data: nothing is baked in.
     small = keyed.map_double_values(spark, sf_small).count()
