@@ -126,7 +126,7 @@ def _stars(keys: np.ndarray, nodes: np.ndarray, places: np.ndarray) -> tuple[np.
 def _rare_keys(length: int, percent: int, frequencies, groups: int):
     """Rarest n-grams of every document for the tasks that own them, each once per batch; those shared within the batch are joined here.
 
-    An owner sees 32 bits of a key. A rare coincidence only adds a pair to compare.
+    A key is named by its task and 32 of its bits, here and there alike. A rare coincidence only adds a pair to compare.
     """
 
     def flush(held: list) -> pd.DataFrame:
@@ -134,10 +134,10 @@ def _rare_keys(length: int, percent: int, frequencies, groups: int):
         keys = np.concatenate([keys for keys, *_ in held])
         places = np.concatenate([np.arange(size - len(keys), size, dtype=np.int32) for keys, size, _ in held])
         classes = np.array([name for *_, name in held], np.int64)
+        keys = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32) << np.uint64(32)) | (keys & np.uint64(2**32 - 1))
         firsts, found = _stars(keys, classes[owners], places)
         keys, owners, places = keys[firsts], owners[firsts], places[firsts]
-        group = (keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
-        cuts = np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
+        cuts = np.searchsorted(keys >> np.uint64(32), np.arange(groups + 1, dtype=np.uint64))
         rows = []
         for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             if b > a:
@@ -329,9 +329,11 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
 
     # Then what shares a rare n-gram and is still in different components, as no centre stands for it. The rarest
     # n-gram that two sets have in common, at least, leaves room for enough common ones before it.
-    placed = nodes.join(roots, "node", "left").select("node", "size", "shared", F.coalesce("component", "node").alias("component"))
-    members = stars.select("key", "node", "place").join(placed, "node")
     reach = f"(1 + least(x.place, y.place)) * {100 + percent} >= {both} * {percent}"
+    component = F.coalesce("component", "node").alias("component")
+    members = stars.select("key", "node", "place").join(nodes.join(roots, "node", "left").select("node", "size", "shared", component), "node")
+    unsettled = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    members = saved(members.join(unsettled, "key").dropDuplicates(["key", "node"]), "ngram-unsettled")
     rest = members.alias("x").join(members.alias("y"), F.expr(f"x.key = y.key and x.component < y.component and {similar} and {reach}"))
     rest = saved(plausible(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()), "ngram-other-pairs")
     if not rest.isEmpty():

@@ -64,6 +64,21 @@ def test_ngram_components_equal_brute_force(spark, near_copies):
     assert found == {i: (len(sets[i]), find(i)) for i in sets}
 
 
+def test_copies_in_other_tasks_are_found_behind_a_shared_passage(spark):
+    """All rare n-grams of the copies are those of a passage that other texts beside the first copy hold too."""
+    here, there, expected = [], [], {}
+    for group in range(8):
+        at, passage = 100 * group, words(2000 + group, 60)
+        common = [words(2100 + at + i, 100) for i in range(5)]  # frequent, as ten long texts hold them all
+        here += [(at + i, " ".join([*passage, f"first{i}", *common[i]])) for i in range(5)]
+        here += [(at + i, " ".join(sum(common, []) + words(3000 + at + i, 1500))) for i in range(10, 20)]
+        there.append((at + 6, " ".join([*passage, "second", *common[4]])))
+        expected[at + 6] = at + 4
+    docs = spark.createDataFrame(here, DOCS).coalesce(1).union(spark.createDataFrame(there, DOCS).repartition(2))
+    found = {row["doc_id"]: row["component_id"] for row in ngram_join.ngram_components(docs).collect()}
+    assert found == {i: expected.get(i, i) for i, _ in here + there}
+
+
 def test_tree_overlaps_equal_set_intersections():
     made = random.Random(3)
     sets = [np.array(sorted(made.sample(range(60), made.randint(1, 50))), np.uint64) for _ in range(50)]
