@@ -30,8 +30,6 @@ ORDER = 2
 TRUST = 0.4
 #: Added to the count of each word, known or not.
 ADDED = 0.1
-#: Longer n-grams seen only once are no arcs of the automaton.
-LEAST_COUNT = 2
 PART_BYTES, RANGE_ENTRIES = 8 << 20, 2_000_000
 
 _START, _END = np.array([0x1D872B41A3C95E07, 0x6A09E667F3BCC909], np.uint64)
@@ -97,6 +95,15 @@ def _restored(keys: bytes, length: int) -> np.ndarray:
     return low | middle << np.uint64(16) | high << np.uint64(32)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones and so on: counts are mostly small, so what is left compresses to nothing."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _vocabulary(ranges: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[str | None] = []
@@ -128,14 +135,14 @@ def _ask(order: int, ranges: int):
             used = keys != 0
             keys, counts = _counted(keys[used], trained[used])
             cuts = _ranges(keys, ranges)
-            rows += [(r, group["part"].iloc[0], length, _shortened(keys[a:b], length), counts[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+            rows += [(r, group["part"].iloc[0], length, _shortened(keys[a:b], length), _packed(counts[a:b])) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
         return pd.DataFrame(rows, columns=["owner", "part", "length", "keys", "counts"])
 
     return run
 
 
 def _answer(group: pd.DataFrame) -> pd.DataFrame:
-    """Totals over all parts, sent back to each part in the order in which it asked. Of what is no arc, the total is 0."""
+    """Totals over all parts, sent back to each part in the order in which it asked."""
     rows = []
     for length, asked in group.groupby("length"):
         each = [_restored(x, length) for x in asked["keys"]]
@@ -143,13 +150,11 @@ def _answer(group: pd.DataFrame) -> pd.DataFrame:
         order = np.argsort(keys, kind="stable")
         ordered = keys[order]
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        sums = np.add.reduceat(np.concatenate([np.frombuffer(x, np.uint32) for x in asked["counts"]])[order].astype(np.int64), starts)
-        if length > 1:
-            sums[sums < LEAST_COUNT] = 0
+        sums = np.add.reduceat(np.concatenate([_unpacked(x, np.uint32) for x in asked["counts"]])[order].astype(np.int64), starts)
         totals = np.empty(len(keys), np.int64)
         totals[order] = np.repeat(sums, np.diff(np.append(starts, len(keys))))
         for part, total in zip(asked["part"], np.split(totals, np.cumsum([len(x) for x in each])[:-1])):
-            rows.append((part, length, group["owner"].iloc[0], total.tobytes()))
+            rows.append((part, length, group["owner"].iloc[0], _packed(total)))
     return pd.DataFrame(rows, columns=["part", "length", "owner", "totals"])
 
 
@@ -161,7 +166,7 @@ class Automaton:
         self.counts = []
         for length, ngrams in enumerate(found, 1):
             own = answers[answers["length"] == length].sort_values("owner")
-            totals = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for x in own["totals"])])
+            totals = np.concatenate([np.zeros(0, np.int64), *(_unpacked(x, np.int64) for x in own["totals"])])
             self.counts.append((np.unique(ngrams[ngrams != 0] & ~_ONE), totals))
 
     def count(self, ngrams: np.ndarray, length: int) -> np.ndarray:

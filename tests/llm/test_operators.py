@@ -130,8 +130,7 @@ def test_scores_follow_the_smoothed_counts(spark):
             chance = (ones[mark] + 0.1) / floor
             base += math.log10(chance)
             if ones[before]:
-                seen = twos[before, mark] if twos[before, mark] > 1 else 0
-                chance = 0.4 * seen / ones[before] + 0.6 * chance
+                chance = 0.4 * twos[before, mark] / ones[before] + 0.6 * chance
             score += math.log10(chance)
         assert row["train_tokens"] == total and row["n_tokens"] == len(marks[row["doc_id"]]) - 1
         assert row["base_score"] == pytest.approx(base) and row["score"] == pytest.approx(score)
