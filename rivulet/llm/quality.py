@@ -1,10 +1,10 @@
 """Quality classifier on random-indexing word vectors.
 
-Words are told apart by form: their capitals, letters, digits and signs in order,
-with runs as one. Each form has a fixed random index vector, and its context vector is the
-mean of the index vectors of the forms around it. A document is the mean of its
-words' vectors, and a two-layer network turns that into a probability, whose
-temperature is calibrated on texts that the network hasn't seen.
+Every word has a fixed random index vector, the bits of its hash, so no vocabulary is needed for it. A
+word's context vector is the mean of the index vectors of the words around it in a sample of
+texts. A document is the mean of its words' vectors, and of those of their forms: their capitals,
+letters, digits and signs in order, with runs as one. A two-layer network turns that into a
+probability, whose temperature is calibrated on texts that the network hasn't seen.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.language_id import fold
 from rivulet.llm.samples import sample_per_label
-from rivulet.llm.storage import limit_batches
+from rivulet.llm.storage import limit_batches, saved
 from rivulet.llm.words import chunks, hash_runs, word_hashes
 from rivulet.sources.tables import read_table
 
-#: The model is fitted on about so many texts of each label, and on so many characters of each.
-SAMPLE, SAMPLE_CHARS = 3000, 20_000
-#: Forms, length of their vectors, signs set in an index vector, and words on either side that count as context.
-FORMS, LENGTH, SIGNS, AROUND = 1024, 32, 4, 2
+#: The model is fitted on about so many texts of each label.
+SAMPLE = 3000
+#: Length of word vectors, words on either side that count as context, and ranges of words that are added up apart.
+LENGTH, AROUND, OWNERS = 32, 2, 64
 HIDDEN, ROUNDS, RATE = 24, 600, 0.01
 #: From this score a text counts as good.
 GOOD = 0.7
@@ -36,67 +36,114 @@ _FORM[65:91] = ord("A")
 _FORM[48:58] = ord("0")
 
 
-def index_vectors() -> np.ndarray:
-    """Sparse random vectors of -1, 0 and 1, one for each form."""
-    random, vectors = np.random.default_rng(11), np.zeros((FORMS, LENGTH), np.float32)
-    for vector in vectors:
-        vector[random.choice(LENGTH, SIGNS, replace=False)] = random.choice([-1, 1], SIGNS)
-    return vectors
+def index_vectors(hashes: np.ndarray) -> np.ndarray:
+    """A vector of -1 and 1 for each hash."""
+    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8)[:, : LENGTH // 8], axis=1).astype(np.int8) * 2 - 1
 
 
 def word_forms(texts: Sequence[str | None]) -> np.ndarray:
-    """The form of every word of all texts in order, as a number below ``FORMS``."""
+    """A hash of the form of every word of all texts in order."""
     data = np.frombuffer(b" " + b" ".join(text.encode() if text else b"" for text in texts) + b" ", np.uint8)
     forms = _FORM[data]
     new = np.concatenate([[True], forms[1:] != forms[:-1]])
-    return (hash_runs(forms[new])[0] & np.uint64(FORMS - 1)).astype(np.int64)
+    return hash_runs(forms[new])[0]
 
 
-def _measure(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All forms, where each text's start, and per text its length, repeats of the word before and distinct words."""
-    hashes, bounds = word_hashes(texts)
-    again = np.concatenate([[False], hashes[1:] == hashes[:-1]]) if len(hashes) else np.zeros(0, bool)
-    extra = np.zeros((len(texts), 3), np.float32)
-    for row, start, end in zip(extra, bounds[:-1], bounds[1:]):
-        if end > start:
-            row[:] = np.log10(end - start), again[start + 1 : end].mean() if end - start > 1 else 0, len(np.unique(hashes[start:end])) / (end - start)
-    return word_forms(texts), bounds, extra
+def _neighbours(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each word, the sum of the index vectors of the words around it in its text, and how many they are."""
+    vectors = np.hstack([index_vectors(hashes), np.ones((len(hashes), 1), np.int8)])
+    near = np.zeros_like(vectors)
+    for step in range(1, AROUND + 1):
+        same = (owner[step:] == owner[:-step])[:, None]
+        near[step:] += vectors[:-step] * same
+        near[:-step] += vectors[step:] * same
+    return near
+
+
+def _by_word(words: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words, sorted, and their rows of ``sums`` added up."""
+    order = np.argsort(words, kind="stable")
+    words = words[order]
+    starts = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]])) if len(words) else np.zeros(0, np.int64)
+    return words[starts], np.add.reduceat(sums[order], starts, axis=0, dtype=np.int32) if len(words) else np.zeros((0, LENGTH + 1), np.int32)
+
+
+def _context_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        texts, found = batch["text"].tolist(), []
+        for start, end in chunks(texts):
+            hashes, bounds = word_hashes(texts[start:end])
+            found.append(_by_word(hashes, _neighbours(hashes, np.repeat(np.arange(end - start), np.diff(bounds)))))
+        if found:
+            words, sums = _by_word(*map(np.concatenate, zip(*found)))
+            cuts = np.searchsorted(words >> np.uint64(58), np.arange(OWNERS + 1, dtype=np.uint64))
+            yield pd.DataFrame([(r, words[a:b].tobytes(), sums[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a], columns=["owner", "words", "sums"])
+
+
+def _joined(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    words, sums = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in (("words", np.uint64), ("sums", np.int32)))
+    return words, sums.reshape(-1, LENGTH + 1)
+
+
+def _add_up(group: pd.DataFrame) -> pd.DataFrame:
+    words, sums = _by_word(*_joined(group))
+    return pd.DataFrame({"owner": group["owner"].iloc[:1], "words": [words.tobytes()], "sums": [sums.tobytes()]})
+
+
+def learn_contexts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All words of the column ``text`` as sorted hashes, and for each the sum of the index vectors around it and their number."""
+    form = "owner int, words binary, sums binary"
+    sums = texts.select("text").mapInPandas(_context_sums, form).groupBy("owner").applyInPandas(_add_up, form)
+    return _joined(sums.toPandas().sort_values("owner"))
+
+
+def _totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of the rows from each bound to the next."""
+    total, filled = np.zeros((len(bounds) - 1, values.shape[1]), np.float32), bounds[1:] > bounds[:-1]
+    if filled.any():
+        total[filled] = np.add.reduceat(values, bounds[:-1][filled], axis=0, dtype=np.float32)
+    return total
+
+
+def document_vectors(texts: Sequence[str | None], contexts: tuple[np.ndarray, np.ndarray], learned: bool = False) -> np.ndarray:
+    """Per text the means of its words' context and index vectors and of its forms' vectors, its length, repeats of the word before and distinct words.
+
+    If contexts were ``learned`` from these texts, each is seen without what it added to them itself, as a new text would be.
+    """
+    known, sums = contexts
+    found = [np.zeros((0, 3 * LENGTH + 3), np.float32)]
+    for start, end in chunks(texts):
+        hashes, bounds = word_hashes(texts[start:end])
+        owner = np.repeat(np.arange(end - start), np.diff(bounds))
+        order = np.lexsort((hashes, owner))
+        words, texts_of = hashes[order], owner[order]
+        firsts = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (texts_of[1:] != texts_of[:-1])])) if len(words) else np.zeros(0, np.int64)
+        times = np.diff(np.append(firsts, len(words)))[:, None].astype(np.float32)
+        words, cuts = words[firsts], np.searchsorted(firsts, bounds)
+        around = np.zeros((len(words), LENGTH + 1), np.int32)
+        if len(known) and len(words):
+            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            around = sums[at] * (known[at] == words)[:, None]
+            if learned:
+                around = around - np.add.reduceat(_neighbours(hashes, owner)[order], firsts, axis=0, dtype=np.int32)
+        means = around[:, :-1] / np.maximum(around[:, -1:], 1).astype(np.float32)
+        size = np.maximum(np.diff(bounds), 1)[:, None].astype(np.float32)
+        again = np.concatenate([[False], (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])])[: len(hashes), None]
+        found.append(np.hstack([
+            _totals(means * times, cuts) / size, _totals(index_vectors(words) * times, cuts) / size, _totals(index_vectors(word_forms(texts[start:end])), bounds) / size,
+            np.log10(size), _totals(again, bounds) / np.maximum(size - 1, 1), np.diff(cuts)[:, None] / size,
+        ]).astype(np.float32))
+    return np.vstack(found)
 
 
 class Model:
-    """Word vectors, network and temperature, learned from texts with 0 or 1 as label."""
+    """Network and temperature, learned from document vectors with 0 or 1 as label."""
 
-    def __init__(self, texts: Sequence[str], labels: np.ndarray, weights: np.ndarray):
-        self.vectors = index_vectors()
-        self.average = float(np.average(labels, weights=weights)) if len(texts) else 0.5
+    def __init__(self, inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray):
+        self.average = float(np.average(labels, weights=weights)) if len(inputs) else 0.5
         self.layers = None
         if len(np.unique(labels)) > 1:
-            self._learn_contexts(texts)
-            self._fit(self.document_vectors(texts), labels.astype(np.float32), weights / weights.mean())
-
-    def _learn_contexts(self, texts: Sequence[str]) -> None:
-        index, sums, counts = self.vectors, np.zeros((FORMS, LENGTH), np.float32), np.zeros(FORMS)
-        for start, end in chunks(texts):
-            forms, bounds, _ = _measure(texts[start:end])
-            owner = np.repeat(np.arange(end - start), np.diff(bounds))
-            for step in range(1, AROUND + 1):
-                same = owner[step:] == owner[:-step]
-                for word, near in ((forms[step:][same], forms[:-step][same]), (forms[:-step][same], forms[step:][same])):
-                    pairs = np.bincount(word * FORMS + near, minlength=FORMS * FORMS).reshape(FORMS, FORMS).astype(np.float32)
-                    sums += pairs @ index
-                    counts += pairs.sum(axis=1)
-        self.vectors = np.hstack([index, sums / np.maximum(counts, 1)[:, None].astype(np.float32)])
-
-    def document_vectors(self, texts: Sequence[str | None]) -> np.ndarray:
-        found = []
-        for start, end in chunks(texts):
-            forms, bounds, extra = _measure(texts[start:end])
-            shares = np.zeros((end - start, FORMS), np.float32)
-            for row, a, b in zip(shares, bounds[:-1], bounds[1:]):
-                if b > a:
-                    row += np.bincount(forms[a:b], minlength=FORMS) / (b - a)
-            found.append(np.hstack([shares @ self.vectors, extra]))
-        return np.vstack(found) if found else np.zeros((0, self.vectors.shape[1] + 3), np.float32)
+            self._fit(inputs, labels.astype(np.float32), weights / weights.mean())
 
     def _fit(self, inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> None:
         """Adam on the weighted log loss of four texts in five; the temperature comes from the fifth."""
@@ -125,11 +172,11 @@ class Model:
     def _raw(self, inputs: np.ndarray) -> np.ndarray:
         return np.tanh(inputs @ self.layers[0] + self.layers[1]) @ self.layers[2] + self.layers[3]
 
-    def predict(self, texts: Sequence[str | None]) -> np.ndarray:
-        """Probability that each text is good; the labels' average if there was only one label or none to learn from."""
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """Probability that the text of each vector is good; the labels' average if there was only one label or none to learn from."""
         if self.layers is None:
-            return np.full(len(texts), self.average)
-        inputs = (self.document_vectors(texts) - self.centre) / self.spread
+            return np.full(len(inputs), self.average)
+        inputs = (inputs - self.centre) / self.spread
         return 1 / (1 + np.exp(-np.clip(self._raw(inputs) / self.temperature, -30, 30)).astype(np.float64))
 
 
@@ -142,13 +189,23 @@ def quality_of(text: Column, docs: DataFrame, labels: DataFrame) -> Column:
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
     # About 3000 rows of either label, so the join never moves the documents.
     chosen = F.broadcast(sample_per_label(known, "doc_id", "quality", SAMPLE))
-    sample = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text")).join(chosen, "doc_id").toPandas()
-    sample = sample.sort_values(["doc_id", "text"])
-    model = docs.sparkSession.sparkContext.broadcast(Model(sample["text"].tolist(), sample["quality"].to_numpy(), sample["weight"].to_numpy(float)))
+    sample = saved(docs.select("doc_id", "text").join(chosen, "doc_id"), "quality-sample")
+    context = docs.sparkSession.sparkContext
+    contexts = context.broadcast(learn_contexts(sample))
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            vectors = document_vectors(batch["text"].tolist(), contexts.value, learned=True)
+            yield batch[["doc_id", "quality", "weight"]].assign(vector=[vector.tobytes() for vector in vectors])
+
+    # Texts are measured whole, where they are; only their vectors come here.
+    rows = sample.mapInPandas(measure, "doc_id long, quality int, weight double, vector binary").toPandas().sort_values(["doc_id", "vector"])
+    vectors = np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(len(rows), 3 * LENGTH + 3)
+    model = context.broadcast(Model(vectors, rows["quality"].to_numpy(), rows["weight"].to_numpy(float)))
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(model.value.predict(batch.tolist()), dtype="float64")
+            yield pd.Series(model.value.predict(document_vectors(batch.tolist(), contexts.value)), dtype="float64")
 
     return F.pandas_udf(run, "double")(text)
 

@@ -224,6 +224,15 @@ def test_classifiers_on_held_out_rows(spark, sf_mid):
     assert found.agg(F.avg((F.col("quality") == F.col("predicted")).cast("double"))).first()[0] > 0.95
 
 
+def test_quality_tells_ordinary_words_apart(spark):
+    # Made-up texts that differ in nothing but which lower-case words they use.
+    names = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=6)) for i in range(400)]
+    texts = [(i, " ".join(random.Random(i).choices(names[i % 2 :: 2], k=40))) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id long, quality int")
+    found = quality.score_quality(spark.createDataFrame(texts, DOCS), labels, F.col("doc_id") < 400).where("held_out").collect()
+    assert sum((row["score"] > 0.5) == row["doc_id"] % 2 for row in found) > 0.95 * len(found) == 190
+
+
 def test_codewords_stay_apart():
     for count in (2, 3, 4, 5, 12, 40):
         codes = language_id.codewords(count)
