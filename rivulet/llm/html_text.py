@@ -1,9 +1,9 @@
 """Main text of web pages, by removal of each site's template.
 
 Menus, banners and footers are the same on many pages of a host, articles are
-not. Every element outside an article is hashed with all it holds, the pages
-of a host that have the same element are counted, and elements that recur are
-deleted. Hosts with few pages show no template, so elements whose tag, role or
+not. Every element outside an article is hashed with all it holds, the different pages
+of a host that have the same element are counted, and elements that recur on a
+good part of them are deleted. Hosts with few pages show no template, so elements whose tag, role or
 class says that they aren't part of the text go as well.
 """
 
@@ -23,8 +23,10 @@ from rivulet.llm.storage import limit_batches, saved
 from rivulet.llm.urls import url_parts
 from rivulet.sources.tables import read_table
 
-#: An element on at least so many pages of a host belongs to its template.
-TEMPLATE_PAGES = 10
+#: An element on at least so many different pages of a host, and on such a share of them, belongs to its template.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.1
+#: Stands for the page itself among its elements.
+_PAGE = -1
 
 _MARKUP = re.compile(r"""(?s)<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+>|[^>]*>)""")
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -103,9 +105,8 @@ def _subtree(tag: str, pieces: list[str]) -> int:
     return xxhash.xxh64_intdigest(f"{tag} {' '.join(''.join(pieces).split())}") >> 1
 
 
-def subtrees(html: str | None) -> set[int]:
-    """Hashes of all elements outside articles that hold text but no article."""
-    pieces, elements = parse_page(html or "")
+def subtrees(pieces: list[str], elements: list[tuple[str, int, int, bool, bool]]) -> set[int]:
+    """Hashes of all elements of a parsed page outside articles that hold text but no article."""
     articles = [start for tag, start, *_ in elements if tag in _CONTENT]
     found = set()
     for tag, start, end, _, content in elements:
@@ -124,8 +125,14 @@ def main_text(html: str | None, template: set[int]) -> str:
 
 
 def _list_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The elements of each page, with a hash of the page's text by which copies are known."""
     for batch in batches:
-        yield pd.DataFrame([(host, x) for host, html in zip(batch["host"], batch["html"]) for x in subtrees(html)], columns=["host", "subtree"])
+        rows = []
+        for host, html in zip(batch["host"], batch["html"]):
+            pieces, elements = parse_page(html or "")
+            content = _subtree("", pieces)
+            rows += [(host, content, x) for x in (_PAGE, *subtrees(pieces, elements))]
+        yield pd.DataFrame(rows, columns=["host", "content", "subtree"])
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,13 +150,16 @@ def extract_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Dat
     """``(page_id, url, text, n_chars)`` for every row of ``pages(page_id, url, html)``.
 
     White space within a block is one space, and so is what parts blocks. Null and empty pages have an
-    empty text. Pages without a host count as one site. Repeated rows are returned as they come, and count as
-    pages; further columns are ignored.
+    empty text. Pages without a host count as one site. Repeated rows are returned as they come; pages
+    with the same text count once for the template. Further columns are ignored.
     """
     limit_batches(pages.sparkSession)
     rows = pages.select("page_id", "url", url_parts(F.col("url"))[0].alias("host"), "html")
-    counts = rows.select("host", "html").mapInPandas(_list_subtrees, "host string, subtree long").groupBy("host", "subtree").count()
-    templates = counts.where(F.col("count") >= template_pages).groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    found = rows.select("host", "html").mapInPandas(_list_subtrees, "host string, content long, subtree long").distinct()
+    counts = saved(found.groupBy("host", "subtree").count().where(F.col("count") >= template_pages), "site-elements")
+    sizes = counts.where(F.col("subtree") == _PAGE).select("host", F.col("count").alias("pages"))
+    common = counts.where(F.col("subtree") != _PAGE).join(sizes, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
+    templates = common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
     # Written first, so that Spark knows the size and leaves the pages where they are while the templates are small.
     joined = rows.join(saved(templates, "site-templates"), "host", "left")
     return joined.select("page_id", "url", "host", "html", "template").mapInPandas(_extract, "page_id long, url string, text string, n_chars long")

@@ -199,6 +199,16 @@ def test_page_text_without_template(spark):
     assert [found[i] for i in (50, 51, 52, 53)] == ["Home Shop & more", "", "a < b", "Head Body"]
 
 
+def test_template_needs_different_pages_and_a_share_of_them(spark):
+    # Pages made up for the test.
+    page = "<html><body><div>Menu</div><p>{}</p><p>{}</p></body></html>"
+    copies = [(i, f"http://a.org/{i}", page.format("One page", "under many addresses")) for i in range(12)]
+    site = [(i, f"http://b.org/{i}", page.format(f"Text {i}", "Shared words" if i < 112 else f"End {i}")) for i in range(100, 300)]
+    found = {row["page_id"]: row["text"] for row in html_text.extract_texts(spark.createDataFrame(copies + site, "page_id long, url string, html string")).collect()}
+    assert found[0] == found[11] == "Menu One page under many addresses"
+    assert found[100] == "Text 100 Shared words" and found[299] == "Text 299 End 299"
+
+
 def test_archives_give_every_page_back(spark, tmp_path):
     made = random.Random(4)
     shared = "<p>" + "é" * 600
