@@ -44,6 +44,8 @@ def _stands_beside(tag: str, attributes: str, in_content: bool) -> bool:
     """Whether an element's tag, role, class or id marks it as no part of the text."""
     if tag in _BESIDE or tag == "header" and not in_content:
         return True
+    if tag in ("html", "body"):
+        return False
     for name, *values in _NAMES.findall(attributes):
         value = "".join(values)
         if value.lower() in _ROLES if name.lower() == "role" else any(map(_CLASSES.match, value.split())):
@@ -116,9 +118,16 @@ def subtrees(pieces: list[str], elements: list[tuple[str, int, int, bool, bool]]
 
 
 def main_text(html: str | None, template: set[int]) -> str:
-    """The page's text without the elements of the template and those beside the text."""
+    """The page's text without the elements of the template and those beside the text.
+
+    What holds an article stays, but for the parts beside the text in it. Articles within another, such as comments, don't count.
+    """
     pieces, elements = parse_page(html or "")
+    articles = [(start, end) for tag, start, end, *_ in elements if tag == "article"]
+    kept = [start for tag, start, *_ in elements if tag in _CONTENT and (tag == "main" or not any(a < start < b for a, b in articles))]
     for tag, start, end, beside, content in elements:
+        if any(start <= article < end for article in kept):
+            continue
         if beside or template and not content and tag not in _CONTENT and _subtree(tag, pieces[start:end]) in template:
             pieces[start:end] = [""] * (end - start)
     return " ".join("".join(pieces).split())

@@ -209,6 +209,14 @@ def test_template_needs_different_pages_and_a_share_of_them(spark):
     assert found[100] == "Text 100 Shared words" and found[299] == "Text 299 End 299"
 
 
+def test_wrappers_of_an_article_keep_it():
+    # Pages made up for the test.
+    article = "<nav>Menu</nav><article>Text<div class='comments'><article>Comment</article></div></article><aside>Other</aside>"
+    for wrapped in ("<form>{}</form>", "<body class='nav-open'>{}</body>", "<div class='sidebar-layout'>{}</div>", "<main><div class='menu-left'>{}</div></main>"):
+        assert html_text.main_text(wrapped.format(article), set()) == "Text"
+    assert html_text.main_text("<html class='nav-open'><body id='menu-page'><p>Text</p><nav>Menu</nav>", set()) == "Text"
+
+
 def test_archives_give_every_page_back(spark, tmp_path):
     made = random.Random(4)
     shared = "<p>" + "é" * 600
