@@ -29,6 +29,8 @@ from rivulet.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Tokens that the vocabulary has besides those in its file; text is never split within them.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 #: How the tokenizer cuts text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -42,13 +44,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _encoding(ranks: dict[bytes, int]):
-    """The encoder, made once per worker. Strings of special tokens are ordinary text."""
+    """The encoder, made once per worker."""
     import tiktoken
 
     key = id(ranks)
     if key not in _encodings:
         _encodings.clear()
-        _encodings[key] = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        _encodings[key] = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
     return _encodings[key]
 
 
@@ -60,12 +62,12 @@ def cut(count: int, size: int) -> list[tuple[int, int]]:
 
 def _pieces(ranks, size: int, with_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part = _encoding(ranks.value).encode_ordinary, TaskContext.get().partitionId()
+        encoding, part = _encoding(ranks.value), TaskContext.get().partitionId()
         counted = [0] * (size + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) if text else []
+                ids = encoding.encode(text, allowed_special="all") if text else []
                 ids.append(END_ID)
                 packed = np.array(ids, "<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), size)):

@@ -140,8 +140,8 @@ def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [" ".join(words(i, random.Random(i).randint(1, 900))) for i in range(80)] + [None, "", "\n\n  it's 42 \u00e9\u4e2d !!  ", "word"]
-    docs = spark.createDataFrame(list(enumerate(texts)) + [(83, "word")], DOCS)
+    texts = [" ".join(words(i, random.Random(i).randint(1, 900))) for i in range(80)] + [None, "", "\n\n  it's 42 \u00e9\u4e2d !!  ", "one <|endoftext|> two<|endoftext|><|endoftext|>\n", "word"]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(84, "word")], DOCS)
     rows = packing.pack_documents(docs, size=256, with_ids=True).collect()
     by_doc, by_sequence = {}, {}
     for row in rows:
