@@ -28,6 +28,13 @@ def own_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system, so that tasks open the same one as Spark does where the path names none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return f"file://{uri.removeprefix('file:')}" if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in shared storage and continue from the written table.
 

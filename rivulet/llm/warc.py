@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.storage import limit_batches, own_folder
+from rivulet.llm.storage import full_path, limit_batches, own_folder
 from rivulet.sources.tables import read_table
 
 #: Equal payloads of this many bytes are stored once; shorter ones cost less than a reference.
@@ -179,8 +179,7 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     limit_batches(spark)
-    folder = own_folder(spark, "archives")
-    folder = folder if ":" in folder else f"file://{folder}"
+    folder = full_path(spark, own_folder(spark, "archives"))
     files = [tuple(row) for row in write_archives(pages, folder).collect()]  # a name per task
     return read_archives(spark.createDataFrame(files, "file string, size long"))
 
