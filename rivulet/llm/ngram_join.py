@@ -144,7 +144,8 @@ def _rare_keys(length: int, percent: int, frequencies, groups: int):
                 known, local = np.unique(owners[a:b], return_inverse=True)
                 rows.append((number, keys[a:b].astype(np.uint32).tobytes(), local.astype(np.uint32).tobytes(), places[a:b].tobytes(), classes[known].tobytes(), None))
         for at in range(0, len(found), KEYS_PER_GROUP // 10):
-            rows.append((at // 10 % groups, None, None, None, None, found[at : at + KEYS_PER_GROUP // 10].tobytes()))
+            # What is joined already may go to any task; names of nodes are hashes and spread it evenly.
+            rows.append((int(found["node"][at]) % groups, None, None, None, None, found[at : at + KEYS_PER_GROUP // 10].tobytes()))
         return pd.DataFrame(rows, columns=["grp", "keys", "owners", "places", "classes", "stars"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
