@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import at_least, floor_div_real, int_div, remainder, round_half_up
-from rivulet.operators.count_windows import count_window, number_windows
+from rivulet.operators.count_windows import count_window
 from rivulet.operators.ordered import BUCKET, bucket_width, running, row_number, with_bucket
 from rivulet.operators.routing import odd_even, route_tags
 from rivulet.operators.time_windows import slide, tumble
 from rivulet.operators.user import TaskFileRecorder, foreach_record, rich_map, running_reduce
 from rivulet.session import materialize, work_dir
 from rivulet.sources.tables import read_table, stream_table
-from rivulet.streaming import runner
-from rivulet.streaming.stateful import count_batches_stream
+from rivulet.streaming.carried import all_batches
+from rivulet.streaming.count_windows import SUM_WINDOWS, expiring_windows, run_buffer, run_expiring_windows, run_window_sums
 
 ORDER = ["seq"]
 
@@ -83,59 +83,40 @@ def state_count_average(spark: SparkSession, folder: str, n: int = 2) -> DataFra
     return out.select("key_id", F.col("window_no").alias("pair_no"), "last_seq", int_div("_sum", n).alias("average"))
 
 
+def _numbered_averages(full: DataFrame, n: int) -> DataFrame:
+    """Groups ``(key_id, last_seq, val)`` as averages toward zero, numbered per key from 0."""
+    numbered = row_number(full, ["last_seq"], ["key_id"], name="_emit")
+    return numbered.select("key_id", (F.col("_emit") - 1).alias("emit_no"), "last_seq", int_div("val", n).alias("average"))
+
+
 def state_ttl_average(spark: SparkSession, folder: str, n: int = 3, ttl_s: float = 30.0) -> DataFrame:
-    """Integer average of every n values of a key; a partial count expires ttl_s after its last write.
+    """Integer average of every n values of a key; a partial count expires ttl_s after its last write."""
+    rows = _values(spark, folder).where("val is not null").select("key_id", "seq", "arrived_at", "val", F.lit(1).cast("long").alias("weight"))
+    return _numbered_averages(materialize(expiring_windows(rows, n, ttl_s).where(F.col("weight") == n)), n)
 
-    The state is forgotten exactly when the gap to the key's previous value
-    is at least the TTL, so the values split into runs at those gaps and
-    each run is cut into count windows of n.
-    """
-    rows = _values(spark, folder).filter(F.col("val").isNotNull()).withColumn("_t", F.unix_micros("arrived_at"))
-    # Every scan below orders by seq (last_seq is a seq): size their buckets once, on the base rows.
-    width = bucket_width(rows, "seq")
-    prev = running(rows, {"_prev": ("max", F.struct("seq", "_t"))}, ORDER, ["key_id"], inclusive=False, width=width)
-    starts = prev.withColumn(
-        "_new", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev._t") >= F.lit(int(ttl_s * 1_000_000)))).cast("int")
-    )
-    # Each scan reads its input twice, so every step starts from a written copy of the one before.
-    runs = running(materialize(starts), {"_run": ("sum", "_new")}, ORDER, ["key_id"], width=width)
-    full = count_window(
-        materialize(runs), n, ORDER, [F.max("seq").alias("last_seq"), F.sum("val").alias("_sum")], ["key_id", "_run"],
-        width=width,
-    )
-    full = materialize(full)
-    numbered = row_number(full, ["last_seq"], ["key_id"], name="_emit", width=width)
-    return numbered.select(
-        "key_id", (F.col("_emit") - 1).alias("emit_no"), "last_seq", int_div("_sum", n).alias("average")
-    )
 
+def stream_state_ttl_average(spark: SparkSession, folder: str, n: int = 3, ttl_s: float = 30.0) -> DataFrame:
+    """The same averages from a stream, which keeps only partial counts that can still be completed."""
+    base = work_dir(spark, "stream_state_ttl_average")
+    run_expiring_windows(stream_table(spark, folder, "keyed_values"), base, n, ttl_s)
+    return _numbered_averages(all_batches(spark, base, "full", "key_id long, last_seq long, val long"), n)
 
-def _buffered_batches(rows: DataFrame, n: int, keys=()) -> DataFrame:
-    numbered = number_windows(rows, n, ORDER, keys)
-    grouped = numbered.groupBy(*keys, "window_no").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sort_array(F.collect_list(F.struct("seq", "key_id", "val"))).alias("_items")
-    )
-    batch = F.transform("_items", lambda x: F.struct(x["key_id"].alias("key_id"), x["val"].alias("val")))
-    return grouped.filter(F.col("_rows") == n).select(*keys, F.col("window_no").alias("batch_no"), batch.alias("batch"))
+
+def stream_count_window_sum_by_key(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Sum of every n consecutive rows of a key from a stream, each window written once, when its last row arrives."""
+    base = work_dir(spark, "stream_count_window_sum_by_key")
+    run_window_sums(stream_table(spark, folder, "keyed_values"), base, n)
+    return all_batches(spark, base, "out", SUM_WINDOWS)
 
 
 def state_buffer_batches(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """Lists of every n rows in seq order over all keys; a partial tail is not emitted.
+    """Lists of every n rows of a stream in seq order over all keys; a partial tail stays in the buffer.
 
-    Every batch is numbered by the parallel row numbering and collected from
-    exactly n rows, so no task holds more than one batch per group. The
-    stream form, :func:`rivulet.streaming.stateful.count_batches_stream`,
-    keeps the pending rows in restorable state.
+    Buffers per key are :func:`rivulet.streaming.stateful.count_batches_stream`.
     """
-    return _buffered_batches(_values(spark, folder), n)
-
-
-def state_buffer_batches_stream(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """The stream form of :func:`state_buffer_batches`; pending rows live in the state store."""
     base = work_dir(spark, "state_buffer_batches")
-    stream = stream_table(spark, folder, "keyed_values")
-    batches = count_batches_stream(stream, n, ORDER, ["key_id", "val"])
-    return spark.read.parquet(runner.run_append(batches, f"{base}/out", f"{base}/checkpoint"))
+    run_buffer(stream_table(spark, folder, "keyed_values"), base, n, ORDER, ["key_id", "val"])
+    return all_batches(spark, base, "out", "batch_no long, batch array<struct<key_id: long, val: long>>")
 
 
 def state_split_on_marker(spark: SparkSession, folder: str, marker: int = 1) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rivulet import storage
+
 
 def _sorted(chunks: Iterator[pd.DataFrame], order_by: Sequence[str]) -> pd.DataFrame:
     frame = pd.concat(list(chunks), ignore_index=True)
@@ -88,13 +90,6 @@ def count_batches_stream(
     )
 
 
-def _delete(spark, path: str) -> None:
-    """Remove a folder through Hadoop's file system, so shared storage works too."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
-
 def running_count_by_batch(
     stream: DataFrame,
     keys: Sequence[str],
@@ -154,7 +149,7 @@ def running_count_by_batch(
             merged.write.mode("overwrite").parquet(f"{state_dir}/_batch={batch_id}")
             written.add(batch_id)
             if batch_id - 2 in written:
-                _delete(spark, f"{state_dir}/_batch={batch_id - 2}")
+                storage.delete(spark, f"{state_dir}/_batch={batch_id - 2}")
                 written.discard(batch_id - 2)
         finally:
             rows.unpersist()
