@@ -18,7 +18,7 @@ from rivulet.operators.count_windows import count_window
 from rivulet.operators.ordered import BUCKET, bucket_width, running, row_number, with_bucket
 from rivulet.operators.routing import odd_even, route_tags
 from rivulet.operators.time_windows import slide, tumble
-from rivulet.operators.user import TaskFileRecorder, foreach_record, rich_map, running_reduce
+from rivulet.operators.user import RecordWriter, rich_map, running_reduce, stored_records
 from rivulet.session import materialize, work_dir
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.carried import all_batches
@@ -232,11 +232,19 @@ def rich_map_setup(spark: SparkSession, folder: str, factor: int = 10) -> DataFr
     )
 
 
+class _TaskRecorder(RecordWriter):
+    """Records which task handled each row."""
+
+    def process(self, record, task_index: int) -> tuple[int, int]:
+        return record.seq, task_index
+
+
 def custom_partition_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Hand every row to a user writer with its task index; read back what the writer recorded."""
+    """Hand every row to a user writer with its task index, store what it records and read that back."""
     out = work_dir(spark, "custom_partition_sink")
-    foreach_record(_values(spark, folder).select("seq"), lambda: TaskFileRecorder(out, "seq"))
-    return spark.read.schema("seq long, task_index int").csv(out)
+    recorded = stored_records(_values(spark, folder).select("seq"), _TaskRecorder, "seq long, task_index int")
+    recorded.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 # ------------------------------------------------------- SQL of the results

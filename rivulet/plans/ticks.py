@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from rivulet.operators.ordered import bucket_width
 from rivulet.operators.time_windows import (
     event_time,
-    is_late,
     plus_seconds,
     sessions,
     slide,
@@ -28,7 +27,8 @@ from rivulet.operators.time_windows import (
 from rivulet.session import materialize, work_dir
 from rivulet.sinks.console import console_lines, print_lines
 from rivulet.sources.tables import read_table, stream_table
-from rivulet.streaming.windows import event_window_counts_until_end
+from rivulet.streaming.carried import all_batches, last_batch
+from rivulet.streaming.windows import event_window_counts_until_end, run_event_sums
 
 ARRIVAL = ["arrived_at", "seq"]
 TOTAL = {"total": ("sum", "cnt")}
@@ -66,12 +66,17 @@ def session_keyed_sum(spark: SparkSession, folder: str, gap_s: int = 5) -> DataF
 
 
 def event_time_tumble_sum(spark: SparkSession, folder: str, size_s: int = 5, delay_s: float = 2.0) -> DataFrame:
-    """Sum of counts per word per 5 s event-time window; rows late under a 2 s watermark are dropped."""
-    timed = _timed(spark, folder, delay_s)
-    start = F.timestamp_micros(F.floor(F.unix_micros("event_time") / F.lit(size_s * 1_000_000)) * F.lit(size_s * 1_000_000))
-    kept = timed.withColumn("window_start", start).filter(~is_late("prior_watermark", plus_seconds("window_start", size_s)))
-    grouped = kept.groupBy("word", "window_start").agg(F.sum("cnt").alias("total"))
-    return grouped.select("word", "window_start", plus_seconds("window_start", size_s).alias("window_end"), "total")
+    """Sum of counts per word per 5 s event-time window, written as a 2 s watermark closes it; rows late by then are dropped.
+
+    The end of the stored input closes the windows that are still open.
+    """
+    base = work_dir(spark, "event_time_tumble_sum")
+    stream = stream_table(spark, folder, "word_ticks").select(*ARRIVAL, "event_ms", "word", "cnt")
+    run_event_sums(stream, "event_ms", ARRIVAL, size_s * 1000, int(delay_s * 1000), ["word"], "cnt", base)
+    schema = "word string, start_ms long, total long"
+    sums = all_batches(spark, base, "closed", schema).unionByName(last_batch(spark, base, "open", schema))
+    start = F.timestamp_millis("start_ms")
+    return sums.select("word", start.alias("window_start"), plus_seconds(start, size_s).alias("window_end"), "total")
 
 
 def event_time_slide_sum(spark: SparkSession, folder: str, size_s: int = 6, slide_s: int = 2, delay_s: float = 0.0) -> DataFrame:

@@ -1,6 +1,11 @@
-"""Engine-run event-time windows that close at the end of input.
+"""Event-time windows on streams, written as they close.
 
-In append mode Spark emits a window once the watermark passes its end, and
+:func:`run_event_sums` follows the exact rule: the watermark moves with every row, so a row
+is late or not regardless of where micro-batches are cut. Open windows and the greatest event time are carried
+from batch to batch.
+
+:func:`event_window_counts_until_end` leaves the windows to Spark's engine, whose watermark moves between
+micro-batches. In append mode Spark emits a window once the watermark passes its end, and
 the watermark only moves when rows arrive. When a replayable input ends,
 the last windows would stay open. The job therefore reads its input
 together with a small control folder of its own; after the input is
@@ -16,7 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.ordered import running
+from rivulet.session import materialize
 from rivulet.streaming import runner
+from rivulet.streaming.carried import Tables, run_carried
 
 END_MARKER = "_end_of_input"
 # Event time of the end-of-input marker: far beyond any real event.
@@ -70,3 +78,39 @@ def event_window_counts_until_end(
         runner.run_append(counts, out, checkpoint, timeout_s=timeout_s)
     stored = spark.read.parquet(out)
     return stored.filter(~F.col(END_MARKER)).select(*keys, "window_start", "rows")
+
+
+def run_event_sums(
+    stream: DataFrame,
+    event_ms: str,
+    order_by: Sequence[str],
+    size_ms: int,
+    delay_ms: int,
+    keys: Sequence[str],
+    value: str,
+    base: str,
+    processing_time: str | None = None,
+) -> None:
+    """Sum ``value`` per key and tumbling window of ``size_ms``, each window written once, when the watermark passes its end.
+
+    Rows must arrive in ``order_by`` order. The watermark before a row is the greatest event time of all earlier rows less ``delay_ms``; a
+    row is dropped if it has reached the last millisecond of the row's window by then. Closed windows go to the table ``closed`` under
+    ``base``, with ``start_ms`` and ``total``; those that the end of the input leaves open stay in the carried table ``open``.
+    """
+    keys = list(keys)
+    types = ", ".join(f"`{k}` {stream.schema[k].dataType.simpleString()}" for k in keys)
+    last_ms = lambda start: start + F.lit(size_ms - 1)
+
+    def step(batch: DataFrame, before: Tables) -> Tables:
+        reached = (before["clock"].first() or [None])[0]
+        earlier = running(batch, {"_before": ("max", event_ms)}, order_by, (), inclusive=False)
+        watermark = F.greatest("_before", F.lit(reached).cast("long")) - F.lit(delay_ms)
+        timed = earlier.withColumns({"start_ms": (F.floor(F.col(event_ms) / size_ms) * size_ms).cast("long"), "_watermark": watermark})
+        kept = timed.where(F.col("_watermark").isNull() | (F.col("_watermark") < last_ms(F.col("start_ms"))))
+        sums = kept.groupBy(*keys, "start_ms").agg(F.sum(value).cast("long").alias("total")).unionByName(before["open"])
+        sums = materialize(sums.groupBy(*keys, "start_ms").agg(F.sum("total").alias("total")))
+        reached = max(x for x in (reached, batch.agg(F.max(event_ms)).first()[0], -(2**62)) if x is not None)
+        closed = last_ms(F.col("start_ms")) <= F.lit(reached - delay_ms)
+        return {"closed": sums.where(closed), "open": sums.where(~closed), "clock": batch.sparkSession.createDataFrame([(reached,)], "reached long")}
+
+    run_carried(stream, step, base, {"open": f"{types}, start_ms long, total long", "clock": "reached long"}, processing_time)

@@ -6,9 +6,14 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from rivulet.plans.messages import current_users, users_cdc_history_job, users_cdc_upsert_job, users_table
 from rivulet.sources.tables import stream_folder
 from rivulet.streaming.carried import all_batches, last_batch
 from rivulet.streaming.count_windows import PARTIAL, SUM_WINDOWS, run_buffer, run_expiring_windows, run_window_sums
+from rivulet.streaming.load import load_once, stored
+from rivulet.streaming.windows import run_event_sums
 
 T0 = dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc)
 SCHEMA = "seq long, arrived_at timestamp, key_id long, val long"
@@ -108,3 +113,74 @@ def test_buffer(spark, scratch_dir, cuts):
     base = run_in_parts(spark, scratch_dir, given, [c for c in cuts if c < 298], lambda stream, base: run_buffer(stream, base, 5, ["seq"], ["key_id", "val"]))
     found = {row["batch_no"]: [tuple(item) for item in row["batch"]] for row in all_batches(spark, base, "out", "batch_no long, batch array<struct<key_id: long, val: long>>").collect()}
     assert found == {i: [row[2:] for row in given[5 * i : 5 * i + 5]] for i in range(59)}
+
+
+@pytest.mark.parametrize("cuts", CUTS)
+def test_event_sums(spark, scratch_dir, cuts):
+    """The arrival time stands for a device clock here that is up to 20 s late."""
+    made = random.Random(9)
+    given = [(seq, at - dt.timedelta(seconds=made.choice([0, 0, 1, 3, 20])), key, val) for seq, at, key, val in rows()]
+    sums, latest = {}, None
+    for _, at, key, val in given:
+        ms = int(at.timestamp() * 1000)
+        start = ms // 5000 * 5000
+        if latest is None or latest - 2000 < start + 4999:
+            old = sums.get((key, start))
+            sums[key, start] = old if val is None else (old or 0) + val
+        latest = max(ms, latest or ms)
+
+    def run(stream, base):
+        run_event_sums(stream.withColumn("event_ms", F.unix_millis("arrived_at")), "event_ms", ["seq"], 5000, 2000, ["key_id"], "val", base)
+
+    base = run_in_parts(spark, scratch_dir, given, cuts, run)
+    schema = "key_id long, start_ms long, total long"
+    closed = [tuple(row) for row in all_batches(spark, base, "closed", schema).collect()]
+    still_open = [tuple(row) for row in last_batch(spark, base, "open", schema).collect()]
+    assert sorted((key, start) for (key, start) in sums) == sorted(row[:2] for row in closed + still_open)
+    assert {row[:2]: row[2] for row in closed + still_open} == sums
+    assert all(start + 4999 > latest - 2000 for _, start, _ in still_open) and all(start + 4999 <= latest - 2000 for _, start, _ in closed)
+
+
+def test_load_stores_each_row_once(spark, scratch_dir):
+    """Copies in the same file, in a later one and after a restart; then the whole source is loaded again."""
+    given = rows(200)
+    again = given[:120] + given[100:110] + given[3:9] + given[120:] + given[:2]
+    table = os.path.join(scratch_dir, "table")
+
+    def run(stream, base):
+        load_once(stream, table, f"{base}/checkpoint", "seq", F.to_date("arrived_at"), "day", block_keys=50)
+
+    run_in_parts(spark, scratch_dir, again, [60, 125, 140], run)
+    expected = [(seq, key, val, at.date()) for seq, at, key, val in given]
+    found = lambda: sorted(map(tuple, stored(spark, table).select("seq", "key_id", "val", "day").collect()))
+    assert found() == expected
+    run(stream_folder(spark, os.path.join(scratch_dir, "inbox"), SCHEMA), os.path.join(scratch_dir, "second"))
+    assert found() == expected
+
+
+def change(offset: int, op: str, id_: int | None, mobile: str | None = None) -> tuple:
+    """A database change event made up for the test."""
+    row = f'{{"id": {id_}, "mobile": "{mobile}"}}' if id_ is not None else "null"
+    before, after = (row, "null") if op == "d" else ("null", row)
+    value = f'{{"payload": {{"before": {before}, "after": {after}, "op": "{op}", "ts_ms": {1000 * offset}}}}}'
+    return ("users-cdc", id_ % 2 if id_ else 0, offset, None, value, T0)
+
+
+BUS = "topic string, kafka_partition int, kafka_offset long, msg_key string, msg_value string, ts timestamp"
+
+
+def test_users_are_merged_in_place(spark, scratch_dir):
+    events = [change(1, "c", 1, "a"), change(2, "c", 2, "b"), change(3, "u", 1, "c"), change(4, "d", 2), change(5, "r", 3, "d"), change(6, "c", 4, "e"), change(7, "d", 4)]
+    replayed = events[:5] + events[:3] + events[5:] + events[1:2]
+    base = run_in_parts(spark, scratch_dir, replayed, [2, 5, 8], users_cdc_upsert_job, BUS)
+    found = current_users(users_table(spark, f"{base}/users").read())
+    assert sorted(tuple(row)[:2] + (row["last_op"],) for row in found.collect()) == [(1, "c", "u"), (3, "d", "r")]
+
+
+def test_history_goes_on_after_a_delete_and_sets_bad_events_aside(spark, scratch_dir):
+    events = [change(1, "c", 1, "a"), change(2, "u", 1, "b"), change(3, "d", 1), change(4, "d", 1), change(5, "c", 1, "c"), change(6, "x", 1, "d"), change(7, "u", None), change(8, "c", 2, "z")]
+    base = os.path.join(scratch_dir, "history")
+    users_cdc_history_job(spark.createDataFrame(events, BUS), base)
+    found = spark.read.parquet(f"{base}/history").selectExpr("id", "version_no", "mobile", "unix_seconds(valid_from)", "unix_seconds(valid_to)", "is_current")
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "a", 1, 2, False), (1, 2, "b", 2, 3, False), (1, 3, "c", 5, None, True), (2, 1, "z", 8, None, True)]
+    assert sorted(row["kafka_offset"] for row in spark.read.parquet(f"{base}/set_aside").collect()) == [6, 7]

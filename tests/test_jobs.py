@@ -9,10 +9,11 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.routing import key_by
-from rivulet.operators.user import TaskFileRecorder, foreach_record
+from rivulet.operators.user import RecordWriter, foreach_record, stored_records
 from rivulet.plans.changes import compact_changes
 from rivulet.plans.orders import channel_summary
 from rivulet.sinks.messages import json_messages
@@ -106,14 +107,36 @@ def test_key_by_puts_equal_keys_in_one_partition(spark):
     assert homes.filter(F.col("homes") != 1).count() == 0
 
 
-def test_record_sink_writes_each_row_once_with_its_task(spark, scratch_dir):
+def test_record_sink_stores_each_row_once_with_its_task(spark, scratch_dir):
+    """A writer that keeps the task it was opened for and leaves one record out; the first run fails half-way, as made up here."""
+
+    def recorder(fails: bool):
+        class Recorder(RecordWriter):
+            def open(self, task_index):
+                self.opened = task_index
+
+            def process(self, record, task_index):
+                if fails and record.id == 350:
+                    raise RuntimeError("made-up failure")
+                return None if record.id == 7 else (record.id, self.opened)
+
+        return Recorder
+
     out = os.path.join(scratch_dir, "records")
-    df = spark.range(0, 500, numPartitions=5).select(F.col("id").alias("seq"))
-    foreach_record(df, lambda: TaskFileRecorder(out, "seq"))
-    back = spark.read.schema("seq long, task_index int").csv(out)
-    assert back.count() == 500
-    assert back.select("seq").distinct().count() == 500
-    assert sorted(r[0] for r in back.select("task_index").distinct().collect()) == [0, 1, 2, 3, 4]
+    records = lambda fails: stored_records(spark.range(0, 500, numPartitions=5), recorder(fails), "id long, task_index int")
+    with pytest.raises(Exception, match="made-up failure"):
+        records(True).write.parquet(out)
+    records(False).write.mode("overwrite").parquet(out)
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == [(i, i // 100) for i in range(500) if i != 7]
+
+
+def test_user_writer_sees_every_record(spark, scratch_dir):
+    class Touch(RecordWriter):
+        def process(self, record, task_index):
+            open(os.path.join(scratch_dir, f"{record.id}-{task_index}"), "w").close()
+
+    foreach_record(spark.range(0, 20, numPartitions=4), Touch)
+    assert len(os.listdir(scratch_dir)) == 20
 
 
 def test_channel_summary_matches_brute_force():

@@ -6,7 +6,7 @@ and repeated keys).
 
 import pytest
 
-from rivulet.plans import changes, keyed, messages, orders, outputs, students, ticks, words
+from rivulet.plans import changes, keyed, messages, orders, outputs, sales, students, ticks, words
 from support import assert_same, duck
 
 JSON_COLUMNS = ("data", "profile", "value_json", "key_json", "msg_value")
@@ -78,6 +78,15 @@ CASES = [
     (ticks.event_time_slide_sum, ticks.EVENT_TIME_SLIDE_SUM_SQL),
     (ticks.event_time_session_sum, ticks.EVENT_TIME_SESSION_SUM_SQL),
     (changes.dedupe_coupons, changes.DEDUPE_COUPONS_SQL),
+    (changes.user_coupon_wallet, changes.USER_COUPON_WALLET_SQL),
+    (changes.coupon_expiry_calendar, changes.COUPON_EXPIRY_CALENDAR_SQL),
+    (changes.coupon_changes_with_user, changes.COUPON_CHANGES_WITH_USER_SQL),
+    (messages.users_cdc_history, messages.USERS_CDC_HISTORY_SQL),
+    (keyed.stream_state_ttl_average, keyed.STATE_TTL_AVERAGE_SQL),
+    (keyed.stream_count_window_sum_by_key, keyed.COUNT_WINDOW_SUM_BY_KEY_SQL),
+    (sales.order_stream_load, sales.ORDER_STREAM_LOAD_SQL),
+    (sales.daily_top_products_by_province, sales.DAILY_TOP_PRODUCTS_BY_PROVINCE_SQL),
+    (sales.day_so_far_sales, sales.DAY_SO_FAR_SALES_SQL),
     (students.clean_student_text, students.CLEAN_STUDENT_TEXT_SQL),
     (outputs.text_file_sink, outputs.TEXT_FILE_SINK_SQL),
     (outputs.csv_running_count_sink, outputs.CSV_RUNNING_COUNT_SQL),
