@@ -122,16 +122,16 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     """``(doc_id, item_id, n_shared, n_item, containment)`` for every document and item it holds.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; further columns are
-    ignored. A document holds an item if at least the share ``containment`` of the item's
+    ignored. Items of different texts with the same id are searched each for itself, and the best held one is returned. A document holds an item if at least the share ``containment`` of the item's
     distinct ``length``-word shingles occur in it. Items of fewer words than a shingle
     can't be told from common phrases and are never found; null and empty texts match
-    nothing, and rows with null ids are left out. Repeated rows give one result.
+    nothing, and rows with null ids are left out. Repeated rows give one result. Texts of any length are searched whole.
     """
     spark = docs.sparkSession
     limit_batches(spark)
     form = "item_id long, n_shingles int, shingles array<long>, probes array<long>"
-    index = items.select("item_id", "text").where("item_id is not null").mapInPandas(_index(length), form)
-    index = saved(index.dropDuplicates(["item_id"]), "benchmark-index")
+    index = items.select("item_id", "text").where("item_id is not null").distinct().mapInPandas(_index(length), form)
+    index = saved(index.withColumn("item", F.struct("item_id", F.hash("shingles").alias("text"))).dropDuplicates(["item"]), "benchmark-index")
     size = F.greatest(F.lit(SMALLEST), F.least(F.lit(LARGEST), F.pow(2, F.ceil(F.log2("n_shingles")))))
     classes = sorted({int(row[0]) for row in index.select(size).distinct().collect()})
     result = "doc_id long, probes array<long>, shingles array<long>"
@@ -141,14 +141,16 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
         found = saved(docs.mapInPandas(_search(length, classes, filters), result), "benchmark-matches")
     else:
         found = spark.createDataFrame([], result)
-    probes = index.select("item_id", F.explode("probes").alias("probe"))
-    pairs = found.select("doc_id", F.explode("probes").alias("probe")).join(probes, "probe").select("doc_id", "item_id").distinct()
-    wanted = pairs.join(index.select("item_id", "n_shingles", F.explode("shingles").alias("shingle")), "item_id")
+    probes = index.select("item", F.explode("probes").alias("probe"))
+    pairs = found.select("doc_id", F.explode("probes").alias("probe")).join(probes, "probe").select("doc_id", "item").distinct()
+    wanted = pairs.join(index.select("item", "n_shingles", F.explode("shingles").alias("shingle")), "item")
     held = found.select("doc_id", F.explode("shingles").alias("shingle")).distinct()
-    shared = wanted.join(held, ["doc_id", "shingle"]).groupBy("doc_id", "item_id").agg(
+    shared = wanted.join(held, ["doc_id", "shingle"]).groupBy("doc_id", "item").agg(
         F.count("*").alias("n_shared"), F.first("n_shingles").cast("long").alias("n_item")
     )
-    return shared.withColumn("containment", F.col("n_shared") / F.col("n_item")).where(F.col("containment") >= containment)
+    shared = shared.withColumn("containment", F.col("n_shared") / F.col("n_item")).where(F.col("containment") >= containment)
+    best = shared.groupBy("doc_id", "item.item_id").agg(F.max(F.struct("containment", "n_item", "n_shared")).alias("b"))
+    return best.select("doc_id", "item_id", "b.n_shared", "b.n_item", "b.containment")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

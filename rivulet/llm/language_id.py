@@ -20,8 +20,8 @@ from rivulet.llm.storage import limit_batches
 from rivulet.llm.words import chunks
 from rivulet.sources.tables import read_table
 
-#: The model is fitted on about so many texts of each language, and on so many characters of each.
-SAMPLE, SAMPLE_CHARS = 800, 4000
+#: The model is fitted on about so many whole texts of each language.
+SAMPLE = 800
 #: Slots for n-grams of these lengths in bytes.
 SLOTS, LENGTHS = 4096, (2, 3, 4)
 ROUNDS, RATE, DECAY = 150, 2.0, 1e-5
@@ -65,15 +65,15 @@ def ngram_shares(texts: Sequence[str | None]) -> np.ndarray:
 class Model:
     """Bit classifiers, codewords and the weight of each bit."""
 
-    def __init__(self, texts: Sequence[str], languages: Sequence[str]):
+    def __init__(self, shares: np.ndarray, languages: Sequence[str]):
         self.names = sorted(set(languages))
         self.codes = codewords(len(self.names))
-        bits = self.codes[[self.names.index(x) for x in languages]] if len(texts) else np.zeros((0, self.codes.shape[1]), np.float32)
+        bits = self.codes[[self.names.index(x) for x in languages]] if len(shares) else np.zeros((0, self.codes.shape[1]), np.float32)
         self.weights = np.zeros((SLOTS, bits.shape[1]), np.float32)
         self.shift = np.zeros(bits.shape[1], np.float32)
         self.trust = np.ones(bits.shape[1], np.float32)
         if len(self.names) > 1:
-            self._fit(ngram_shares(texts), bits)
+            self._fit(shares, bits)
 
     def _fit(self, shares: np.ndarray, bits: np.ndarray) -> None:
         """Logistic regression of all bits at once, by gradient descent with momentum."""
@@ -98,6 +98,13 @@ class Model:
         return [self.names[i] if ok else UNKNOWN for i, ok in zip(best, known)], np.where(known, scores, 0.0)
 
 
+def _shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        texts = batch["text"].tolist()
+        packed = [row.astype(np.float16).tobytes() for start, end in chunks(texts) for row in ngram_shares(texts[start:end])]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "shares": packed})
+
+
 def language_of(text: Column, examples: DataFrame) -> Column:
     """A column ``(lang_pred, score, ambiguous)`` for whole texts, learned from a sample of ``examples(doc_id, text, lang)``.
 
@@ -105,8 +112,10 @@ def language_of(text: Column, examples: DataFrame) -> Column:
     """
     limit_batches(examples.sparkSession)
     sample = sample_per_label(examples.select("doc_id", "text", "lang").where("text is not null"), "doc_id", "lang", SAMPLE)
-    sample = sample.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").toPandas().sort_values(["doc_id", "text"])
-    model = examples.sparkSession.sparkContext.broadcast(Model(sample["text"].tolist(), sample["lang"].tolist()))
+    # Texts stay in the tasks; the driver gets a few kilobytes for each, whatever its length.
+    sample = sample.select("doc_id", "text", "lang").mapInPandas(_shares, "doc_id long, lang string, shares binary").toPandas().sort_values(["doc_id", "shares"])
+    shares = np.frombuffer(b"".join(sample["shares"]), np.float16).reshape(-1, SLOTS).astype(np.float32)
+    model = examples.sparkSession.sparkContext.broadcast(Model(shares, sample["lang"].tolist()))
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -28,13 +28,14 @@ from rivulet.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The vocabulary for two libraries: the first is several times faster, the second has no limit on runs of blanks.
+VOCABULARY, SLOWER_VOCABULARY = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 #: Tokens that the vocabulary has besides those in its file; text is never split within them.
 ADDED_TOKENS = {"<|endoftext|>": 50256}
 #: How the tokenizer cuts text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_encodings: dict[int, object] = {}
+_encoders: dict[int, list] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,15 +44,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _encoding(ranks: dict[bytes, int]):
-    """The encoder, made once per worker."""
+def _encode(text: str, vocabulary: tuple[dict[bytes, int], str]) -> list[int]:
+    """Token ids of a whole text; the encoders are made once per worker."""
     import tiktoken
 
-    key = id(ranks)
-    if key not in _encodings:
-        _encodings.clear()
-        _encodings[key] = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
-    return _encodings[key]
+    ranks, slower = vocabulary
+    key = hash(slower)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = [tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)]
+    try:
+        return _encoders[key][0].encode(text, allowed_special="all")
+    except ValueError:  # its pattern gives up on a million blanks in a row
+        from tokenizers import Tokenizer
+
+        if len(_encoders[key]) == 1:
+            _encoders[key].append(Tokenizer.from_str(slower))
+        return _encoders[key][1].encode(text, add_special_tokens=False).ids
 
 
 def cut(count: int, size: int) -> list[tuple[int, int]]:
@@ -60,14 +69,14 @@ def cut(count: int, size: int) -> list[tuple[int, int]]:
     return [(0, min(first, count)), *((start, size) for start in range(first, count, size))]
 
 
-def _pieces(ranks, size: int, with_ids: bool):
+def _pieces(vocabulary, size: int, with_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, part = _encoding(ranks.value), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         counted = [0] * (size + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode(text, allowed_special="all") if text else []
+                ids = _encode(text, vocabulary.value) if text else []
                 ids.append(END_ID)
                 packed = np.array(ids, "<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), size)):
@@ -150,14 +159,16 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, size: int = S
     token ids themselves as ``ids`` if ``with_ids``. A document is its ids and an end id; one longer than a sequence is
     cut into full pieces, of which the first may be shorter. Null and empty texts are
     just an end. Repeated rows and null ids are packed like any other; further
-    columns are ignored. No rows give no rows. ``vocabulary`` is the token file, by default
-    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names; only the driver reads it.
+    columns are ignored. No rows give no rows. A very long text is encoded whole, in one task. ``vocabulary`` is the folder with the
+    files ``byte_bpe_50k.tiktoken`` and ``byte_bpe_50k.json``, by default the one that ``TOKENIZER_DIR`` names; only the driver reads them.
     """
     spark = docs.sparkSession
     limit_batches(spark)
-    ranks = spark.sparkContext.broadcast(read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
+    place = vocabulary or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(place, SLOWER_VOCABULARY), encoding="utf-8") as lines:
+        shared = spark.sparkContext.broadcast((read_ranks(os.path.join(place, VOCABULARY)), lines.read()))
     form = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, part int, nth long"
-    pieces = docs.select("doc_id", "text").mapInPandas(_pieces(ranks, size, with_ids), form)
+    pieces = docs.select("doc_id", "text").mapInPandas(_pieces(shared, size, with_ids), form)
     pieces = saved(pieces if with_ids else pieces.drop("ids"), "packing-pieces")
     of_part = pieces.groupBy("length", "part").agg(F.count("*").alias("own"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -168,7 +168,8 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     """A row per record of the archives ``(file, size)``, read in ranges of ``range_bytes`` by as many tasks."""
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))
     ranges = files.select("file", starts.alias("start")).withColumn("end", F.col("start") + range_bytes)
-    return ranges.repartition("file", "start").mapInPandas(_read, _RECORD)
+    # The number is given, as Spark would put the few bytes of many ranges into one task.
+    return ranges.repartition(max(1, ranges.count()), "file", "start").mapInPandas(_read, _RECORD)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

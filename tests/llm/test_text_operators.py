@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -113,6 +114,13 @@ def test_contained_items_equal_brute_force(spark):
     assert len(rows) == len(set(rows)) and set(rows) == expected
 
 
+def test_items_that_share_an_id_are_all_searched(spark):
+    texts = [" ".join(words(i, 30)) for i in (1, 2)]
+    items = spark.createDataFrame([(5, texts[0]), (5, texts[1]), (5, texts[1])], "item_id long, text string").selectExpr("*", "1 as doc_id", "2 as shingles")
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[1]), (3, " ".join(texts)), (4, "x " * 500_000 + texts[0])], DOCS).selectExpr("*", "3 as item")
+    assert sorted(tuple(row)[:2] for row in contamination.contained_items(docs, items).collect()) == [(1, 5), (2, 5), (3, 5), (4, 5)]
+
+
 def test_scores_follow_the_smoothed_counts(spark):
     texts = [(i, " ".join(random.Random(i).choices(words(5, 8), k=30))) for i in range(40)] + [(70, None), (71, ""), (72, "never seen")]
     docs = spark.createDataFrame(texts, DOCS).withColumn("train", F.col("doc_id") % 4 != 0)
@@ -140,8 +148,8 @@ def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [" ".join(words(i, random.Random(i).randint(1, 900))) for i in range(80)] + [None, "", "\n\n  it's 42 \u00e9\u4e2d !!  ", "one <|endoftext|> two<|endoftext|><|endoftext|>\n", "word"]
-    docs = spark.createDataFrame(list(enumerate(texts)) + [(84, "word")], DOCS)
+    texts = [" ".join(words(i, random.Random(i).randint(1, 900))) for i in range(80)] + [None, "", "\n\n  it's 42 \u00e9\u4e2d !!  ", "one <|endoftext|> two<|endoftext|><|endoftext|>\n", " " * 1_000_000 + "end", "word"]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(85, "word")], DOCS)
     rows = packing.pack_documents(docs, size=256, with_ids=True).collect()
     by_doc, by_sequence = {}, {}
     for row in rows:
@@ -217,6 +225,30 @@ def test_wrappers_of_an_article_keep_it():
     assert html_text.main_text("<html class='nav-open'><body id='menu-page'><p>Text</p><nav>Menu</nav>", set()) == "Text"
 
 
+def test_only_the_article_stays_where_a_page_has_one():
+    # Pages made up for the test.
+    beside = "<div class='crumbs'>Home</div>{}<div class='more'>More</div>"
+    assert html_text.main_text(beside.format("<article>Text</article>"), set()) == "Text"
+    assert html_text.main_text(beside.format("<main>Text<form>Send</form></main>"), set()) == "Text"
+    assert html_text.main_text(beside.format("<article>One</article><article>Two</article><div class='related'><article>Other</article></div>"), set()) == "One Two"
+
+
+def test_wrappers_of_a_page_without_an_article_keep_it():
+    text = "Words of the page that are not in any article"
+    for wrapped in ("<form>{}<nav>Menu</nav></form>", "<div class='sidebar-layout'>{}<div class='sidebar'>Side</div></div>"):
+        assert html_text.main_text(wrapped.format(text), set()) == text
+    assert html_text.main_text(f"<form>Search</form>{text}<footer>{text} {text}</footer>", set()) == text
+
+
+def test_page_parsing_takes_time_in_proportion():
+    for part in ('<a "', "<a '>", "<div>x ", "<b>", "<", "<!", "<p>x</b>", "<div class='menu'><p>x"):
+        html = part * (1_000_000 // len(part))
+        start = time.process_time()
+        html_text.main_text(html, {1})
+        html_text.subtrees(*html_text.parse_page(html))
+        assert time.process_time() - start < 15, part
+
+
 def test_archives_give_every_page_back(spark, tmp_path):
     made = random.Random(4)
     shared = "<p>" + "é" * 600
