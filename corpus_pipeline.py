@@ -19,6 +19,8 @@ from rivulet.llm.quality import GOOD, quality_of
 from rivulet.llm.storage import saved
 from rivulet.sources.tables import read_table
 
+KEY = "_row_key"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the table ``labels``."""
@@ -31,21 +33,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.where((found["lang_pred"] != UNKNOWN) & ~found["ambiguous"])
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add a key that parts rows with different texts also if they have the same ``doc_id`` or none."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id. Of rows with the same id one stays, and all without an id."""
-    groups = saved(ngram_components(docs), "near-copies")
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    """One document of each group of near copies, that with the smallest id; one without an id only if none has one."""
+    keyed = with_key(docs)
+    groups = ngram_components(keyed.select(F.col(KEY).alias("doc_id"), "text")).select(F.col("doc_id").alias(KEY), "component_id")
+    groups = saved(groups.distinct(), "near-copies")
+    shared = groups.where(F.col(KEY) != F.col("component_id")).select("component_id").distinct()
+    members = keyed.select(KEY, "doc_id").join(groups.join(shared, "component_id", "left_semi"), KEY)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", KEY)).alias("first"))
+    members = saved(members.join(first, "component_id").where(F.col(KEY) != F.col(f"first.{KEY}")).select(KEY).distinct(), "near-copies-dropped")
+    kept = keyed.join(members, KEY, "left_anti")
+    repeated = saved(kept.groupBy(KEY).count().where("count > 1").select(KEY), "repeated-rows")
     if not repeated.isEmpty():
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+        once = kept.join(repeated, KEY, "left_semi").dropDuplicates([KEY])
+        kept = kept.join(repeated, KEY, "left_anti").unionByName(once)
     return kept.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't quote an item of the table ``benchmark``."""
-    leaks = contained_items(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    leaks = contained_items(keyed.select(F.col(KEY).alias("doc_id"), "text"), read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias(KEY))
+    return keyed.join(leaks.distinct(), KEY, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
