@@ -22,6 +22,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +38,8 @@ MAGIC = b"RVTOKEN1"
 CHUNK_BITS, BLOCK = 8, 512
 #: A file is closed once it holds this many tokens, and documents are read back about as many at a time.
 FILE_TOKENS, READ_TOKENS = 8 << 20, 1 << 20
-#: Words whose ids a worker remembers.
-KNOWN_WORDS = 500_000
+#: Words whose ids a worker remembers, and new ones that it encodes in one text.
+KNOWN_WORDS, JOINED_WORDS = 500_000, 512
 
 _tokenizers: dict[int, tuple] = {}
 
@@ -114,24 +116,54 @@ class TokenFile:
         return self.tokens(int(self.starts[number]), int(self.starts[number + 1]))
 
 
+def _word_ids(words: list[str], tokenizer) -> Iterator[bytes]:
+    """The ids of each word. Many go into one text, parted by a character that has an id of its own, as a call for each would take twice as long."""
+    mark = tokenizer.encode("\0", add_special_tokens=False).ids
+    groups = [words[at : at + JOINED_WORDS] for at in range(0, len(words), JOINED_WORDS)]
+    for group, found in zip(groups, tokenizer.encode_batch_fast([" \0 ".join(group) for group in groups], add_special_tokens=False)):
+        ids = np.array(found.ids, np.uint32)
+        cuts = np.flatnonzero(ids == mark[0])
+        if len(mark) == 1 and len(cuts) == len(group) - 1:
+            data, ends = ids.tobytes(), [-4, *(4 * cuts).tolist(), 4 * len(ids)]
+            yield from (data[start + 4 : end] for start, end in zip(ends[:-1], ends[1:]))
+        else:  # a word has the character too
+            yield from (np.array(own.ids, np.uint32).tobytes() for own in tokenizer.encode_batch_fast(group, add_special_tokens=False))
+
+
 def _encode(texts: Sequence[str | None], vocabulary) -> list[np.ndarray]:
-    """Ids of whole texts. The tokenizer never joins what a blank parts, so each distinct word is encoded once."""
+    """Ids of whole texts. The tokenizer drops blanks and never joins what they part, so each distinct word is encoded once."""
     key = hash(vocabulary.value)
     if key not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         from tokenizers import Tokenizer
 
         _tokenizers.clear()
-        _tokenizers[key] = Tokenizer.from_str(vocabulary.value), {}
-    tokenizer, known = _tokenizers[key]
-    parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
-    new = list(set().union(*parts) - known.keys())
-    known.update(zip(new, [np.array(found.ids, np.uint32).tobytes() for found in tokenizer.encode_batch(new, add_special_tokens=False)]))
-    end = np.array([END_ID], np.uint32).tobytes()
-    found = [np.frombuffer(b"".join(map(known.__getitem__, words)) + end, np.uint32) for words in parts]
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    return found
+        _tokenizers[key] = Tokenizer.from_str(vocabulary.value), {}, {}
+    tokenizer, known, older = _tokenizers[key]
+    texts = [(text or "").replace("\n", " ") for text in texts]
+    # Fewer words are different without capitals and the signs after them, where the vocabulary makes nothing of either.
+    if tokenizer.encode("Ab").ids == tokenizer.encode("ab").ids:
+        texts = [text.lower() if text.isascii() else text for text in texts]
+    whole = pa.array(texts, pa.large_string())
+    if tokenizer.encode("ab. ab, ").ids == tokenizer.encode("ab . ab , ").ids:
+        whole = pc.replace_substring_regex(whole, "([a-z])([.,]) ", r"\1 \2 ")
+    split = pc.split_pattern(whole, " ")
+    words = split.flatten().dictionary_encode()
+    names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    new = [name for name in names if name not in known]
+    known.update({name: older[name] for name in new if name in older})
+    new = [name for name in new if name not in older]
+    known.update(zip(new, _word_ids(new, tokenizer)))
+
+    ids = [known[name] for name in names]
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), np.frombuffer(b"".join(ids), np.uint32))
+    places = words.indices.to_numpy()
+    every = lists.take(words.indices).flatten().to_numpy()
+    bounds = np.append(0, np.cumsum(sizes[places]))[split.offsets.to_numpy()].tolist()
+    if len(known) > KNOWN_WORDS:  # what isn't used again goes next time
+        _tokenizers[key] = tokenizer, {}, known
+    return [np.append(every[start:end], np.uint32(END_ID)) for start, end in zip(bounds[:-1], bounds[1:])]
 
 
 _MANIFEST = "file string, tokens long, doc_id long, tie long, row long"
@@ -172,7 +204,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
 
     ``start`` is the number of tokens in all files before this one. Documents end with an id of their
     own, which is all that a null or empty text has. Rows without an id come first, and rows with the same id stand side by side.
-    Files hold about ``FILE_TOKENS`` tokens, or one longer document. ``vocabulary`` is a file of the tokenizers library, by default
+    Files hold about ``FILE_TOKENS`` tokens, or one longer document. ``vocabulary`` is a file of the tokenizers library that drops white space, by default
     ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names; only the driver reads it.
     """
     spark = docs.sparkSession
@@ -207,8 +239,10 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids_crc32)`` of every document in the files ``(file, start)``, a task for each file."""
-    return files.select("file", "start").repartition("file").mapInPandas(_read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    """``(doc_id, start, n_tokens, ids_crc32)`` of every document in the files ``(file, start)``, about a task for each file."""
+    files = files.select("file", "start")
+    # The number is given, as Spark would put the few bytes of many names into one task.
+    return files.repartition(max(1, files.count()), "file").mapInPandas(_read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def store_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def test_stored_tokens_equal_the_tokenizer(spark, monkeypatch):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    odd = [None, "", " \n\t ", "it's 'sa 42　é é İ ΟΔΟΣ x\x1cy 中文<|endoftext|>b", " " * 300_000 + "end", "word " * 50_000]
+    odd = [None, "", " \n\t ", "it's 'sa 42　é é İ ΟΔΟΣ x\x1cy 中文<|endoftext|>b", "a\0b \0 c", " " * 300_000 + "end", "word " * 50_000]
     texts = [prose(i, i * 7 % 300) for i in range(90)] + odd
     ids = random.Random(2).sample(range(-100, 1000), len(texts))
     rows = list(zip(ids, texts)) + [(None, "no id"), (ids[0], texts[0])]
