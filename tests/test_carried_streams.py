@@ -8,7 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from rivulet.plans.messages import current_users, users_cdc_history_job, users_cdc_upsert_job, users_table
+from rivulet.plans.messages import users_cdc_history_job, users_cdc_table, users_cdc_upsert_job
 from rivulet.sources.tables import stream_folder
 from rivulet.streaming.carried import all_batches, last_batch
 from rivulet.streaming.count_windows import PARTIAL, SUM_WINDOWS, run_buffer, run_expiring_windows, run_window_sums
@@ -173,8 +173,7 @@ def test_users_are_merged_in_place(spark, scratch_dir):
     events = [change(1, "c", 1, "a"), change(2, "c", 2, "b"), change(3, "u", 1, "c"), change(4, "d", 2), change(5, "r", 3, "d"), change(6, "c", 4, "e"), change(7, "d", 4)]
     replayed = events[:5] + events[:3] + events[5:] + events[1:2]
     base = run_in_parts(spark, scratch_dir, replayed, [2, 5, 8], users_cdc_upsert_job, BUS)
-    found = current_users(users_table(spark, f"{base}/users").read())
-    assert sorted(tuple(row)[:2] + (row["last_op"],) for row in found.collect()) == [(1, "c", "u"), (3, "d", "r")]
+    assert sorted((row["id"], row["mobile"], row["last_op"]) for row in users_cdc_table(spark, base).collect()) == [(1, "c", "u"), (3, "d", "r")]
 
 
 def test_history_goes_on_after_a_delete_and_sets_bad_events_aside(spark, scratch_dir):

@@ -10,6 +10,7 @@ from rivulet.operators.user import running_reduce
 from rivulet.plans import messages, words
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import runner
+from rivulet.streaming.keyed_table import KeyedTable
 
 
 @pytest.fixture()
@@ -74,15 +75,15 @@ def _word_counts(spark, base):
 
 
 RESTARTED = {
-    "text_lines": ("line_id % 2 = 0", words.resumable_word_count_job, _word_counts, words.resumable_word_count),
-    "bus_messages": ("ts < timestamp '2026-03-02 12:00:00'", messages.users_cdc_upsert_job, messages.users_cdc_table, messages.users_cdc_upsert),
+    "text_lines": ("line_id % 2 = 0", words.resumable_word_count_job, _word_counts, words.resumable_word_count, (runner, "write_batch_changes")),
+    "bus_messages": ("ts < timestamp '2026-03-02 12:00:00'", messages.users_cdc_upsert_job, messages.users_cdc_table, messages.users_cdc_upsert, (KeyedTable, "replace_buckets")),
 }
 
 
 @pytest.mark.parametrize("table", RESTARTED)
 def test_restarted_job_equals_one_run(spark, sf_small, scratch_dir, monkeypatch, table):
     """The job breaks off after it wrote its first batch, starts again, and starts once more when further rows have come."""
-    first, job, result, one_run = RESTARTED[table]
+    first, job, result, one_run, written_by = RESTARTED[table]
     rows, base = read_table(spark, sf_small, table), f"{scratch_dir}/job"
     early = F.coalesce(F.expr(first), F.lit(True))
     rows.where(early).write.parquet(f"{scratch_dir}/{table}.parquet")
@@ -91,11 +92,11 @@ def test_restarted_job_equals_one_run(spark, sf_small, scratch_dir, monkeypatch,
         write(*args)
         raise RuntimeError("lost after the write")
 
-    write = runner.write_batch_changes
-    monkeypatch.setattr(runner, "write_batch_changes", write_and_break)
+    write = getattr(*written_by)
+    monkeypatch.setattr(*written_by, write_and_break)
     with pytest.raises(Exception, match="lost after the write"):
         job(stream_table(spark, scratch_dir, table), base)
-    monkeypatch.setattr(runner, "write_batch_changes", write)
+    monkeypatch.setattr(*written_by, write)
     job(stream_table(spark, scratch_dir, table), base)
     before = sorted(result(spark, base).collect(), key=str)
     rows.where(~early).write.mode("append").parquet(f"{scratch_dir}/{table}.parquet")
