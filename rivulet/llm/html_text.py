@@ -166,7 +166,9 @@ def _spans(marked: list[tuple[int, int]], size: int) -> list[bool]:
 def subtrees(pieces: list[str], elements: list[tuple[str, int, int, int, bool]]) -> set[int]:
     """Hashes of all elements of a parsed page outside articles that hold text but no article."""
     articles = sorted(start for tag, start, *_ in elements if tag in _CONTENT)
-    words = _Words(pieces)
+    # No element with words of an article is hashed, so these, most of the page, are left out.
+    inside = _spans([(start, end) for tag, start, end, *_ in elements if tag in _CONTENT], len(pieces))
+    words = _Words(["" if skip else piece for piece, skip in zip(pieces, inside)])
     return {
         words.hash(tag, start, end)
         for tag, start, end, _, content in elements
@@ -211,7 +213,7 @@ def _list_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for host, html in zip(batch["host"], batch["html"]):
             pieces, elements = parse_page(html or "")
-            content = _Words(pieces).hash("", 0, len(pieces))
+            content = xxhash.xxh64_intdigest(" ".join("".join(pieces).split())) >> 1
             rows += [(host, content, x) for x in (_PAGE, *subtrees(pieces, elements))]
         yield pd.DataFrame(rows, columns=["host", "content", "subtree"])
 
