@@ -165,22 +165,15 @@ def _rare_keys(length: int, percent: int, frequencies, groups: int):
     return run
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for packed in batch["stars"]:
-            yield pd.DataFrame(np.frombuffer(packed, _STAR))
-
-
 def _join_group(group: pd.DataFrame) -> pd.DataFrame:
-    """Join the keys that one task owns; what was joined before passes through."""
-    stars, asked = group["stars"].dropna().tolist(), group.dropna(subset=["keys"])
+    """Join the keys that one task owns; its even share of what was joined before passes through."""
+    stars, asked = [np.frombuffer(x, _STAR) for x in group["stars"].dropna()], group.dropna(subset=["keys"])
     if len(asked):
         read = lambda name, kind: [np.frombuffer(x, kind) for x in asked[name]]
         nodes = np.concatenate([classes[owners] for classes, owners in zip(read("classes", np.int64), read("owners", np.uint32))])
         keys = np.concatenate(read("keys", np.uint32)).astype(np.uint64) | np.uint64(int(group["grp"].iloc[0]) << 32)
-        _, found = _stars(keys, nodes, np.concatenate(read("places", np.int32)))
-        stars += [found.tobytes()] if len(found) else []
-    return pd.DataFrame({"stars": stars})
+        stars.append(_stars(keys, nodes, np.concatenate(read("places", np.int32)))[1])
+    return pd.DataFrame(np.concatenate(stars))
 
 
 def tree_overlaps(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> dict[int, int]:
@@ -286,7 +279,7 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     keys = profile.agg(F.sum(F.col("size") * (100 - percent) / 100 + 1)).first()[0] or 0
     groups = int(keys // KEYS_PER_GROUP) + 1
     rare = known.select("text").mapInPandas(_rare_keys(length, percent, frequencies, groups), _KEYS_FORM)
-    stars = saved(rare.groupBy("grp").applyInPandas(_join_group, "stars binary").mapInPandas(_unpack, _STAR_FORM), "ngram-stars")
+    stars = saved(rare.groupBy("grp").applyInPandas(_join_group, _STAR_FORM), "ngram-stars")
 
     classes = profile.where("size > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap"))
     nodes = stars.groupBy("node").agg(F.count("*").alias("shared")).join(classes.withColumnRenamed("class", "node"), "node")
