@@ -328,6 +328,9 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     members = stars.select("key", "node", "place").join(nodes.join(roots, "node", "left").select("node", "size", "shared", component), "node")
     unsettled = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     members = saved(members.join(unsettled, "key").dropDuplicates(["key", "node"]), "ngram-unsettled")
+    # A shared passage gives many keys with the same members. One stands for all: the rarest, which allows the most links.
+    alike = members.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("who"), F.count("*").alias("many"), F.max("place").alias("place"))
+    members = members.join(alike.groupBy("who", "many").agg(F.max_by("key", F.struct("place", "key")).alias("key")).select("key"), "key")
     rest = members.alias("x").join(members.alias("y"), F.expr(f"x.key = y.key and x.component < y.component and {similar} and {reach}"))
     rest = saved(plausible(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()), "ngram-other-pairs")
     if not rest.isEmpty():
