@@ -1,4 +1,4 @@
-"""Jobs that keep and report sales: the order table, best-seller lists and the day's figures so far.
+"""Jobs that keep and report sales: the order table, best-seller lists, recommendations, and figures by day and minute.
 
 Input is the ``shop_orders`` table. Rows that are equal in ``seq`` are copies of one order. Provinces are
 compared without spaces at their ends and in lower case.
@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import trim_spaces
+from rivulet.operators.overlap import item_overlaps
 from rivulet.operators.time_windows import event_time
 from rivulet.operators.top import top_per_group
-from rivulet.plans.orders import MONEY, money_sum
+from rivulet.plans.orders import ARRIVAL, MONEY, money_sum
 from rivulet.session import materialize, work_dir
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.load import load_once, stored
+from rivulet.streaming.windows import latest_figures, run_restated_totals
 
 DAY_MS, STEP_MS = 86_400_000, 600_000
 
@@ -74,6 +76,29 @@ def day_so_far_sales(spark: SparkSession, folder: str, step_ms: int = STEP_MS) -
     )
 
 
+def minute_revenue_restated(spark: SparkSession, folder: str, size_s: int = 60, delay_s: float = 2.0, lateness_s: int = 3600) -> DataFrame:
+    """Orders and revenue per minute as first published, when a 2 s watermark closes it, and as corrected for orders up to an hour late.
+
+    The stream's table ``too_late`` keeps the orders that came later still.
+    """
+    base = work_dir(spark, "minute_revenue_restated")
+    stream = stream_table(spark, folder, "shop_orders").select(*ARRIVAL, "event_ms", "money")
+    run_restated_totals(stream, "event_ms", ARRIVAL, size_s * 1000, int(delay_s * 1000), lateness_s * 1000, "money", base)
+    return latest_figures(spark, base).select(
+        F.timestamp_millis("start_ms").alias("window_start"), F.col("first_rows").alias("first_orders"),
+        F.col("first_total").cast("double").alias("first_revenue"), F.col("final_rows").alias("final_orders"),
+        F.col("final_total").cast("double").alias("final_revenue"),
+    )
+
+
+def products_bought_together(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The n products whose buyers overlap most with each product's own; ties go to the smaller pid."""
+    bought = read_table(spark, folder, "shop_orders").where("quantity > 0")
+    overlaps = item_overlaps(bought, "uid", "pid").toDF("pid", "other_pid", "common_buyers", "overlap")
+    top = top_per_group(overlaps, ["pid"], [F.desc("overlap"), F.asc("other_pid")], n)
+    return top.select("pid", "rank", "other_pid", "common_buyers", "overlap")
+
+
 # ------------------------------------------------------- SQL of the results
 
 _ONCE = (
@@ -98,3 +123,21 @@ DAY_SO_FAR_SALES_SQL = (
     "CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, CAST(sum(CAST(money AS DECIMAL(20,2))) AS DOUBLE) AS revenue "
     "FROM s JOIN o ON o.sale_day = s.sale_day AND o.area = s.area AND o.step <= s.step GROUP BY s.sale_day, s.area, s.step"
 )
+
+_IN_TIME = "FILTER (mark IS NULL OR mark < start + 59999)"
+
+MINUTE_REVENUE_RESTATED_SQL = (
+    "WITH o AS (SELECT DISTINCT ON (seq) seq, arrived_at, event_ms, event_ms // 60000 * 60000 AS start, CAST(money AS DECIMAL(20,2)) AS money "
+    "FROM shop_orders), w AS (SELECT *, max(event_ms) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS mark "
+    f"FROM o) SELECT make_timestamptz(start * 1000) AS window_start, count(*) {_IN_TIME} AS first_orders, "
+    f"CAST(sum(money) {_IN_TIME} AS DOUBLE) AS first_revenue, count(*) AS final_orders, CAST(sum(money) AS DOUBLE) AS final_revenue "
+    "FROM w WHERE mark IS NULL OR mark < start + 59999 + 3600000 GROUP BY start"
+)
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    "WITH b AS (SELECT DISTINCT uid, pid FROM shop_orders WHERE quantity > 0), n AS (SELECT pid, count(*) AS buyers FROM b GROUP BY pid), "
+    "c AS (SELECT x.pid, y.pid AS other_pid, count(*) AS common_buyers FROM b x JOIN b y ON x.uid = y.uid AND x.pid <> y.pid GROUP BY ALL), "
+    "s AS (SELECT c.*, common_buyers / (p.buyers + q.buyers - common_buyers) AS overlap FROM c JOIN n p ON p.pid = c.pid JOIN n q ON q.pid = c.other_pid), "
+    "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY pid ORDER BY overlap DESC, other_pid) AS INT) AS rank FROM s) "
+    "SELECT pid, rank, other_pid, common_buyers, overlap FROM r WHERE rank <= 10"
+)

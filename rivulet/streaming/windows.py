@@ -2,7 +2,7 @@
 
 :func:`run_event_sums` follows the exact rule: the watermark moves with every row, so a row
 is late or not regardless of where micro-batches are cut. Open windows and the greatest event time are carried
-from batch to batch.
+from batch to batch. :func:`run_restated_totals` does the same and corrects closed windows for a while when late rows arrive.
 
 :func:`event_window_counts_until_end` leaves the windows to Spark's engine, whose watermark moves between
 micro-batches. In append mode Spark emits a window once the watermark passes its end, and
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.ordered import running
 from rivulet.session import materialize
 from rivulet.streaming import runner
-from rivulet.streaming.carried import Tables, run_carried
+from rivulet.streaming.carried import Tables, all_batches, last_batch, run_carried
 
 END_MARKER = "_end_of_input"
 # Event time of the end-of-input marker: far beyond any real event.
@@ -114,3 +114,73 @@ def run_event_sums(
         return {"closed": sums.where(closed), "open": sums.where(~closed), "clock": batch.sparkSession.createDataFrame([(reached,)], "reached long")}
 
     run_carried(stream, step, base, {"open": f"{types}, start_ms long, total long", "clock": "reached long"}, processing_time)
+
+
+#: What is known of a window: counts and totals of the rows in time and of all rows, and how often that was published.
+FIGURES = "start_ms long, first_rows long, first_total decimal(38,2), final_rows long, final_total decimal(38,2), revision int"
+
+
+def run_restated_totals(
+    stream: DataFrame,
+    event_ms: str,
+    order_by: Sequence[str],
+    size_ms: int,
+    delay_ms: int,
+    lateness_ms: int,
+    value: str,
+    base: str,
+    processing_time: str | None = None,
+) -> None:
+    """Rows and the total of ``value`` per tumbling window, published when the watermark closes it and again when late rows change it.
+
+    Rows must arrive in ``order_by`` order, whose last column is a whole number; rows that are equal in it are copies and count once. The
+    watermark before a row is the greatest event time of all earlier rows less ``delay_ms``. A row is late once it has reached the last
+    millisecond of the row's window, and too late ``lateness_ms`` after that. Tables under ``base``: ``figures`` has a row for each
+    revision of a window, ``too_late`` the rows left out, and the carried ``open`` every window that may still change, with revision 0
+    if it wasn't published yet.
+    """
+    key = order_by[-1]
+    last_ms = lambda start: start + F.lit(size_ms - 1)
+
+    def step(batch: DataFrame, before: Tables) -> Tables:
+        reached, last_key = before["clock"].first() or (None, None)
+        # Copies stand side by side in the stream, so a cut can only part those of the last row before it.
+        once = materialize(batch.where(~F.col(key).eqNullSafe(F.lit(last_key).cast("long"))).dropDuplicates([key]))
+        earlier = running(once, {"_before": ("max", event_ms)}, order_by, (), inclusive=False)
+        start = (F.floor(F.col(event_ms) / size_ms) * size_ms).cast("long")
+        watermark = F.greatest("_before", F.lit(reached).cast("long")) - F.lit(delay_ms)
+        behind = F.coalesce(watermark - last_ms(start), F.lit(-1))
+        timed = materialize(earlier.select(*batch.columns, start.alias("start_ms"), behind.alias("_behind")))
+
+        in_time, amount = F.col("_behind") < 0, F.col(value).cast("decimal(20,2)")
+        new = timed.where(F.col("_behind") < lateness_ms).groupBy("start_ms").agg(
+            F.count_if(in_time).alias("first_rows"), F.sum(F.when(in_time, amount)).cast("decimal(38,2)").alias("first_total"),
+            F.count("*").alias("final_rows"), F.sum(amount).cast("decimal(38,2)").alias("final_total"), F.lit(0).alias("revision"),
+        )
+        both = new.withColumn("_new", F.lit(True)).unionByName(before["open"].withColumn("_new", F.lit(False)))
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in (part.split(" ") for part in FIGURES.split(", ")[1:-1])]
+        windows = both.groupBy("start_ms").agg(*sums, F.max("revision").alias("revision"), F.max("_new").alias("_new"))
+
+        ahead, last = once.agg(F.max(event_ms), F.max_by(key, F.struct(*order_by))).first()
+        reached = max((x for x in (reached, ahead) if x is not None), default=None)
+        mark = F.lit(None if reached is None else reached - delay_ms).cast("long")
+        publish = F.coalesce(last_ms(F.col("start_ms")) <= mark, F.lit(False)) & (F.col("_new") | (F.col("revision") == 0))
+        windows = materialize(windows.withColumn("_publish", publish).withColumn("revision", F.col("revision") + F.col("_publish").cast("int")))
+        may_change = F.coalesce(last_ms(F.col("start_ms")) + F.lit(lateness_ms) > mark, F.lit(True))
+        clock = [(reached, last_key if last is None else last)]
+        return {
+            "figures": windows.where("_publish").drop("_new", "_publish"),
+            "too_late": timed.where(F.col("_behind") >= lateness_ms).select(*batch.columns),
+            "open": windows.where(may_change).drop("_new", "_publish"),
+            "clock": batch.sparkSession.createDataFrame(clock, "reached long, last_key long"),
+        }
+
+    run_carried(stream, step, base, {"open": FIGURES, "clock": "reached long, last_key long"}, processing_time)
+
+
+def latest_figures(spark: SparkSession, base: str) -> DataFrame:
+    """Each window of :func:`run_restated_totals` as last published, or as it stands where the end of the input left it open."""
+    known = all_batches(spark, base, "figures", FIGURES).unionByName(last_batch(spark, base, "open", FIGURES).where("revision = 0"))
+    columns = [part.split(" ")[0] for part in FIGURES.split(", ")[1:-1]]
+    latest = known.groupBy("start_ms").agg(F.max_by(F.struct(*columns), "revision").alias("latest"))
+    return latest.select("start_ms", "latest.*")

@@ -13,7 +13,7 @@ from rivulet.sources.tables import stream_folder
 from rivulet.streaming.carried import all_batches, last_batch
 from rivulet.streaming.count_windows import PARTIAL, SUM_WINDOWS, run_buffer, run_expiring_windows, run_window_sums
 from rivulet.streaming.load import load_once, stored
-from rivulet.streaming.windows import run_event_sums
+from rivulet.streaming.windows import FIGURES, latest_figures, run_event_sums, run_restated_totals
 
 T0 = dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc)
 SCHEMA = "seq long, arrived_at timestamp, key_id long, val long"
@@ -141,6 +141,43 @@ def test_event_sums(spark, scratch_dir, cuts):
     assert all(start + 4999 > latest - 2000 for _, start, _ in still_open) and all(start + 4999 <= latest - 2000 for _, start, _ in closed)
 
 
+@pytest.mark.parametrize("cuts", CUTS)
+def test_restated_totals(spark, scratch_dir, cuts):
+    """Windows of 5 s, corrected for 10 s. Rows are up to 40 s late, and some come twice, also on both sides of a cut."""
+    made = random.Random(11)
+    given = []
+    for seq, at, key, val in rows():
+        row = (seq, at - dt.timedelta(seconds=made.choice([0, 0, 1, 3, 12, 40])), key, val)
+        given += [row] * made.choice([1, 1, 2])
+    cuts = cuts and sorted({*cuts, next(i for i in range(100, len(given)) if given[i] == given[i - 1])})
+    expected, left_out, latest, seen = {}, [], None, set()
+    for seq, at, _, val in given:
+        if seq in seen:
+            continue
+        seen.add(seq)
+        ms = int(at.timestamp() * 1000)
+        behind = -1 if latest is None else latest - 2000 - (ms // 5000 * 5000 + 4999)
+        latest = max(ms, latest or ms)
+        if behind >= 10_000:
+            left_out.append(seq)
+            continue
+        first, final = expected.setdefault(ms // 5000 * 5000, ([], []))
+        final.append(val)
+        if behind < 0:
+            first.append(val)
+    total = lambda values: sum(known) if (known := [v for v in values if v is not None]) else None
+
+    def run(stream, base):
+        run_restated_totals(stream.withColumn("event_ms", F.unix_millis("arrived_at")), "event_ms", ["seq"], 5000, 2000, 10_000, "val", base)
+
+    base = run_in_parts(spark, scratch_dir, given, cuts, run)
+    found = {row[0]: tuple(row[1:]) for row in latest_figures(spark, base).collect()}
+    assert found == {start: (len(a), total(a), len(b), total(b)) for start, (a, b) in expected.items()}
+    assert left_out and sorted(row["seq"] for row in all_batches(spark, base, "too_late", SCHEMA).collect()) == left_out
+    revisions = all_batches(spark, base, "figures", FIGURES).groupBy("start_ms").agg(F.count("*"), F.max("revision"), F.countDistinct("first_rows", "first_total"))
+    assert all(count == last and kept <= 1 for _, count, last, kept in revisions.collect())
+
+
 def test_load_stores_each_row_once(spark, scratch_dir):
     """Copies in the same file, in a later one and after a restart; then the whole source is loaded again."""
     given = rows(200)

@@ -9,11 +9,13 @@ import datetime as dt
 import json
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rivulet.functions.text import split_keep_inner
+from rivulet.operators import overlap
 from rivulet.operators.changelog import retract_changelog, upsert_changelog
 from rivulet.operators.count_windows import count_window
 from rivulet.operators.enrich import ip_number, range_lookup
@@ -329,3 +331,29 @@ def test_rule_check_finds_every_overlap(spark, rules, ok):
     else:
         with pytest.raises(ValueError, match="overlap"):
             check_rules(df)
+
+
+def test_item_overlaps_equal_brute_force(spark, monkeypatch):
+    """Many small tiles, buckets and steps; one holder has every item, and some rows are repeated or hold a null."""
+    made = random.Random(3)
+    held = [("all", f"i{n}") for n in range(40)] + [(f"h{made.randrange(60)}", f"i{int(made.random() ** 2 * 40)}") for _ in range(500)]
+    monkeypatch.setattr(overlap, "TASK_ROWS", 50)
+    df = spark.createDataFrame([*held, *held[:30], (None, "i1"), ("h1", None)], "who string, what string")
+    found = {(row[0], row[1]): (row[2], row[3]) for row in overlap.item_overlaps(df, "who", "what", tile_items=12).collect()}
+    holders = {}
+    for who, what in held:
+        holders.setdefault(what, set()).add(who)
+    expected = {(a, b): (len(x & y), len(x & y) / len(x | y)) for a, x in holders.items() for b, y in holders.items() if a != b and x & y}
+    assert found == expected
+    assert overlap.item_overlaps(df.limit(0), "who", "what").count() == 0
+
+
+def test_common_holders_are_counted_in_steps(monkeypatch):
+    monkeypatch.setattr(overlap, "STEP_PAIRS", 3)
+    x = np.array([[1, 1, 2, 5, 7], [0, 1, 0, 2, 1]])
+    y = np.array([[7, 1, 2, 1, 1, 9], [1, 0, 0, 1, 2, 0]])
+    expected = np.zeros((3, 3), int)
+    for holder, item in x.T:
+        for other, second in y.T:
+            expected[item, second] += holder == other
+    assert (overlap.count_common(*x, *y, (3, 3)) == expected).all()

@@ -87,6 +87,8 @@ CASES = [
     (sales.order_stream_load, sales.ORDER_STREAM_LOAD_SQL),
     (sales.daily_top_products_by_province, sales.DAILY_TOP_PRODUCTS_BY_PROVINCE_SQL),
     (sales.day_so_far_sales, sales.DAY_SO_FAR_SALES_SQL),
+    (sales.minute_revenue_restated, sales.MINUTE_REVENUE_RESTATED_SQL),
+    (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (students.clean_student_text, students.CLEAN_STUDENT_TEXT_SQL),
     (outputs.text_file_sink, outputs.TEXT_FILE_SINK_SQL),
     (outputs.csv_running_count_sink, outputs.CSV_RUNNING_COUNT_SQL),
