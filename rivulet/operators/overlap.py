@@ -1,4 +1,4 @@
-"""How many holders any two items have in common, without a row for every pair of items of a holder.
+"""The items whose holders overlap most with each item's own, without a row for every pair of items of a holder.
 
 Items are dealt into tiles and holders into buckets. A task counts one bucket's common
 holders of two tiles in a small table and returns a row for each pair that occurs, so a holder of very many
@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.top import top_per_group
 from rivulet.session import materialize
 
 #: Items in a tile and rows in a task, on average, and pairs counted in one step.
@@ -44,27 +45,31 @@ def _count_tiles(group: pd.DataFrame) -> pd.DataFrame:
     if low == high:
         common = np.triu(common, 1)  # items are numbered in order, so every bucket names a pair alike
     a, b = np.nonzero(common)
-    return pd.DataFrame({"a": np.asarray(x_names, np.int64)[a], "b": np.asarray(y_names, np.int64)[b], "common": common[a, b]})
+    holders = group.drop_duplicates("item").set_index("item")["holders"]
+    ends = holders.loc[x_names].to_numpy()[a] + holders.loc[y_names].to_numpy()[b]
+    return pd.DataFrame({"a": np.asarray(x_names, np.int64)[a], "b": np.asarray(y_names, np.int64)[b], "common": common[a, b], "holders": ends})
 
 
-def item_overlaps(held: DataFrame, holder: str, item: str, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """``(item, other, common, overlap)`` for every two items with a common holder, in both directions.
+def closest_items(held: DataFrame, holder: str, item: str, n: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+    """``(item, rank, other, common, overlap)`` for the ``n`` others that overlap most with each item; ties go to the smaller name.
 
     ``held`` has a row for each ``item`` of each ``holder``; repeated rows count once and rows with a null are ignored.
-    ``overlap`` is the number of common holders divided by that of holders of at least one of the two.
+    ``overlap`` is the number of common holders divided by that of holders of at least one of the two. Items
+    without a common holder aren't paired.
     """
     held = materialize(held.select(F.col(holder).alias("holder"), F.col(item).alias("name")).dropna().distinct())
-    items = held.groupBy("name").agg(F.count("*").alias("holders"))
+    # Numbers in the order of names break ties like the names, which are only read again for the result.
+    items = held.groupBy("name").agg(F.count("*").alias("holders")).orderBy("name")
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
     tiles = items.count() // tile_items + 1
     buckets = 2 * held.count() // (tiles * TASK_ROWS) + 1
-    tile = F.pmod(F.xxhash64("item"), F.lit(tiles))
-    rows = held.join(items.select("name", "item"), "name").select("holder", "item", tile.alias("tile"), F.pmod(F.xxhash64("holder"), F.lit(buckets)).alias("bucket"))
+    tile, bucket = F.pmod(F.xxhash64("item"), F.lit(tiles)), F.pmod(F.xxhash64("holder"), F.lit(buckets))
+    rows = held.join(items, "name").select("holder", "item", "holders", tile.alias("tile"), bucket.alias("bucket"))
     rows = rows.withColumn("_with", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).withColumns({"low": F.least("tile", "_with"), "high": F.greatest("tile", "_with")})
-    pairs = rows.drop("_with").groupBy("bucket", "low", "high").applyInPandas(_count_tiles, "a long, b long, common long")
-    pairs = pairs.groupBy("a", "b").agg(F.sum("common").alias("common"))
-    end = lambda name: items.select(F.col("item").alias(name), F.col("name").alias(f"{name}_name"), F.col("holders").alias(f"{name}_holders"))
-    pairs = pairs.join(end("a"), "a").join(end("b"), "b")
-    overlap = F.col("common") / (F.col("a_holders") + F.col("b_holders") - F.col("common"))
-    directions = F.array(*(F.struct(F.col(x).alias("item"), F.col(y).alias("other")) for x, y in (("a_name", "b_name"), ("b_name", "a_name"))))
-    return pairs.select(F.explode(directions).alias("_pair"), "common", overlap.alias("overlap")).select("_pair.*", "common", "overlap")
+    pairs = rows.drop("_with").groupBy("bucket", "low", "high").applyInPandas(_count_tiles, "a long, b long, common long, holders long")
+    pairs = pairs.groupBy("a", "b").agg(F.sum("common").alias("common"), F.first("holders").alias("holders"))
+    directions = F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")), F.struct(F.col("b").alias("x"), F.col("a").alias("y"))))
+    pairs = pairs.select(directions.alias("_pair"), "common", (F.col("common") / (F.col("holders") - F.col("common"))).alias("overlap")).select("_pair.*", "common", "overlap")
+    top = top_per_group(pairs, ["x"], [F.desc("overlap"), F.asc("y")], n)
+    named = lambda end, name: items.select(F.col("item").alias(end), F.col("name").alias(name))
+    return top.join(named("x", "item"), "x").join(named("y", "other"), "y").select("item", "rank", "other", "common", "overlap")

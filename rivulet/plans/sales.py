@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import trim_spaces
-from rivulet.operators.overlap import item_overlaps
+from rivulet.operators.overlap import closest_items
 from rivulet.operators.time_windows import event_time
 from rivulet.operators.top import top_per_group
 from rivulet.plans.orders import ARRIVAL, MONEY, money_sum
@@ -94,9 +94,7 @@ def minute_revenue_restated(spark: SparkSession, folder: str, size_s: int = 60,
 def products_bought_together(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The n products whose buyers overlap most with each product's own; ties go to the smaller pid."""
     bought = read_table(spark, folder, "shop_orders").where("quantity > 0")
-    overlaps = item_overlaps(bought, "uid", "pid").toDF("pid", "other_pid", "common_buyers", "overlap")
-    top = top_per_group(overlaps, ["pid"], [F.desc("overlap"), F.asc("other_pid")], n)
-    return top.select("pid", "rank", "other_pid", "common_buyers", "overlap")
+    return closest_items(bought, "uid", "pid", n).toDF("pid", "rank", "other_pid", "common_buyers", "overlap")
 
 
 # ------------------------------------------------------- SQL of the results

@@ -333,19 +333,22 @@ def test_rule_check_finds_every_overlap(spark, rules, ok):
             check_rules(df)
 
 
-def test_item_overlaps_equal_brute_force(spark, monkeypatch):
+def test_closest_items_equal_brute_force(spark, monkeypatch):
     """Many small tiles, buckets and steps; one holder has every item, and some rows are repeated or hold a null."""
     made = random.Random(3)
     held = [("all", f"i{n}") for n in range(40)] + [(f"h{made.randrange(60)}", f"i{int(made.random() ** 2 * 40)}") for _ in range(500)]
     monkeypatch.setattr(overlap, "TASK_ROWS", 50)
     df = spark.createDataFrame([*held, *held[:30], (None, "i1"), ("h1", None)], "who string, what string")
-    found = {(row[0], row[1]): (row[2], row[3]) for row in overlap.item_overlaps(df, "who", "what", tile_items=12).collect()}
+    found = sorted(map(tuple, overlap.closest_items(df, "who", "what", 7, tile_items=12).collect()))
     holders = {}
     for who, what in held:
         holders.setdefault(what, set()).add(who)
-    expected = {(a, b): (len(x & y), len(x & y) / len(x | y)) for a, x in holders.items() for b, y in holders.items() if a != b and x & y}
-    assert found == expected
-    assert overlap.item_overlaps(df.limit(0), "who", "what").count() == 0
+    expected = []
+    for a, x in holders.items():
+        others = sorted((-len(x & y) / len(x | y), b, len(x & y)) for b, y in holders.items() if a != b and x & y)
+        expected += [(a, rank, b, common, -overlapping) for rank, (overlapping, b, common) in enumerate(others[:7], 1)]
+    assert found == sorted(expected)
+    assert overlap.closest_items(df.limit(0), "who", "what", 7).count() == 0
 
 
 def test_common_holders_are_counted_in_steps(monkeypatch):
