@@ -45,9 +45,12 @@ def numbered_tokens(lines: DataFrame) -> DataFrame:
     """Tokens with ``k``, the occurrence number of their word in token order.
 
     Buckets are cut on line_id, so they are sized on the lines themselves
-    (one cheap pass) instead of on the tokenized lines.
+    (one cheap pass) instead of on the tokenized lines; separators tell how
+    many tokens there are to share among tasks.
     """
-    return row_number(tokens(lines), TOKEN_ORDER, keys=["word"], name="k", width=bucket_width(lines, "line_id"))
+    pieces = F.length("line") - F.length(F.replace("line", F.lit(SPACE), F.lit(""))) + 1
+    width = bucket_width(lines, "line_id", expands=pieces)
+    return row_number(tokens(lines), TOKEN_ORDER, keys=["word"], name="k", width=width)
 
 
 # ---------------------------------------------------------------- batch jobs
