@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rivulet.plans import words
 
 
-@pytest.mark.parametrize("job", [words.fold_seeded_word_count, words.fold_word_label, words.upsert_word_count])
+@pytest.mark.parametrize("job", [words.fold_seeded_word_count, words.fold_word_label, words.upsert_word_count, words.retract_word_count])
 def test_token_scans_are_shared_among_tasks(spark, sf_small, monkeypatch, job):
     monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 200)
     tasks = job(spark, sf_small).groupBy(F.spark_partition_id()).count().collect()
