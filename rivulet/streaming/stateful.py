@@ -104,7 +104,7 @@ def running_count_by_batch(
     """Running count per key over a stream, one row per input row, with no per-key Python.
 
     Each micro-batch is numbered per key with the skew-safe ordered scan
-    (a hot key is spread over many tasks) and offset by the key's count
+    (a hot key is spread over many tasks), starting from the key's count
     before the batch, read from the counts table that the previous batch
     wrote. A batch writes its rows to ``base/out/_batch=<id>`` and the full
     updated counts to ``base/state/_batch=<id>``, both with overwrite, so a
@@ -114,7 +114,7 @@ def running_count_by_batch(
     continues after the last committed batch. Output rows are written in
     ``file_format`` with ``options``. Returns the output folder.
     """
-    from rivulet.operators.ordered import row_number
+    from rivulet.operators.ordered import bucket_width, running
     from rivulet.streaming import runner
 
     keys, order_by, out_cols = list(keys), list(order_by), list(out_cols)
@@ -132,14 +132,14 @@ def running_count_by_batch(
                 prior = spark.createDataFrame([], state_schema)
             else:
                 prior = spark.read.schema(state_schema).parquet(f"{state_dir}/_batch={batch_id - 1}")
-            numbered = row_number(rows, order_by, keys, name="_k")
-            on = [numbered[k].eqNullSafe(prior[k]) for k in keys]
-            counted = numbered.join(prior, on, "left").withColumn(
-                count_name, F.coalesce(prior["_seen"], F.lit(0)) + numbered["_k"]
-            )
-            counted.select(*[numbered[c] if c in numbered.columns else F.col(c) for c in out_cols]).write.mode(
-                "overwrite"
-            ).format(file_format).options(**(options or {})).save(f"{out_dir}/_batch={batch_id}")
+            # Earlier counts stand in front of the key's rows: without a place in the order, they sort first.
+            seen = prior.select(*keys, F.col("_seen").alias("_weight"), F.lit(False).alias("_new"))
+            weighted = rows.withColumns({"_weight": F.lit(1).cast("long"), "_new": F.lit(True)})
+            counted = running(
+                weighted.unionByName(seen, allowMissingColumns=True), {count_name: ("sum", "_weight")}, [*order_by, "_new"], keys,
+                width=bucket_width(rows, order_by[0]),
+            ).where("_new")
+            counted.select(*out_cols).write.mode("overwrite").format(file_format).options(**(options or {})).save(f"{out_dir}/_batch={batch_id}")
             added = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
             on = [added[k].eqNullSafe(prior[k]) for k in keys]
             merged = added.join(prior, on, "full_outer").select(

@@ -12,3 +12,11 @@ def test_token_scans_are_shared_among_tasks(spark, sf_small, monkeypatch, job):
     tasks = job(spark, sf_small).groupBy(F.spark_partition_id()).count().collect()
     rows = [row["count"] for row in tasks]
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
+
+
+@pytest.mark.parametrize("job", [words.streaming_running_word_count])
+def test_streamed_counts_are_shared_among_tasks(spark, sf_small, monkeypatch, job):
+    monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 200)
+    files = job(spark, sf_small).groupBy(F.input_file_name()).count().collect()
+    rows = [row["count"] for row in files]
+    assert len(rows) > 8 and max(rows) < sum(rows) / 3
