@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.plans import words
+from rivulet.plans import outputs, words
 
 
 @pytest.mark.parametrize("job", [words.fold_seeded_word_count, words.fold_word_label, words.upsert_word_count, words.retract_word_count])
@@ -14,7 +14,7 @@ def test_token_scans_are_shared_among_tasks(spark, sf_small, monkeypatch, job):
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
 
 
-@pytest.mark.parametrize("job", [words.streaming_running_word_count])
+@pytest.mark.parametrize("job", [words.streaming_running_word_count, outputs.csv_running_count_sink])
 def test_streamed_counts_are_shared_among_tasks(spark, sf_small, monkeypatch, job):
     monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 200)
     files = job(spark, sf_small).groupBy(F.input_file_name()).count().collect()
