@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.plans import outputs, words
+from rivulet.plans import orders, outputs, words
 
 
 @pytest.mark.parametrize("job", [words.fold_seeded_word_count, words.fold_word_label, words.upsert_word_count, words.retract_word_count])
@@ -20,3 +20,10 @@ def test_streamed_counts_are_shared_among_tasks(spark, sf_small, monkeypatch, jo
     files = job(spark, sf_small).groupBy(F.input_file_name()).count().collect()
     rows = [row["count"] for row in files]
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
+
+
+def test_sliding_money_is_shared_among_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 100)
+    tasks = orders.sql_hop_window_money(spark, sf_small).groupBy(F.spark_partition_id()).count().collect()
+    rows = [row["count"] for row in tasks]
+    assert len(rows) > 8 and max(rows) < sum(rows) / 3
