@@ -152,3 +152,13 @@ def test_channel_summary_matches_brute_force():
     got = channel_summary(window)
     rows = list(zip(got["channel"], got["orders"], got["units"], got["money"]))
     assert rows == [("app", 2, 1, 3.1), ("web", 2, 5, 2.0), ("unknown", 1, 2, 0.0)]
+
+
+def test_channel_summary_of_a_small_window_costs_little_more_than_reading_it():
+    from timeit import repeat
+
+    import pyarrow as pa
+
+    window = pa.table({"channel": ["web", None], "quantity": pa.array([1, None], pa.int32()), "money": [1.25, None]})
+    read = min(repeat(lambda: window["channel"].to_pylist(), number=200, repeat=9))
+    assert min(repeat(lambda: channel_summary(window), number=200, repeat=9)) < 14 * read
