@@ -6,24 +6,45 @@ from pyspark.sql import functions as F
 from rivulet.plans import orders, outputs, words
 
 
+@pytest.fixture()
+def tables(spark, scratch_dir) -> str:
+    """Lines of text and orders made up for these tests."""
+    seconds = F.timestamp_seconds(F.col("id"))
+    lines = spark.range(1, 1001).select(
+        F.col("id").alias("line_id"), seconds.alias("arrived_at"), F.lit("socket").alias("channel"),
+        F.concat_ws(" ", F.lit("the"), F.col("id") % 7, F.lit("the"), F.col("id") % 90, F.col("id")).alias("line"),
+    )
+    lines.write.parquet(f"{scratch_dir}/text_lines.parquet")
+    columns = {c: F.lit("x") for c in ("pid", "province", "city", "channel", "product", "client_ip")}
+    orders_made = spark.range(1, 3001).select(
+        F.col("id").alias("seq"), seconds.alias("arrived_at"), (F.col("id") * 1000).alias("event_ms"),
+        F.concat(F.lit("u"), F.col("id") % 50).alias("uid"), F.lit(1).alias("quantity"), F.lit(1.5).alias("money"),
+        *[value.alias(name) for name, value in columns.items()],
+    )
+    orders_made.write.parquet(f"{scratch_dir}/shop_orders.parquet")
+    return scratch_dir
+
+
 @pytest.mark.parametrize("job", [words.fold_seeded_word_count, words.fold_word_label, words.upsert_word_count, words.retract_word_count])
-def test_token_scans_are_shared_among_tasks(spark, sf_small, monkeypatch, job):
+def test_token_scans_are_shared_among_tasks(spark, tables, monkeypatch, job):
     monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 200)
-    tasks = job(spark, sf_small).groupBy(F.spark_partition_id()).count().collect()
+    monkeypatch.setattr("rivulet.operators.ordered.bucket_width.__defaults__", (500,))
+    tasks = job(spark, tables).groupBy(F.spark_partition_id()).count().collect()
     rows = [row["count"] for row in tasks]
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
 
 
 @pytest.mark.parametrize("job", [words.streaming_running_word_count, outputs.csv_running_count_sink])
-def test_streamed_counts_are_shared_among_tasks(spark, sf_small, monkeypatch, job):
+def test_streamed_counts_are_shared_among_tasks(spark, tables, monkeypatch, job):
     monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 200)
-    files = job(spark, sf_small).groupBy(F.input_file_name()).count().collect()
+    monkeypatch.setattr("rivulet.operators.ordered.bucket_width.__defaults__", (500,))
+    files = job(spark, tables).groupBy(F.input_file_name()).count().collect()
     rows = [row["count"] for row in files]
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
 
 
-def test_sliding_money_is_shared_among_tasks(spark, sf_small, monkeypatch):
+def test_sliding_money_is_shared_among_tasks(spark, tables, monkeypatch):
     monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 100)
-    tasks = orders.sql_hop_window_money(spark, sf_small).groupBy(F.spark_partition_id()).count().collect()
+    tasks = orders.sql_hop_window_money(spark, tables).groupBy(F.spark_partition_id()).count().collect()
     rows = [row["count"] for row in tasks]
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
