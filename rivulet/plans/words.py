@@ -14,13 +14,13 @@ are what the tests compare the jobs with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
 from rivulet.functions.text import SPACE, WHITESPACE, explode_lower_words, explode_tokens, split_keep_inner
 from rivulet.operators.changelog import retract_changelog, upsert_changelog
-from rivulet.operators.ordered import bucket_width, global_rank, row_number
+from rivulet.operators.ordered import bucket_width, global_rank, row_number, share_sources
 from rivulet.operators.routing import POISON_NULL_PREFIX, fail_on, poison_reason
 from rivulet.operators.time_windows import slide
 from rivulet.session import work_dir
@@ -41,16 +41,22 @@ def word_count(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def piece_count() -> Column:
+    """How many pieces the separators of a line make; trailing empty ones count too."""
+    return F.length("line") - F.length(F.replace("line", F.lit(SPACE), F.lit(""))) + 1
+
+
 def numbered_tokens(lines: DataFrame) -> DataFrame:
     """Tokens with ``k``, the occurrence number of their word in token order.
 
     Buckets are cut on line_id, so they are sized on the lines themselves
     (one cheap pass) instead of on the tokenized lines; separators tell how
-    many tokens there are to share among tasks.
+    many tokens there are to share among tasks. Lines are shared out before
+    they are cut, as they are much smaller than their tokens.
     """
-    pieces = F.length("line") - F.length(F.replace("line", F.lit(SPACE), F.lit(""))) + 1
-    width = bucket_width(lines, "line_id", expands=pieces)
-    return row_number(tokens(lines), TOKEN_ORDER, keys=["word"], name="k", width=width)
+    width = bucket_width(lines, "line_id", expands=piece_count())
+    shared = share_sources(lines.select("line_id", "line"), "line_id", width)
+    return row_number(tokens(shared), TOKEN_ORDER, keys=["word"], name="k", width=width)
 
 
 # ---------------------------------------------------------------- batch jobs

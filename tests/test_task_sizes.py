@@ -48,3 +48,20 @@ def test_sliding_money_is_shared_among_tasks(spark, tables, monkeypatch):
     tasks = orders.sql_hop_window_money(spark, tables).groupBy(F.spark_partition_id()).count().collect()
     rows = [row["count"] for row in tasks]
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
+
+
+@pytest.mark.parametrize("job", [words.fold_word_label])
+def test_lines_are_shared_among_tasks_before_they_are_cut(spark, tables, scratch_dir, monkeypatch, job):
+    monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 10)
+    lines = spark.read.parquet(f"{tables}/text_lines.parquet")
+    lines.coalesce(1).write.parquet(f"{scratch_dir}/one-file/text_lines.parquet")
+    cut, cut_lines = [], words.tokens
+
+    def watched(lines, *args, **kwargs):
+        if not lines.isStreaming:
+            cut.append([row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()])
+        return cut_lines(lines, *args, **kwargs)
+
+    monkeypatch.setattr(words, "tokens", watched)
+    assert job(spark, f"{scratch_dir}/one-file").count() == 5000
+    assert cut and all(len(tasks) > 8 and max(tasks) < 200 for tasks in cut)
