@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.parse import parse_delimited
-from rivulet.plans.words import RUNNING_WORD_COUNT_SQL, TOKEN_ORDER, tokens
+from rivulet.plans.words import RUNNING_WORD_COUNT_SQL, running_token_counts, tokens
 from rivulet.session import work_dir
 from rivulet.sinks.files import CSV_OPTIONS, claim_folder, write_text_lines
 from rivulet.sources.tables import read_table, stream_folder, stream_table
 from rivulet.streaming import runner
-from rivulet.streaming.stateful import running_count_by_batch
 
 ORDER_FIELDS = [("time_ms", "long"), ("uid", "string"), ("pid", "string"), ("money", "double")]
 
@@ -33,11 +32,9 @@ def csv_running_count_sink(spark: SparkSession, folder: str) -> DataFrame:
     the batch is processed, and a replayed batch rewrites only its own files.
     """
     base = work_dir(spark, "csv_running_count_sink")
-    stream = tokens(stream_table(spark, folder, "text_lines"))
-    claim_folder(stream.select("word", F.lit(0).cast("long").alias("running_count")), f"{base}/out")
-    out = running_count_by_batch(
-        stream, ["word"], TOKEN_ORDER, ["word", "running_count"], base, file_format="csv", options=CSV_OPTIONS
-    )
+    stream = stream_table(spark, folder, "text_lines")
+    claim_folder(tokens(stream).select("word", F.lit(0).cast("long").alias("running_count")), f"{base}/out")
+    out = running_token_counts(stream, ["word", "running_count"], base, file_format="csv", options=CSV_OPTIONS)
     return spark.read.schema("word string, running_count long").options(**CSV_OPTIONS).csv(out).select("word", "running_count")
 
 

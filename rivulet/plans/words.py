@@ -59,6 +59,12 @@ def numbered_tokens(lines: DataFrame) -> DataFrame:
     return row_number(tokens(shared), TOKEN_ORDER, keys=["word"], name="k", width=width)
 
 
+def running_token_counts(lines: DataFrame, out_cols: list[str], base: str, **output) -> str:
+    """Write the running count of every token of a stream of lines; returns the folder (see :func:`running_count_by_batch`)."""
+    lines = lines.select("line_id", "line")
+    return running_count_by_batch(lines, ["word"], TOKEN_ORDER, out_cols, base, expand=tokens, expands=piece_count(), **output)
+
+
 # ---------------------------------------------------------------- batch jobs
 
 
@@ -253,8 +259,7 @@ def continuous_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of lines to one running count per token, emitted as each token is counted."""
     base = work_dir(spark, "streaming_running_word_count")
-    stream = tokens(stream_table(spark, folder, "text_lines"))
-    out = running_count_by_batch(stream, ["word"], TOKEN_ORDER, ["line_id", "pos", "word", "running_count"], base)
+    out = running_token_counts(stream_table(spark, folder, "text_lines"), ["line_id", "pos", "word", "running_count"], base)
     return spark.read.parquet(out).select("line_id", "pos", "word", "running_count")
 
 

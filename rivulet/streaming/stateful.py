@@ -11,11 +11,11 @@ micro-batch, which the source's ``maxFilesPerTrigger`` bounds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -100,9 +100,14 @@ def running_count_by_batch(
     processing_time: str | None = None,
     file_format: str = "parquet",
     options: dict | None = None,
+    expand: Callable[[DataFrame], DataFrame] | None = None,
+    expands: Column | None = None,
 ) -> str:
     """Running count per key over a stream, one row per input row, with no per-key Python.
 
+    With ``expand``, the rows to count are what it makes of the stream's, about ``expands`` rows of
+    each. The stream's rows are then shared among tasks first, so that no task makes too many.
+
     Each micro-batch is numbered per key with the skew-safe ordered scan
     (a hot key is spread over many tasks), starting from the key's count
     before the batch, read from the counts table that the previous batch
@@ -114,19 +119,21 @@ def running_count_by_batch(
     continues after the last committed batch. Output rows are written in
     ``file_format`` with ``options``. Returns the output folder.
     """
-    from rivulet.operators.ordered import bucket_width, running
+    from rivulet.operators.ordered import bucket_width, running, share_sources
     from rivulet.streaming import runner
 
     keys, order_by, out_cols = list(keys), list(order_by), list(out_cols)
     out_dir, state_dir = f"{base}/out", f"{base}/state"
     # Snapshots this run wrote; batch N needs only snapshot N - 1, so N - 2 is dropped.
     written: set[int] = set()
-    key_types = ", ".join(f"`{k}` {stream.schema[k].dataType.simpleString()}" for k in keys)
+    schema = (expand(stream) if expand else stream).schema
+    key_types = ", ".join(f"`{k}` {schema[k].dataType.simpleString()}" for k in keys)
     state_schema = f"{key_types}, _seen bigint"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.persist()
+        width = bucket_width(batch, order_by[0], expands=expands) if expand else None
+        rows = (expand(share_sources(batch, order_by[0], width)) if expand else batch).persist()
         try:
             if batch_id == 0:
                 prior = spark.createDataFrame([], state_schema)
@@ -137,7 +144,7 @@ def running_count_by_batch(
             weighted = rows.withColumns({"_weight": F.lit(1).cast("long"), "_new": F.lit(True)})
             counted = running(
                 weighted.unionByName(seen, allowMissingColumns=True), {count_name: ("sum", "_weight")}, [*order_by, "_new"], keys,
-                width=bucket_width(rows, order_by[0]),
+                width=width or bucket_width(rows, order_by[0]),
             ).where("_new")
             counted.select(*out_cols).write.mode("overwrite").format(file_format).options(**(options or {})).save(f"{out_dir}/_batch={batch_id}")
             added = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))

@@ -50,7 +50,10 @@ def test_sliding_money_is_shared_among_tasks(spark, tables, monkeypatch):
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
 
 
-@pytest.mark.parametrize("job", [words.fold_word_label, words.upsert_word_count, words.retract_word_count])
+@pytest.mark.parametrize(
+    "job",
+    [words.fold_word_label, words.upsert_word_count, words.retract_word_count, words.streaming_running_word_count, outputs.csv_running_count_sink],
+)
 def test_lines_are_shared_among_tasks_before_they_are_cut(spark, tables, scratch_dir, monkeypatch, job):
     monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 10)
     lines = spark.read.parquet(f"{tables}/text_lines.parquet")
