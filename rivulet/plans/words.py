@@ -14,6 +14,8 @@ are what the tests compare the jobs with.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
@@ -29,6 +31,8 @@ from rivulet.streaming import runner
 from rivulet.streaming.stateful import running_count_by_batch
 
 TOKEN_ORDER = ["line_id", "pos"]
+#: Text that one task repeats for its tokens, in bytes. Parquet writes a repeated value once while a file's values fit its dictionary of 1 MB.
+REPEATED_TEXT = 1 << 19
 
 
 def tokens(lines: DataFrame, pattern: str = SPACE, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -147,9 +151,16 @@ def register_split_words(spark: SparkSession, name: str = "split_words") -> None
 
 
 def lateral_split_words(spark: SparkSession, folder: str, separator: str = SPACE) -> DataFrame:
-    """Inner lateral join of every line with its tokens through a SQL table function."""
+    """Inner lateral join of every line with its tokens through a SQL table function.
+
+    Each row repeats its whole line. Lines are shared among so many tasks that a columnar
+    file of a task's rows holds each line once.
+    """
     register_split_words(spark)
-    read_table(spark, folder, "text_lines").createOrReplaceTempView("t_lines")
+    lines = read_table(spark, folder, "text_lines").select("line_id", "line")
+    size = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / REPEATED_TEXT))
+    lines.repartition(tasks, "line_id").createOrReplaceTempView("t_lines")
     return spark.sql(
         "SELECT t.line_id, t.line, s.pos, s.word FROM t_lines AS t, LATERAL split_words(t.line, :sep) AS s",
         args={"sep": separator},

@@ -1,5 +1,7 @@
 """Ordered scans take more tasks for more rows, so that what one task sorts stays bounded."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,14 @@ def test_lines_are_shared_among_tasks_before_they_are_cut(spark, tables, scratch
     monkeypatch.setattr(words, "tokens", watched)
     assert job(spark, f"{scratch_dir}/one-file").count() == 5000
     assert cut and all(len(tasks) > 8 and max(tasks) < 200 for tasks in cut)
+
+
+def test_lateral_split_stores_each_line_about_once(spark, scratch_dir):
+    """Lines of 100 words made up for this test, 2.6 MB in one file; their rows repeat 260 MB of text."""
+    word = lambda i: F.sha2(F.concat_ws("-", "id", i), 256)
+    lines = spark.range(400).select(F.col("id").alias("line_id"), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(100)), word), " ").alias("line"))
+    lines.coalesce(1).write.parquet(f"{scratch_dir}/text_lines.parquet")
+    out = f"{scratch_dir}/out"
+    words.lateral_split_words(spark, scratch_dir).write.option("compression", "none").parquet(out)
+    assert spark.read.parquet(out).count() == 40_000
+    assert sum(entry.stat().st_size for entry in os.scandir(out)) < 10_000_000
