@@ -68,7 +68,9 @@ def test_lines_are_shared_among_tasks_before_they_are_cut(spark, tables, scratch
         return cut_lines(lines, *args, **kwargs)
 
     monkeypatch.setattr(words, "tokens", watched)
-    assert job(spark, f"{scratch_dir}/one-file").count() == 5000
+    # A changelog has a second row for every token but the first of each of the 1002 words.
+    rows = 2 * 5000 - 1002 if job is words.retract_word_count else 5000
+    assert job(spark, f"{scratch_dir}/one-file").count() == rows
     assert cut and all(len(tasks) > 8 and max(tasks) < 200 for tasks in cut)
 
 
