@@ -1,6 +1,7 @@
 """Ordered scans take more tasks for more rows, so that what one task sorts stays bounded."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,15 @@ def test_token_scans_are_shared_among_tasks(spark, tables, monkeypatch, job):
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
 
 
+@pytest.mark.parametrize("job", [words.upsert_word_count])
+def test_totals_of_words_are_shared_among_tasks(spark, tables, monkeypatch, job):
+    """Each word's totals are added up in one task; the number of such tasks follows the tokens, not Spark's setting."""
+    monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 10)
+    plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(_g#\d+, (\d+)\)", plan)]
+    assert tasks and min(tasks) == 5000 / 10 // 16 + 1
+
+
 @pytest.mark.parametrize("job", [words.streaming_running_word_count, outputs.csv_running_count_sink])
 def test_streamed_counts_are_shared_among_tasks(spark, tables, monkeypatch, job):
     monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 200)
