@@ -37,7 +37,7 @@ def test_token_scans_are_shared_among_tasks(spark, tables, monkeypatch, job):
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
 
 
-@pytest.mark.parametrize("job", [words.upsert_word_count])
+@pytest.mark.parametrize("job", [words.upsert_word_count, words.retract_word_count])
 def test_totals_of_words_are_shared_among_tasks(spark, tables, monkeypatch, job):
     """Each word's totals are added up in one task; the number of such tasks follows the tokens, not Spark's setting."""
     monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 10)
