@@ -12,6 +12,8 @@ pairs of a group of copies. Equal sets are one class. Within the classes that
 share an n-gram, each is first compared with one centre; only classes that
 are still in different components are compared with each other. Small bitmaps
 of the sets tell beforehand which pairs can't be similar, so most sets never move.
+Large groups are compared block by block; a pair of blocks returns no more links
+than join what it holds, and its pairs are never rows of a table.
 """
 
 from __future__ import annotations
@@ -38,6 +40,10 @@ KEYS_PER_GROUP, TREE_SETS = 200_000, 64
 SLOTS = 1 << 22
 #: Comparisons that one task call holds.
 PAIRS_PER_GROUP = 500
+#: Members up to which a group is compared by a join; larger ones are cut into blocks of about ``BLOCK``.
+SMALL_GROUP, BLOCK = 16, 500
+#: Members of blocks that one task call holds.
+MEMBERS_PER_GROUP = 1000
 
 
 def _class_of(found: np.ndarray) -> int:
@@ -260,6 +266,98 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("grp").applyInPandas(_compare(percent), "a long, b long")
 
 
+_CELL = ["key", "low", "high"]
+_MEMBER_FORM = "key long, low int, high int, block int, node long, place int, size int, shared long, component long, bitmap binary, rarer array<long>"
+
+
+def _marks(lists: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each list, one for every value that several lists hold."""
+    values, at, times = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    marks = np.zeros((len(lists), np.count_nonzero(times > 1) // 64 * 64 + 64), bool)
+    held = times[at] > 1
+    marks[np.repeat(np.arange(len(lists)), [len(x) for x in lists])[held], (np.cumsum(times > 1) - 1)[at[held]]] = True
+    return np.packbits(marks, axis=1).view(np.uint64)
+
+
+def _partners(cell: pd.DataFrame, parts: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For members of two blocks, the later ones that may be similar enough and are in another of ``parts``, which may change meanwhile.
+
+    Two members that meet in several groups are partners only in that of the rarest n-gram.
+    """
+    place, size, shared, block = (cell[name].to_numpy(np.int64) for name in ("place", "size", "shared", "block"))
+    bitmaps = [np.frombuffer(marks, np.uint64) for marks in cell["bitmap"]]
+    slots, within = np.array([len(marks) for marks in bitmaps]), cell["low"].iloc[0] == cell["high"].iloc[0]
+    rarer = _marks([np.asarray(keys, np.int64) for keys in cell["rarer"]])
+    folded = {n: np.array([np.bitwise_or.reduce(x.reshape(-1, n)) if len(x) >= n else np.zeros(n, np.uint64) for x in bitmaps]) for n in np.unique(slots)}
+    for i in range(len(cell) - 1):
+        both, largest = size[i] + size[i + 1 :], np.maximum(size[i], size[i + 1 :])
+        needed = -(-both * percent // (100 + percent))
+        fits = (parts[i + 1 :] != parts[i]) & (within | (block[i + 1 :] != block[i])) & ((both - largest) * 100 >= largest * percent)
+        fits &= (needed + (-largest * percent // 100) < np.minimum(shared[i], shared[i + 1 :])) & (1 + np.minimum(place[i], place[i + 1 :]) >= needed)
+        others = np.flatnonzero(fits) + i + 1
+        others = others[~(rarer[others] & rarer[i]).any(axis=1)]
+        for n in np.unique(np.minimum(slots[others], slots[i])):
+            at = others[np.minimum(slots[others], slots[i]) == n]
+            x, y = folded[n][i], folded[n][at]
+            most = np.minimum(size[i] - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64), size[at] - np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64))
+            if len(at := at[most >= needed[at - i - 1]]):
+                yield i, at
+
+
+def _comparable(percent: int):
+    """Members of blocks that may be similar enough to one of another component."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, cell in group.groupby(_CELL):
+            kept = np.zeros(len(cell), bool)
+            for i, others in _partners(cell, cell["component"].to_numpy(), percent):
+                kept[i] = kept[others] = True
+            found.append(cell[kept])
+        return pd.concat(found).drop(columns="grp")
+
+    return run
+
+
+def _joining_links(percent: int):
+    """Links between members of blocks, of which each joins two components."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, cell in group.groupby(_CELL):
+            sets, nodes, parts = [np.frombuffer(x, np.uint64) for x in cell["ngrams"]], cell["node"].to_numpy(), cell["component"].to_numpy(copy=True)
+            for i, others in _partners(cell, parts, percent):
+                while len(others := others[parts[others] != parts[i]]):
+                    tried, others = others[:TREE_SETS], others[TREE_SETS:]
+                    for j in tried[list(tree_overlaps(sets[i], [sets[j] for j in tried], percent))]:
+                        if parts[i] != parts[j]:
+                            found.append((nodes[i], nodes[j]))
+                            parts[parts == parts[j]] = parts[i]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return run
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members of large groups, once for every pair of blocks ``(low, high)`` that theirs is in."""
+    blocks = F.ceil(F.col("many") / BLOCK).cast("int")
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
+def _with_rarer(members: DataFrame) -> DataFrame:
+    """Add the keys of each member's groups that are rarer than the key of the row."""
+    held = members.groupBy("node").agg(F.collect_list(F.struct("place", "key")).alias("held"))
+    rarer = F.expr("transform(filter(held, h -> h.place > place), h -> h.key)")
+    return members.where(F.col("many") > SMALL_GROUP).join(held, "node").withColumn("rarer", rarer).drop("held")
+
+
+def _by_blocks(members: DataFrame, count: int, run, form: str) -> DataFrame:
+    """Apply ``run`` to ``count`` members with all of a pair of blocks together."""
+    grp = F.pmod(F.xxhash64(*_CELL), F.lit(count // MEMBERS_PER_GROUP + 1))
+    return members.withColumn("grp", grp).groupBy("grp").applyInPandas(run, form)
+
+
 def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -285,10 +383,12 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     nodes = stars.groupBy("node").agg(F.count("*").alias("shared")).join(classes.withColumnRenamed("class", "node"), "node")
     nodes = saved(nodes.select("node", "size", "shared", "doc_id", "bitmap"), "ngram-nodes")
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    def ends_of(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+    def sets_of(ends: DataFrame) -> DataFrame:
         needed = np.zeros(SLOTS, bool)
-        slots = nodes.join(ends, "node", "left_semi").select("doc_id").mapInPandas(_taken_slots, "slot int").distinct()
+        slots = nodes.join(ends.distinct(), "node", "left_semi").select("doc_id").mapInPandas(_taken_slots, "slot int").distinct()
         needed[slots.toPandas()["slot"].to_numpy(np.int64)] = True
         run = _ordered_sets(length, frequencies, spark.sparkContext.broadcast(needed))
         return saved(known.mapInPandas(run, "node long, ngrams binary"), "ngram-sets")
@@ -308,7 +408,7 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     pairs = stars.where("centre <> node").groupBy("centre", "node").count().alias("p")
     pairs = pairs.join(nodes.alias("x"), F.expr("p.centre = x.node")).join(nodes.alias("y"), F.expr("p.node = y.node")).where(similar)
     pairs = saved(plausible(pairs.select(F.col("p.centre").alias("a"), F.col("p.node").alias("b"), "count")), "ngram-pairs")
-    sets = sets_of(pairs)
+    sets = sets_of(ends_of(pairs))
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
     links = saved(_links(best, sets, percent), "ngram-links")
     roots = saved(connected_components(links), "ngram-roots")
@@ -330,11 +430,18 @@ def ngram_components(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
     members = saved(members.join(unsettled, "key").dropDuplicates(["key", "node"]), "ngram-unsettled")
     # A shared passage gives many keys with the same members. One stands for all: the rarest, which allows the most links.
     alike = members.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("who"), F.count("*").alias("many"), F.max("place").alias("place"))
-    members = members.join(alike.groupBy("who", "many").agg(F.max_by("key", F.struct("place", "key")).alias("key")).select("key"), "key")
-    rest = members.alias("x").join(members.alias("y"), F.expr(f"x.key = y.key and x.component < y.component and {similar} and {reach}"))
+    alike = alike.groupBy("who", "many").agg(F.max_by("key", F.struct("place", "key")).alias("key")).select("key", "many")
+    members = saved(members.join(alike, "key"), "ngram-groups")
+    small = members.where(F.col("many") <= SMALL_GROUP)
+    rest = small.alias("x").join(small.alias("y"), F.expr(f"x.key = y.key and x.component < y.component and {similar} and {reach}"))
     rest = saved(plausible(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()), "ngram-other-pairs")
-    if not rest.isEmpty():
-        more = saved(_links(rest, sets_of(rest), percent), "ngram-other-links")
+    large = _in_blocks(_with_rarer(members)).join(nodes.select("node", "bitmap"), "node")
+    large = saved(large.select(*[part.split()[0] for part in _MEMBER_FORM.split(", ")]), "ngram-blocks")
+    large = saved(_by_blocks(large, large.count(), _comparable(percent), _MEMBER_FORM), "ngram-comparable")
+    if not (rest.isEmpty() and large.isEmpty()):
+        sets = sets_of(ends_of(rest).unionByName(large.select("node")))
+        joined = _by_blocks(large.join(sets, "node"), large.count(), _joining_links(percent), "a long, b long")
+        more = saved(_links(rest, sets, percent).unionByName(joined), "ngram-other-links")
         if not more.isEmpty():
             roots = connected_components(links.unionByName(more))
 

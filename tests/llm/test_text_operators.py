@@ -88,6 +88,34 @@ def test_tree_overlaps_equal_set_intersections():
         assert ngram_join.tree_overlaps(probe, sets, 75) == expected
 
 
+def test_large_groups_of_nearly_similar_texts_give_no_table_of_pairs(spark, monkeypatch):
+    """Copies of one text made up for this test, each with six other words; most pairs are just not similar enough."""
+    random = np.random.default_rng(3)
+    copies = [[f"word{i}" for i in range(300)] for _ in range(400)]
+    for number, copy in enumerate(copies):
+        for at in random.choice(300, 6, replace=False):
+            copy[at] = f"other{number}"
+    texts = [" ".join(copy) for copy in copies] + [" ".join(copy[:-2]) for copy in copies[::10]]
+    sets, component = [shingles(text) for text in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if component[i] != component[j] and 100 * (shared := len(a & sets[j])) >= 75 * (len(a) + len(sets[j]) - shared):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    rows, save = {}, ngram_join.saved
+
+    def watched(df, name):
+        table = save(df, name)
+        rows[name] = max(rows.get(name, 0), table.count())
+        return table
+
+    monkeypatch.setattr(ngram_join, "saved", watched)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["component_id"] for row in ngram_join.ngram_components(docs).collect()}
+    assert found == dict(enumerate(component)) and 1 < len(set(component)) < len(texts)
+    assert max(rows.values()) < 80 * len(texts), rows
+
+
 def test_bitmaps_never_hide_a_shared_ngram():
     made = np.random.default_rng(5)
     pool = made.integers(0, 2**63, 3000, dtype=np.uint64)
