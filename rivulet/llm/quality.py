@@ -26,6 +26,8 @@ from rivulet.sources.tables import read_table
 SAMPLE = 3000
 #: Length of word vectors, words on either side that count as context, and ranges of words that are added up apart.
 LENGTH, AROUND, OWNERS = 32, 2, 64
+#: Characters whose words are in memory as vectors at once, and tables of sums that wait to be added up.
+CHUNK, WAITING = 1 << 16, 16
 HIDDEN, ROUNDS, RATE = 24, 600, 0.01
 #: From this score a text counts as good.
 GOOD = 0.7
@@ -68,33 +70,52 @@ def _by_word(words: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return words[starts], np.add.reduceat(sums[order], starts, axis=0, dtype=np.int32) if len(words) else np.zeros((0, LENGTH + 1), np.int32)
 
 
+def _merged(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One table for several, each of which has a word once."""
+    words = np.unique(np.concatenate([some for some, _ in tables]))
+    total = np.zeros((len(words), LENGTH + 1), np.int32)
+    for some, sums in tables:
+        total[np.searchsorted(words, some)] += sums
+    return words, total
+
+
 def _context_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts, found = batch["text"].tolist(), []
-        for start, end in chunks(texts):
+        for start, end in chunks(texts, CHUNK):
             hashes, bounds = word_hashes(texts[start:end])
             found.append(_by_word(hashes, _neighbours(hashes, np.repeat(np.arange(end - start), np.diff(bounds)))))
+            if len(found) == WAITING:
+                found = [_merged(found)]
         if found:
-            words, sums = _by_word(*map(np.concatenate, zip(*found)))
+            words, sums = _merged(found)
             cuts = np.searchsorted(words >> np.uint64(58), np.arange(OWNERS + 1, dtype=np.uint64))
             yield pd.DataFrame([(r, words[a:b].tobytes(), sums[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a], columns=["owner", "words", "sums"])
 
 
-def _joined(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    words, sums = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in (("words", np.uint64), ("sums", np.int32)))
+def _joined(rows: pd.DataFrame, kind: type = np.int32) -> tuple[np.ndarray, np.ndarray]:
+    words, sums = np.frombuffer(b"".join(rows["words"]), np.uint64), np.frombuffer(b"".join(rows["sums"]), kind)
     return words, sums.reshape(-1, LENGTH + 1)
 
 
 def _add_up(group: pd.DataFrame) -> pd.DataFrame:
-    words, sums = _by_word(*_joined(group))
-    return pd.DataFrame({"owner": group["owner"].iloc[:1], "words": [words.tobytes()], "sums": [sums.tobytes()]})
+    words, sums = _merged([_joined(group.iloc[[k]]) for k in range(len(group))])
+    rare = sums[:, -1] <= 127  # no sum exceeds the number of its vectors
+    return pd.DataFrame({
+        "owner": group["owner"].iloc[0], "rare": [True, False], "words": [words[rare].tobytes(), words[~rare].tobytes()],
+        "sums": [sums[rare].astype(np.int8).tobytes(), sums[~rare].tobytes()],
+    })
 
 
-def learn_contexts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All words of the column ``text`` as sorted hashes, and for each the sum of the index vectors around it and their number."""
-    form = "owner int, words binary, sums binary"
-    sums = texts.select("text").mapInPandas(_context_sums, form).groupBy("owner").applyInPandas(_add_up, form)
-    return _joined(sums.toPandas().sort_values("owner"))
+def learn_contexts(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """All words of the column ``text`` as sorted hashes, and for each the sum of the index vectors around it and their number.
+
+    Rare words, nearly all, have a table of their own with one byte a number, as every Python worker holds both.
+    """
+    sums = texts.select("text").mapInPandas(_context_sums, "owner int, words binary, sums binary")
+    rows = sums.groupBy("owner").applyInPandas(_add_up, "owner int, rare boolean, words binary, sums binary").toPandas().sort_values("owner")
+    rare = rows["rare"].astype(bool)
+    return [_joined(rows[rare], np.int8), _joined(rows[~rare])]
 
 
 def _totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -105,14 +126,13 @@ def _totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total
 
 
-def document_vectors(texts: Sequence[str | None], contexts: tuple[np.ndarray, np.ndarray], learned: bool = False) -> np.ndarray:
+def document_vectors(texts: Sequence[str | None], contexts: list[tuple[np.ndarray, np.ndarray]], learned: bool = False) -> np.ndarray:
     """Per text the means of its words' context and index vectors and of its forms' vectors, its length, repeats of the word before and distinct words.
 
     If contexts were ``learned`` from these texts, each is seen without what it added to them itself, as a new text would be.
     """
-    known, sums = contexts
     found = [np.zeros((0, 3 * LENGTH + 3), np.float32)]
-    for start, end in chunks(texts):
+    for start, end in chunks(texts, CHUNK):
         hashes, bounds = word_hashes(texts[start:end])
         owner = np.repeat(np.arange(end - start), np.diff(bounds))
         order = np.lexsort((hashes, owner))
@@ -121,11 +141,12 @@ def document_vectors(texts: Sequence[str | None], contexts: tuple[np.ndarray, np
         times = np.diff(np.append(firsts, len(words)))[:, None].astype(np.float32)
         words, cuts = words[firsts], np.searchsorted(firsts, bounds)
         around = np.zeros((len(words), LENGTH + 1), np.int32)
-        if len(known) and len(words):
-            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-            around = sums[at] * (known[at] == words)[:, None]
-            if learned:
-                around = around - np.add.reduceat(_neighbours(hashes, owner)[order], firsts, axis=0, dtype=np.int32)
+        for known, sums in contexts:
+            if len(known):
+                at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                around += sums[at] * (known[at] == words)[:, None]
+        if learned and len(words):
+            around -= np.add.reduceat(_neighbours(hashes, owner)[order], firsts, axis=0, dtype=np.int32)
         means = around[:, :-1] / np.maximum(around[:, -1:], 1).astype(np.float32)
         size = np.maximum(np.diff(bounds), 1)[:, None].astype(np.float32)
         again = np.concatenate([[False], (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])])[: len(hashes), None]

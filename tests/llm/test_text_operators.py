@@ -311,6 +311,22 @@ def test_quality_tells_ordinary_words_apart(spark):
     assert sum((row["score"] > 0.5) == row["doc_id"] % 2 for row in found) > 0.95 * len(found) == 190
 
 
+def test_contexts_of_rare_words_are_small_and_sums_exact(spark):
+    # Made-up texts: one word stands beside every other, and those beside it are rare.
+    texts = [" ".join(f"the w{i}x{k}" for k in range(20)) for i in range(50)]
+    tables = quality.learn_contexts(spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(3))
+    wanted = {}
+    for text in texts:
+        hashes = quality.word_hashes([text])[0]
+        vectors = np.hstack([quality.index_vectors(hashes), np.ones((len(hashes), 1))]).astype(int)
+        for k, word in enumerate(hashes.tolist()):
+            around = vectors[max(0, k - quality.AROUND) : k + quality.AROUND + 1].sum(axis=0) - vectors[k]
+            wanted[word] = wanted.get(word, 0) + around
+    found = {word: row for words, sums in tables for word, row in zip(words.tolist(), sums.tolist())}
+    assert found == {word: row.tolist() for word, row in wanted.items()} and len(found) == 1001
+    assert sum(part.nbytes for table in tables for part in table) < 50 * len(found)
+
+
 def test_codewords_stay_apart():
     for count in (2, 3, 4, 5, 12, 40):
         codes = language_id.codewords(count)
