@@ -143,11 +143,12 @@ def register_split_words(spark: SparkSession, name: str = "split_words") -> None
     """Register :class:`SplitWords` for SQL under ``name``.
 
     A lateral call of a table function runs as a generator next to each row.
-    Spark's SQL-bodied table functions are instead decorrelated into a join
-    of the distinct argument values, which copies whole lines through a
-    broadcast; this Arrow-batched function keeps the work row-local.
+    The words of many lines travel together; Arrow would send a batch of its
+    own for every line, which costs far more than splitting it. A SQL body with
+    ``posexplode`` would keep all rows of a line in memory at once, each with a
+    copy of the line, so long lines would need the square of their length.
     """
-    spark.udtf.register(name, udtf(SplitWords, returnType="pos: int, word: string", useArrow=True))
+    spark.udtf.register(name, udtf(SplitWords, returnType="pos: int, word: string", useArrow=False))
 
 
 def lateral_split_words(spark: SparkSession, folder: str, separator: str = SPACE) -> DataFrame:

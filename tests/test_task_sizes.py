@@ -93,3 +93,15 @@ def test_lateral_split_stores_each_line_about_once(spark, scratch_dir):
     words.lateral_split_words(spark, scratch_dir).write.option("compression", "none").parquet(out)
     assert spark.read.parquet(out).count() == 40_000
     assert sum(entry.stat().st_size for entry in os.scandir(out)) < 10_000_000
+
+
+def test_lateral_split_sends_the_words_of_many_lines_together(spark, scratch_dir):
+    """Arrow would send a batch for every line. Lines made up for this test, with a repeated one and some without words."""
+    lines = [(1, "a  b "), (2, None), (3, ""), (4, "   "), (5, " é"), (6, "a  b "), (7, "a\tb")]
+    spark.createDataFrame(lines, "line_id long, line string").write.parquet(f"{scratch_dir}/text_lines.parquet")
+    split = words.lateral_split_words(spark, scratch_dir)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPythonUDTF" in plan and "ArrowEvalPythonUDTF" not in plan
+    cut = {1: ["a", "", "b"], 3: [""], 5: ["", "é"], 6: ["a", "", "b"], 7: ["a\tb"]}
+    expected = [(i, dict(lines)[i], pos, word) for i, found in cut.items() for pos, word in enumerate(found)]
+    assert sorted(map(tuple, split.collect())) == expected
