socket_window_word_count: shuffle words to their windows instead of copies

Symptom: Counting words in sliding windows spilled to disk, as each task kept far more counts than fit its memory.
Evidence: Every count was copied into 15 windows before the shuffle, in as many tasks as there were files. Over 1.5 million lines these steps spilled 13,960 MB from memory (1138 MB on disk).
Fix: Lines are shared among tasks before they are cut. Words are shuffled once, by word and run of windows, to a number of tasks that follows the number of words, and only there counted into windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 530 s, shuffle 1.68 -> 0.31 GB, spill 0.88 -> 0.00 GB, read 0.21 -> 0.30 GB, longest task 31 -> 3 s, peak JVM execution memory of a task 940 -> 140 MB; at 6 GB of input CPU 2677 -> 1791 s, shuffle 7.40 -> 2.08 GB, spill 4.39 -> 0.00 GB, read 1.32 -> 1.85 GB, longest task 95 -> 4 s, peak JVM execution memory of a task 3657 -> 137 MB; with hot keys, at 1 GB of input CPU 728 -> 439 s, shuffle 1.68 -> 0.31 GB, spill 0.88 -> 0.00 GB, read 0.21 -> 0.30 GB, longest task 28 -> 2 s, peak JVM execution memory of a task 940 -> 140 MB.

@@ -16,6 +16,7 @@ On a stream the same functions fall back to Spark's native ``window`` /
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,10 @@ from rivulet.session import materialize
 
 MICROS = 1_000_000
 ONE_MS = 1_000
+# Sliding windows that one task adds up at most, on average.
+TASK_WINDOWS = 1 << 18
+# Sliding windows are kept together in runs of this many times those that hold one row.
+RUN_COPIES = 8
 
 AggDict = dict[str, tuple[str, str | Column | None]]
 
@@ -81,7 +86,7 @@ def tumble(df: DataFrame, time_col: str, size_s: float, aggs: AggDict, keys: Seq
 
 
 def slide(
-    df: DataFrame, time_col: str, size_s: float, slide_s: float, aggs: AggDict, keys: Sequence[str] = ()
+    df: DataFrame, time_col: str, size_s: float, slide_s: float, aggs: AggDict, keys: Sequence[str] = (), rows: int | None = None
 ) -> DataFrame:
     """Sliding windows of ``size_s`` every ``slide_s`` seconds.
 
@@ -89,6 +94,10 @@ def slide(
     panes of one slide, and only the pane totals are copied into the
     size/slide windows that contain them; Spark's own sliding window copies
     every input row instead.
+
+    ``rows``, the number of rows in ``df``, is for keys of which most are rare, so that there are nearly
+    as many panes as rows. Rows are then shuffled once, by key and run of windows, to so many tasks
+    that each adds up a bounded number of windows; no copies are shuffled.
     """
     specs = _specs(aggs)
     size, step = int(size_s * MICROS), int(slide_s * MICROS)
@@ -96,13 +105,20 @@ def slide(
         w = F.window(time_col, f"{size // 1000} milliseconds", f"{step // 1000} milliseconds")
         grouped = df.groupBy(*keys, w.alias("_w")).agg(*[_agg(k, c).alias(n) for n, (k, c) in specs.items()])
         return grouped.select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *specs)
-    panes = df.groupBy(*keys, (F.floor(_micros(time_col) / F.lit(step)) * F.lit(step)).alias("_pane")).agg(
-        *[_agg(k, c).alias(n) for n, (k, c) in specs.items()]
-    )
     copies = size // step
+    df, runs = df.withColumn("_pane", F.floor(_micros(time_col) / F.lit(step)) * F.lit(step)), []
+    if rows is not None:
+        # The first and the last window that hold a row lie in one run or in two.
+        run_of, runs = lambda start: F.floor(start / F.lit(step * copies * RUN_COPIES)), ["_run"]
+        ends = F.array(run_of(F.col("_pane") - F.lit(size - step)), run_of(F.col("_pane")))
+        df = df.withColumn("_run", F.explode(F.array_distinct(ends)))
+        df = df.repartition(max(1, math.ceil(rows * copies / TASK_WINDOWS)), *keys, "_run")
+    panes = df.groupBy(*keys, *runs, "_pane").agg(*[_agg(k, c).alias(n) for n, (k, c) in specs.items()])
     spread = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     spread = spread.withColumn("_ws", F.col("_pane") - F.col("_k") * F.lit(step))
-    grouped = spread.groupBy(*keys, "_ws").agg(*[_merge(k, F.col(n)).alias(n) for n, (k, _) in specs.items()])
+    if runs:
+        spread = spread.where(run_of(F.col("_ws")).eqNullSafe(F.col("_run")))
+    grouped = spread.groupBy(*keys, *runs, "_ws").agg(*[_merge(k, F.col(n)).alias(n) for n, (k, _) in specs.items()])
     return grouped.select(
         *keys,
         F.timestamp_micros("_ws").alias("window_start"),

@@ -33,6 +33,8 @@ from rivulet.streaming.stateful import running_count_by_batch
 TOKEN_ORDER = ["line_id", "pos"]
 #: Text that one task repeats for its tokens, in bytes. Parquet writes a repeated value once while a file's values fit its dictionary of 1 MB.
 REPEATED_TEXT = 1 << 19
+#: Words that one task cuts from its lines, on average; they wait in memory to be shuffled.
+TASK_WORDS = 1 << 19
 
 
 def tokens(lines: DataFrame, pattern: str = SPACE, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -236,12 +238,15 @@ def socket_window_word_count(spark: SparkSession, folder: str, size_s: int = 15,
 
     The socket lines are read as a stream; counts are first taken per word
     and one-second pane and then spread over the windows that hold the pane.
+    Lines are shared among tasks before they are cut, as a file may hold more than a task should keep.
     """
     base = work_dir(spark, "socket_window_word_count")
-    stream = stream_table(spark, folder, "text_lines").filter(F.col("channel") == "socket")
-    words = stream.select("arrived_at", F.explode(split_keep_inner("line", WHITESPACE)).alias("word"))
-    landed = runner.run_append(words, f"{base}/words", f"{base}/checkpoint")
-    counted = slide(spark.read.parquet(landed), "arrived_at", size_s, slide_s, {"count": ("count", None)}, ["word"])
+    stream = stream_table(spark, folder, "text_lines").filter(F.col("channel") == "socket").select("arrived_at", "line")
+    lines = spark.read.schema(stream.schema).parquet(runner.run_append(stream, f"{base}/lines", f"{base}/checkpoint"))
+    count = lines.agg(F.sum(F.regexp_count("line", F.lit(WHITESPACE)) + 1)).first()[0] or 0
+    shared = lines.repartition(math.ceil(count / TASK_WORDS) or 1, "arrived_at", "line")
+    words = shared.select("arrived_at", F.explode(split_keep_inner("line", WHITESPACE)).alias("word"))
+    counted = slide(words, "arrived_at", size_s, slide_s, {"count": ("count", None)}, ["word"], rows=count)
     return counted.select("word", "window_start", "window_end", F.col("count").cast("long").alias("count"))
 
 

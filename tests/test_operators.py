@@ -155,6 +155,16 @@ def test_slide_panes_equal_spark_window(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_sliding_windows_are_the_same_when_rows_are_shared_by_runs(spark):
+    """Rows around both ends of a run of windows, repeated ones, null keys and a null time."""
+    times = [EPOCH + dt.timedelta(seconds=s) for s in (0, 0, 1.5, 9, 70, 79.999, 80, 81, 88, 90, 400)] + [None]
+    rows = [(key, t, 3) for t in times for key in ("a", "b", None)]
+    df = spark.createDataFrame(rows, "key string, t timestamp, cnt long")
+    aggs = {"n": ("count", None), "total": ("sum", "cnt")}
+    shared, plain = (sorted(map(repr, slide(df, "t", 10, 2, aggs, ["key"], rows=n).collect())) for n in (len(rows), None))
+    assert shared == plain and len(plain) == 3 * 30
+
+
 def test_watermark_before_each_row(spark):
     times = [5, 3, 9, 1, 12, 12, 4]
     rows = [(i, EPOCH + dt.timedelta(seconds=s)) for i, s in enumerate(times)]

@@ -55,6 +55,17 @@ def test_streamed_counts_are_shared_among_tasks(spark, tables, monkeypatch, job)
     assert len(rows) > 8 and max(rows) < sum(rows) / 3
 
 
+def test_sliding_word_counts_are_shared_among_tasks(spark, tables, monkeypatch):
+    """Tasks follow the words, and what is shuffled to them is words, not their copies in 15 windows."""
+    monkeypatch.setattr("rivulet.operators.time_windows.TASK_WINDOWS", 1000)
+    monkeypatch.setattr("rivulet.plans.words.TASK_WORDS", 500)
+    counted = words.socket_window_word_count(spark, tables)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)] == [5000 * 15 / 1000, 5000 / 500]
+    rows = [row["count"] for row in counted.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(rows) > 50 and max(rows) < sum(rows) / 8
+
+
 def test_sliding_money_is_shared_among_tasks(spark, tables, monkeypatch):
     monkeypatch.setattr("rivulet.operators.ordered.TARGET_TASK_ROWS", 100)
     tasks = orders.sql_hop_window_money(spark, tables).groupBy(F.spark_partition_id()).count().collect()
